@@ -35,10 +35,17 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic folder with the fixed broker schema."""
+    """Streaming read of a topic folder with the fixed broker schema.
+
+    A file source streams the files of a folder; a single file is streamed as
+    the only matching file of its folder.
+    """
     reader = spark.readStream.schema(schemas.FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     return reader.parquet(path)
 
 
