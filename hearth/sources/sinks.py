@@ -71,7 +71,7 @@ def append_new(rows: DataFrame, path: str, key_cols: list[str], partition_col: s
     fresh = rows.dropDuplicates(key_cols)
     writer_cols = fresh.columns
     if table_exists(spark, path):
-        existing = spark.read.parquet(path)
+        existing = spark.read.schema(fresh.schema).parquet(path)
         if partition_col:
             days = fresh.select(partition_col).distinct()
             existing = existing.join(days, partition_col, "left_semi")
