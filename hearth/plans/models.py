@@ -28,12 +28,19 @@ def materialized(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-def reading_rises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's index rise over the meter's previous reading (0 when the index falls)."""
-    with_prev = _with_previous_wh(keyed_readings(spark, data_dir)).filter(F.col("previous_wh").isNotNull())
+def rises_of(keyed: DataFrame) -> DataFrame:
+    """Each reading's index rise over the meter's previous reading (0 when the index falls).
+
+    ``keyed`` holds meter readings with ``meter`` set and zero indexes removed.
+    """
+    with_prev = _with_previous_wh(keyed).filter(F.col("previous_wh").isNotNull())
     return with_prev.withColumn("rise_wh", F.greatest(F.col("wh") - F.col("previous_wh"), F.lit(0)))
 
 
+def reading_rises(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rises_of(keyed_readings(spark, data_dir))
+
+
 def hourly_shares(rises: DataFrame) -> DataFrame:
     """Per meter: total energy and the share of it used in each hour of day (UTC), hour 0 first."""
     hourly = rises.groupBy("meter", F.hour("ts").alias("hour")).agg(F.sum("rise_wh").cast("double").alias("e"))
@@ -54,7 +61,12 @@ def meter_load_profiles(spark: SparkSession, data_dir: str, clusters: int = 4, i
     with the same daily rhythm fall together. One row per meter: its cluster,
     total energy, peak hour and hourly shares.
     """
-    shares = hourly_shares(reading_rises(spark, data_dir))
+    return load_profiles(reading_rises(spark, data_dir), clusters, iterations, seed)
+
+
+def load_profiles(rises: DataFrame, clusters: int = 4, iterations: int = 50, seed: int = 7) -> DataFrame:
+    """k-means clusters of the meters' hourly shares of energy; see :func:`meter_load_profiles`."""
+    shares = hourly_shares(rises)
     features = materialized(shares.withColumn("features", array_to_vector("hourly_shares")))
     model = KMeans(k=clusters, maxIter=iterations, seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(features)
@@ -100,7 +112,12 @@ def next_window_energy_forecast(spark: SparkSession, data_dir: str, minutes: int
     three previous windows and the time of day as features. Each meter's
     forecast uses its latest windows and the time of day of the next window.
     """
-    windows = window_energy(reading_rises(spark, data_dir), minutes)
+    return energy_forecast(reading_rises(spark, data_dir), minutes)
+
+
+def energy_forecast(rises: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+    """Next-window energy per meter from a linear model; see :func:`next_window_energy_forecast`."""
+    windows = window_energy(rises, minutes)
     step = F.make_dt_interval(mins=F.lit(int(minutes)))
     # The next window of each meter, with the energy of the latest ones as its lags.
     latest = windows.groupBy("meter").agg(F.max("window_start").alias("last_start"))
