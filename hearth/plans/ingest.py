@@ -148,3 +148,49 @@ def publish_temperature_readings(spark: SparkSession, data_dir: str) -> DataFram
 def classified_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message with route, room, reason and decoded readings (for reports)."""
     return _distinct(classify(tables.device_feed(spark, data_dir)).drop("key", "value"))
+
+
+# DuckDB SQL over the same tables stating what the routing queries return, used as test oracles.
+# Each message once; envelopes valid only as strict JSON objects with a string (key) or string/null
+# (value) payload; prefixes tested case-sensitively, temperature first.
+MESSAGE_ROUTES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT "topic", "partition", "offset", "timestamp", decode("key") AS k, decode("value") AS v
+  FROM device_feed
+), env AS (
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS ts,
+    CASE WHEN k IS NOT NULL AND json_valid(k) THEN
+      CASE WHEN json_type(k) = 'OBJECT' AND json_type(k, '$.payload') = 'VARCHAR'
+           THEN json_extract_string(k, '$.payload') END END AS device_topic,
+    CASE WHEN v IS NOT NULL AND json_valid(v) THEN
+      json_type(v) = 'OBJECT' AND coalesce(json_type(v, '$.payload'), 'NULL') IN ('VARCHAR', 'NULL')
+      ELSE false END AS value_valid
+  FROM msgs
+)
+SELECT "partition", "offset", ts, device_topic,
+  CASE WHEN device_topic IS NULL OR NOT value_valid THEN 'error'
+       WHEN starts_with(device_topic, 'zigbee2mqtt/temp') THEN 'temperature'
+       WHEN starts_with(device_topic, 'zigbee2mqtt/linky') THEN 'meter'
+       ELSE 'dropped' END AS route
+FROM env
+"""
+
+ROUTE_RECORDS_SQL = f"""
+SELECT "partition", "offset", device_topic, route FROM ({MESSAGE_ROUTES_SQL})
+"""
+
+ROUTE_VOLUME_HOURLY_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, route, count(*) AS messages
+FROM ({MESSAGE_ROUTES_SQL}) GROUP BY ALL
+"""
+
+UNROUTED_DEVICES_SQL = f"""
+SELECT device_topic, count(*) AS messages, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({MESSAGE_ROUTES_SQL}) WHERE route = 'dropped' GROUP BY device_topic
+"""
+
+FEED_SCAN_SQL = """
+SELECT DISTINCT "topic", "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+  decode("key") AS key_text, decode("value") AS value_text
+FROM device_feed
+"""

@@ -142,3 +142,30 @@ def feed_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_feed(spark, raw, archive)
     return spark.read.parquet(archive).select(
         "topic", "partition", "offset", "timestamp", "key_text", "value_text", "day")
+
+
+# DuckDB SQL stating the merged power table: per meter (key text) and 10-minute window start,
+# the message with the greatest (partition, offset) wins.
+POWER_TABLE_UPSERT_SQL = """
+WITH msgs AS (SELECT DISTINCT "topic", "partition", "offset", "timestamp", decode("key") AS meter,
+                     decode("value") AS v FROM power_messages),
+keyed AS (
+  SELECT meter,
+    make_timestamp((epoch_ms("timestamp") // 600000) * 600000 * 1000) AS window_start,
+    timezone('UTC', "timestamp") AS observed_at,
+    coalesce(CAST(json_extract(v, '$.currentSummDeliveredWh') AS BIGINT), 0) AS current_summ_delivered,
+    coalesce(CAST(json_extract(v, '$.powerConsumedWh') AS BIGINT), 0) AS power_consumed,
+    coalesce(CAST(json_extract(v, '$.apparentPower') AS DOUBLE), 0) AS apparent_power,
+    row_number() OVER (PARTITION BY meter, (epoch_ms("timestamp") // 600000)
+                       ORDER BY "partition" DESC, "offset" DESC) AS rank
+  FROM msgs
+)
+SELECT meter, window_start, observed_at, current_summ_delivered, power_consumed, apparent_power
+FROM keyed WHERE rank = 1
+"""
+
+DAILY_ENERGY_FROM_POWER_TABLE_SQL = f"""
+SELECT meter, CAST(window_start AS DATE) AS day, count(*) AS windows, sum(power_consumed) AS energy_wh,
+  avg(apparent_power) AS mean_apparent_power, max(power_consumed) AS max_window_wh
+FROM ({POWER_TABLE_UPSERT_SQL}) GROUP BY ALL
+"""

@@ -115,3 +115,14 @@ def meter_topic_replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = feed.unionByName(topic).groupBy(*match).agg(
         F.sum("in_feed").cast("bigint").alias("feed_count"), F.sum("in_topic").cast("bigint").alias("topic_count"))
     return counts.filter(F.col("feed_count") != F.col("topic_count"))
+
+
+# DuckDB SQL stating what the power consumer returns (missing or null numbers read as 0).
+POWER_CONSUMER_SQL = """
+WITH msgs AS (SELECT DISTINCT "topic", "partition", "offset", "timestamp", decode("value") AS v FROM power_messages)
+SELECT timezone('UTC', "timestamp") AS observed_at,
+  coalesce(CAST(json_extract(v, '$.currentSummDeliveredWh') AS BIGINT), 0) AS current_summ_delivered,
+  coalesce(CAST(json_extract(v, '$.powerConsumedWh') AS BIGINT), 0) AS power_consumed,
+  coalesce(CAST(json_extract(v, '$.apparentPower') AS DOUBLE), 0) AS apparent_power
+FROM msgs
+"""
