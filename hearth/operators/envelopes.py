@@ -34,3 +34,11 @@ def unwrap_envelopes(raw: DataFrame) -> DataFrame:
         .withColumn("inner_payload", F.when(F.col("value_valid"), F.col("__value_env.payload")))
         .drop("__key_env", "__value_env")
     )
+
+
+def device_topics(raw: DataFrame) -> DataFrame:
+    """Add ``device_topic`` from the key envelope alone, for reports that never read the value."""
+    parsed = with_parsed(raw, {"__key_env": parse_strict(F.col("key").cast("string"), schemas.ENVELOPE)})
+    key_valid = is_object(F.col("__key_env")) & F.col("__key_env.payload").isNotNull()
+    return parsed.withColumn("device_topic", F.when(F.coalesce(key_valid, F.lit(False)), F.col("__key_env.payload"))
+                             ).drop("__key_env")

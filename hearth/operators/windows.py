@@ -63,14 +63,21 @@ def power_rows(windows: DataFrame) -> DataFrame:
     return windows.select(*POWER_COLUMNS)
 
 
-def closed_only(windows: DataFrame, readings: DataFrame) -> DataFrame:
-    """Keep windows that end at or before the latest reading time of ``readings``.
-
-    The newest window is still open and is never emitted. The latest time is a
-    global maximum, evaluated once as a scalar subquery.
+def closed_only(windows: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+    """Keep windows that end at or before the latest reading time.
+
+    The newest window is still open and is never emitted. The latest reading
+    time is the greatest ``ts`` of ``readings`` when given, else the greatest
+    ``observed_at`` of the windows. In that case the window table (one row per
+    window) is checkpointed first, so the scalar is read from the written copy
+    and the readings are not decoded a second time.
     """
-    latest = readings.agg(F.max("ts")).scalar()
-    return windows.filter(F.col("window_end") <= latest)
+    if readings is not None:
+        return windows.filter(F.col("window_end") <= readings.agg(F.max("ts")).scalar())
+    from hearth.session import checkpointed
+
+    windows = checkpointed(windows)
+    return windows.filter(F.col("window_end") <= windows.agg(F.max("observed_at")).scalar())
 
 
 def value_lists(readings: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:

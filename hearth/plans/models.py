@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 
 from hearth.operators.windows import DEFAULT_MINUTES, window_of
 from hearth.plans.energy import _with_previous_wh, keyed_readings
-from hearth.session import checkpoint_root
+from hearth.session import checkpointed
 
-
-def materialized(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a model's input with a checkpoint in the shared checkpoint folder.
-
-    Model fitting scans its input many times; the checkpoint keeps those scans
-    from re-running the decode pipeline, and survives the loss of executors.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+# Model fitting scans its input many times; a checkpoint keeps those scans from
+# re-running the decode pipeline.
+materialized = checkpointed
 
 def rises_of(keyed: DataFrame) -> DataFrame:
     """Each reading's index rise over the meter's previous reading (0 when the index falls).

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearth.functions.scalars import seconds_between, utc_hour
 from hearth.operators.dedup import keep_changed
 from hearth.operators.lateness import drop_late, with_lateness
-from hearth.operators.windows import DEFAULT_MINUTES, aggregate_windows, power_rows
+from hearth.operators.windows import DEFAULT_MINUTES, aggregate_windows, closed_only, power_rows
 from hearth.plans.power import feed_meter_readings, rollup
 
 
@@ -35,9 +35,9 @@ def power_rollup_reference_exact(spark: SparkSession, data_dir: str, minutes: in
     """
     readings = feed_meter_readings(spark, data_dir)
     kept = drop_late(readings, minutes).drop("window_start", "window_end")
-    windows = aggregate_windows(kept, minutes=minutes)
-    latest = readings.agg(F.max("ts")).scalar()
-    return power_rows(windows.filter(F.col("window_end") <= latest))
+    # The latest reading is never late (its window ends after it), so the greatest
+    # observed_at of the kept windows is the latest time of all readings.
+    return power_rows(closed_only(aggregate_windows(kept, minutes=minutes)))
 
 
 def dedup_consecutive_readings(spark: SparkSession, data_dir: str) -> DataFrame:

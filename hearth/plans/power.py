@@ -76,7 +76,7 @@ def power_per_meter(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_M
 def closed_windows(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Power rows of windows that have closed: the window holding the latest reading is left out."""
     readings = feed_meter_readings(spark, data_dir)
-    return power_rows(closed_only(aggregate_windows(readings, minutes=minutes), readings))
+    return power_rows(closed_only(aggregate_windows(readings, minutes=minutes)))
 
 
 def publish_power_measurements(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:

@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where a result is read more than once (a small aggregate and a scalar
+    taken from it, or a model's training input): later reads use the written
+    copy instead of recomputing the plan, and survive the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
