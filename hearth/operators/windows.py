@@ -43,7 +43,7 @@ def aggregate_windows(readings: DataFrame, keys: list[str] | None = None,
                       minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """One row per key and window holding a reading: bounds, count and power aggregates.
 
-    The power fields reproduce the reference accumulator: the highest Wh index (not
+    The power fields follow the window accumulator: the highest Wh index (not
     the latest), highest minus lowest index inside the window, and the unweighted
     mean apparent power. ``observed_at`` is the latest reading time in the window.
     """

@@ -27,7 +27,7 @@ def late_reading_report(spark: SparkSession, data_dir: str, minutes: int = DEFAU
         F.max(delay).alias("max_delay_seconds"))
 
 
-def power_rollup_reference_exact(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+def power_rollup_no_grace(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Power rows record for record as a no-grace stream processor emits them.
 
     Late readings are dropped, windows aggregated, and only windows ending at or

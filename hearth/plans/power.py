@@ -2,8 +2,8 @@
 
 All jobs here read the raw device feed, keep the valid meter-routed messages once
 per (topic, partition, offset) and aggregate them into 10-minute windows. The
-reference application keys every meter by one constant, so by default all meters
-form one series; :func:`power_per_meter` keys by serial number instead.
+application keys every meter by one constant, so by default all meters form one
+series; :func:`power_per_meter` keys by serial number instead.
 """
 
 from __future__ import annotations

@@ -119,8 +119,8 @@ def test_drop_late_readings(spark, case):
     assert rows(drop_late_readings(spark, d)) == exp
 
 
-def test_power_rollup_reference_exact(spark, case):
-    from hearth.plans.order import power_rollup_reference_exact
+def test_power_rollup_no_grace(spark, case):
+    from hearth.plans.order import power_rollup_no_grace
 
     d, msgs = case
     readings = model.meter_readings(msgs)
@@ -129,7 +129,7 @@ def test_power_rollup_reference_exact(spark, case):
     w = model.power_windows(kept)
     exp = counter((v["observed_at"], v["current_summ_delivered"], v["power_consumed"], v["apparent_power"])
                   for (_, ws), v in w.items() if ws + dt.timedelta(minutes=10) <= latest)
-    assert rows(power_rollup_reference_exact(spark, d)) == exp
+    assert rows(power_rollup_no_grace(spark, d)) == exp
 
 
 def test_dedup_consecutive_readings(spark, case):

@@ -138,7 +138,7 @@ def test_windows_all_and_closed(spark):
                                                                  (at(10), 100100, 0, 1000.0)]
 
 
-def test_exact_lateness_and_reference_output(spark):
+def test_exact_lateness_and_no_grace_output(spark):
     readings = meter_readings(late_feed(spark), "quarantine")
     timed = with_lateness(readings)
     assert sorted(r.offset for r in timed.filter("late").collect()) == [4]
