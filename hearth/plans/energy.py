@@ -31,7 +31,8 @@ def keyed_readings(spark: SparkSession, data_dir: str, drop_zero_index: bool = T
 
 
 def _with_previous_wh(readings: DataFrame) -> DataFrame:
-    return previous_values(readings, ["meter"], ORDER, ["wh"], time_bucket(F.col("ts")))
+    narrow = readings.select("meter", *ORDER, "wh", "active_register_tier_delivered")
+    return previous_values(narrow, ["meter"], ORDER, ["wh"], time_bucket(F.col("ts")))
 
 
 def meter_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,22 @@ from hearth.operators.lateness import drop_late, with_lateness
 from hearth.operators.windows import DEFAULT_MINUTES, aggregate_windows, closed_only, power_rows
 from hearth.plans.power import feed_meter_readings, rollup
 
+# Columns the order-dependent jobs use; sequence steps materialize only these.
+SEQUENCE_COLUMNS = ["topic", "partition", "offset", "ts", "wh", "current_summ_delivered", "apparent_power"]
+
+
+def sequence_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_meter_readings(spark, data_dir).select(*SEQUENCE_COLUMNS)
+
 
 def drop_late_readings(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Meter readings that arrived before their window closed (no grace period)."""
-    return drop_late(feed_meter_readings(spark, data_dir), minutes).select("partition", "offset", "ts", "wh")
+    return drop_late(sequence_readings(spark, data_dir), minutes).select("partition", "offset", "ts", "wh")
 
 
 def late_reading_report(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Per feed partition and hour: readings, late readings and the largest delay of a late one."""
-    timed = with_lateness(feed_meter_readings(spark, data_dir), minutes)
+    timed = with_lateness(sequence_readings(spark, data_dir), minutes)
     delay = F.when(F.col("late"), seconds_between(F.col("stream_time"), F.col("ts")))
     return timed.groupBy("partition", utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -33,7 +40,7 @@ def power_rollup_no_grace(spark: SparkSession, data_dir: str, minutes: int = DEF
     Late readings are dropped, windows aggregated, and only windows ending at or
     before the latest reading time (late readings included) are emitted.
     """
-    readings = feed_meter_readings(spark, data_dir)
+    readings = sequence_readings(spark, data_dir)
     kept = drop_late(readings, minutes).drop("window_start", "window_end")
     # The latest reading is never late (its window ends after it), so the greatest
     # observed_at of the kept windows is the latest time of all readings.
@@ -42,10 +49,10 @@ def power_rollup_no_grace(spark: SparkSession, data_dir: str, minutes: int = DEF
 
 def dedup_consecutive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter readings kept by consecutive de-duplication of the kWh index (one constant key)."""
-    return keep_changed(feed_meter_readings(spark, data_dir)).select(
+    return keep_changed(sequence_readings(spark, data_dir)).select(
         "partition", "offset", "ts", "current_summ_delivered")
 
 
 def power_rollup_deduplicated(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Power rows computed from the readings that consecutive de-duplication keeps."""
-    return rollup(keep_changed(feed_meter_readings(spark, data_dir)), minutes)
+    return rollup(keep_changed(sequence_readings(spark, data_dir)), minutes)
