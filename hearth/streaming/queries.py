@@ -37,10 +37,19 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # ---------------------------------------------------------------- stateless streams
 
 
-def temperature_batch_rows(batch: DataFrame) -> DataFrame:
-    """Temperature rows of one micro-batch with message identity and day, copies removed."""
-    rows = routed_readings(batch, "temperature", "quarantine")
+def classified_batch(batch: DataFrame) -> DataFrame:
+    """Every message of one micro-batch classified once (route, reason, decoded readings), kept in memory.
+
+    Both the table rows and the quarantine rows of the batch are taken from it,
+    so each payload of the batch is decoded once.
+    """
+    return classify(batch).persist()
+
+
+def temperature_batch_rows(classified: DataFrame) -> DataFrame:
+    """Temperature rows of one classified micro-batch with message identity and day."""
     r = F.col("temperature_reading")
+    rows = classified.filter((F.col("route") == "temperature") & F.col("reason").isNull())
     return rows.select(
         *IDENTITY, F.col("timestamp").alias("observed_at"), "room", r.battery.alias("battery"),
         r.humidity.alias("humidity"), r.temperature.alias("temperature"),
@@ -48,8 +57,8 @@ def temperature_batch_rows(batch: DataFrame) -> DataFrame:
     ).withColumn("day", utc_day(F.col("observed_at")))
 
 
-def rejected_batch_rows(batch: DataFrame) -> DataFrame:
-    rejected = classify(batch).filter(F.col("reason").isNotNull())
+def rejected_batch_rows(classified: DataFrame) -> DataFrame:
+    rejected = classified.filter(F.col("reason").isNotNull())
     return rejected.select(*IDENTITY, "timestamp", "device_topic", "reason", "key", "value").withColumn(
         "day", utc_day(F.col("timestamp")))
 
@@ -60,23 +69,23 @@ def start_temperature_ingest(spark: SparkSession, feed_path: str, table_path: st
     """Stream the raw feed into the temperatures table, rejected messages into quarantine."""
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        append_new(temperature_batch_rows(batch), table_path, IDENTITY, "day")
-        append_new(rejected_batch_rows(batch), quarantine_path, IDENTITY, "day")
-        batch.unpersist()
+        classified = classified_batch(batch)
+        append_new(temperature_batch_rows(classified), table_path, IDENTITY, "day")
+        append_new(rejected_batch_rows(classified), quarantine_path, IDENTITY, "day")
+        classified.unpersist()
 
     stream = read_topic_stream(spark, feed_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
-def meter_batch_records(batch: DataFrame) -> DataFrame:
-    """Decoded meter readings of one micro-batch as broker records, with identity and day."""
-    rows = routed_readings(batch, "meter", "quarantine")
-    reading = F.col("meter_reading")
+def meter_batch_records(classified: DataFrame) -> DataFrame:
+    """Decoded meter readings of one classified micro-batch as broker records, with identity and day."""
     from hearth.functions.json_codec import encode_json
     from hearth.functions.scalars import METER_KEY
 
+    rows = classified.filter((F.col("route") == "meter") & F.col("reason").isNull())
+    reading = F.col("meter_reading")
     value = F.struct(*[reading[f].alias(f) for f in METER_FIELDS])
     return rows.select(*IDENTITY, F.lit(METER_KEY).alias("key"), encode_json(value).alias("value"),
                        "timestamp").withColumn("day", utc_day(F.col("timestamp")))
@@ -88,10 +97,10 @@ def start_meter_normalise(spark: SparkSession, feed_path: str, topic_path: str,
     """Stream decoded meter readings of the raw feed into the meter topic folder, keeping event time."""
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        append_new(meter_batch_records(batch), topic_path, IDENTITY, "day")
-        append_new(rejected_batch_rows(batch), quarantine_path, IDENTITY, "day")
-        batch.unpersist()
+        classified = classified_batch(batch)
+        append_new(meter_batch_records(classified), topic_path, IDENTITY, "day")
+        append_new(rejected_batch_rows(classified), quarantine_path, IDENTITY, "day")
+        classified.unpersist()
 
     stream = read_topic_stream(spark, feed_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

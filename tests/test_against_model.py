@@ -257,3 +257,20 @@ def test_power_rollup_from_topic(spark, data_root):
     exp = counter((v["observed_at"], v["current_summ_delivered"], v["power_consumed"], v["apparent_power"])
                   for v in w.values())
     assert rows(power_rollup_from_topic(spark, d)) == exp
+
+
+def test_application_tables(spark, case, tmp_path_factory):
+    from hearth.plans.application import run_application
+    from hearth.plans.ingest import temperature_ingest
+    from hearth.plans.power import power_rollup
+    from hearth.plans.ingest import rejected_records
+
+    d, _ = case
+    out = str(tmp_path_factory.mktemp("application"))
+    paths = run_application(spark, f"{d}/device_feed.parquet", out, "quarantine")
+    temps = spark.read.parquet(paths["temperatures"])
+    assert rows(temps) == rows(temperature_ingest(spark, d), temps.columns)
+    power = spark.read.parquet(paths["power"])
+    assert rows(power) == rows(power_rollup(spark, d), power.columns)
+    quarantine = spark.read.parquet(paths["quarantine"]).select("partition", "offset", "device_topic", "reason")
+    assert rows(quarantine) == rows(rejected_records(spark, d))
