@@ -110,27 +110,27 @@ def dedup_consecutive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole application as two streams over one feed, each with its own checkpoint.
+    """The whole application as two chained streams over one feed, each with its own checkpoint.
 
-    Temperatures are written continuously and power per closed window; both are
+    The feed stage decodes each micro-batch once and writes temperatures
+    continuously, the quarantine and a narrow meter-readings table; the power
+    stage streams those readings and emits each closed window once. Both are
     run, stopped and restarted. Returns one row per output table with its row count.
     """
     root = run_folder(spark, "application-stream")
     feed = table_path(data_dir, tables.DEVICE_FEED)
-    temps, bad, power = q.folder(root, "temperatures"), q.folder(root, "quarantine"), q.folder(root, "power")
+    temps, readings, bad, power = (q.folder(root, n) for n in ("temperatures", "meter-readings", "quarantine", "power"))
 
-    def start_both():
-        t = q.start_temperature_ingest(spark, feed, temps, bad, q.folder(root, "checkpoint-temperatures"))
-        p = q.start_power_stream(q.stream_meter_readings(q.feed_stream(spark, data_dir, tables.DEVICE_FEED)),
-                                 power, q.folder(root, "checkpoint-power"))
-        return [t, p]
+    def feed_stage():
+        return q.start_feed_stage(spark, feed, temps, readings, bad, q.folder(root, "checkpoint-feed"))
+
+    def power_stage():
+        return q.start_power_stream(q.read_readings_stream(spark, readings), power,
+                                    q.folder(root, "checkpoint-power"))
 
     for _ in range(2):
-        running = start_both()
-        for query in running:
-            query.awaitTermination()
-            if query.exception():
-                raise query.exception()
+        _run(feed_stage, runs=1)
+        _run(power_stage, runs=1)
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
              for n, p in (("temperatures", temps), ("power", power), ("quarantine", bad))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -107,6 +107,47 @@ def start_meter_normalise(spark: SparkSession, feed_path: str, topic_path: str,
     return _trigger(writer, available_now, processing_time).start()
 
 
+READINGS_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, meter_serial_number STRING, wh BIGINT, "
+    "apparent_power DOUBLE, day DATE"
+)
+
+
+def meter_batch_readings(classified: DataFrame) -> DataFrame:
+    """Narrow meter readings of one classified micro-batch: identity, event time, meter, wh, power."""
+    m = F.col("meter_reading")
+    rows = classified.filter((F.col("route") == "meter") & F.col("reason").isNull())
+    return rows.select(*IDENTITY, F.col("timestamp").alias("ts"), m.meter_serial_number.alias("meter_serial_number"),
+                       kwh_to_wh(m.current_summ_delivered).alias("wh"), m.apparent_power.alias("apparent_power")
+                       ).withColumn("day", utc_day(F.col("ts")))
+
+
+def start_feed_stage(spark: SparkSession, feed_path: str, temperatures_path: str, readings_path: str,
+                     quarantine_path: str, checkpoint: str, available_now: bool = True,
+                     processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """First stage of the streaming application: decode each micro-batch of the raw feed once.
+
+    Writes the temperatures table, the quarantine and a narrow table of meter
+    readings (each message once), which the power stage streams in turn.
+    """
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        classified = classified_batch(batch)
+        append_new(temperature_batch_rows(classified), temperatures_path, IDENTITY, "day")
+        append_new(meter_batch_readings(classified), readings_path, IDENTITY, "day")
+        append_new(rejected_batch_rows(classified), quarantine_path, IDENTITY, "day")
+        classified.unpersist()
+
+    stream = read_topic_stream(spark, feed_path, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_readings_stream(spark: SparkSession, readings_path: str) -> DataFrame:
+    """Stream the narrow meter readings written by :func:`start_feed_stage`."""
+    return spark.readStream.schema(READINGS_SCHEMA).parquet(readings_path).drop("day")
+
+
 def start_topic_consumer(spark: SparkSession, topic_path: str, table_path: str, checkpoint: str, rows_of,
                          available_now: bool = True, processing_time: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:

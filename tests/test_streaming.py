@@ -121,3 +121,16 @@ def test_watermark_reports_dropped_late_reading(spark, workdir):
     assert q.late_rows_dropped(query) >= 1
     rows = {r.observed_at.minute: r.power_consumed for r in spark.read.parquet(out).collect()}
     assert rows[1] == 0
+
+
+def test_chained_application_streams_match_batch(spark, data_root):
+    from hearth.plans.ingest import rejected_records, temperature_ingest
+    from hearth.plans.power import closed_windows
+    from hearth.streaming import jobs
+    from tests.conftest import data_dir
+
+    d = data_dir(data_root, "sf0.001")
+    counts = {r.table: r.rows for r in jobs.telemetry_application_stream(spark, d).collect()}
+    assert counts == {"temperatures": temperature_ingest(spark, d).count(),
+                      "power": closed_windows(spark, d).count(),
+                      "quarantine": rejected_records(spark, d).count()}
