@@ -68,12 +68,25 @@ def power_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 POWER_COLUMNS = ["observed_at", "current_summ_delivered", "power_consumed", "apparent_power"]
 
 
+def record_stream_metrics(spark: SparkSession, finished: list, path: str) -> None:
+    """Write one row per run of a stream: micro-batches, input rows and readings dropped as late."""
+    rows = [(i, len(query.recentProgress), sum(int(p.numInputRows) for p in query.recentProgress),
+             q.late_rows_dropped(query)) for i, query in enumerate(finished)]
+    spark.createDataFrame(rows, "run INT, batches INT, input_rows BIGINT, dropped_as_late BIGINT").write.mode(
+        "overwrite").parquet(path)
+
+
 def power_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed's meter readings rolled up as a stream; each closed window emitted once."""
+    """The raw feed's meter readings rolled up as a stream; each closed window emitted once.
+
+    Readings the watermark drops as late are reported per run in a metrics table
+    next to the output.
+    """
     root = run_folder(spark, "power-rollup-stream")
     out, ck = q.folder(root, "power"), q.folder(root, "checkpoint")
-    _run(lambda: q.start_power_stream(q.stream_meter_readings(q.feed_stream(spark, data_dir, tables.DEVICE_FEED)),
-                                      out, ck))
+    finished = _run(lambda: q.start_power_stream(
+        q.stream_meter_readings(q.feed_stream(spark, data_dir, tables.DEVICE_FEED)), out, ck))
+    record_stream_metrics(spark, finished, q.folder(root, "metrics"))
     return spark.read.parquet(out).select(*POWER_COLUMNS)
 
 
