@@ -49,18 +49,35 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+# Header that carries a record's event time (epoch milliseconds as text) across a topic hop.
+EVENT_TIME_HEADER = "event_time"
+
+
+def with_event_time(records: DataFrame) -> DataFrame:
+    """Take ``timestamp`` from the event-time header when present, else keep the broker time.
+
+    Spark's Kafka writer stamps records with the time of writing, so republished
+    records carry their source event time in a header; readers of republished
+    topics prefer it.
+    """
+    header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(EVENT_TIME_HEADER))
+    millis = F.get(header, 0)["value"].cast("string").try_cast("bigint")
+    return records.withColumn("timestamp", F.coalesce(F.timestamp_millis(millis), F.col("timestamp")))
+
+
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, stream: bool = True, **options) -> DataFrame:
-    """Read a Kafka topic; needs the spark-sql-kafka package on the classpath.
+    """Read a Kafka topic in the broker layout; needs the spark-sql-kafka package on the classpath.
 
-    Spark's Kafka source already yields the broker column layout.
+    Headers are read so that a republished record's event time is kept.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic)
+    reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic).option("includeHeaders", "true"))
     if not stream:
         reader = reader.option("startingOffsets", "earliest")
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load().select(*[c.name for c in schemas.FEED.fields])
+    return with_event_time(reader.load()).select(*[c.name for c in schemas.FEED.fields])
 
 
 def as_text(df: DataFrame) -> DataFrame:

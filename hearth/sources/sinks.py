@@ -38,7 +38,9 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     Spark's Kafka writer sets the record time itself, so the event time travels
     in a header named ``event_time`` (epoch milliseconds as text).
     """
-    headers = F.array(F.struct(F.lit("event_time").alias("key"),
+    from hearth.sources.feed import EVENT_TIME_HEADER
+
+    headers = F.array(F.struct(F.lit(EVENT_TIME_HEADER).alias("key"),
                                F.unix_millis("timestamp").cast("string").cast("binary").alias("value")))
     (records.select("key", "value", headers.alias("headers"))
      .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)

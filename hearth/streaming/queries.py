@@ -285,3 +285,36 @@ def folder(root: str, *parts: str) -> str:
 
 
 TEMPERATURE_COLUMNS = ["observed_at", "room", "battery", "humidity", "temperature", "link_quality", "voltage"]
+
+
+def start_kafka_sink(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                     available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Publish a stream of broker records (key, value, timestamp) to Kafka, event time in a header.
+
+    Needs the spark-sql-kafka package on the classpath.
+    """
+    from hearth.sources.feed import EVENT_TIME_HEADER
+
+    headers = F.array(F.struct(F.lit(EVENT_TIME_HEADER).alias("key"),
+                               F.unix_millis("timestamp").cast("string").cast("binary").alias("value")))
+    writer = (records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                             headers.alias("headers"))
+              .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("topic", topic).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def start_jdbc_append(rows: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None,
+                      available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Append each micro-batch of table rows to a database table, one transaction per partition.
+
+    A replayed micro-batch can insert its rows again (at-least-once), as plain
+    inserts do; the checkpointed Parquet sinks are the exactly-once option.
+    """
+    from hearth.sources.sinks import write_jdbc
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        write_jdbc(batch, url, table, properties)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
