@@ -56,15 +56,6 @@ def kwh_to_wh(kwh: Column) -> Column:
     return F.when(finite, rounded.cast("bigint"))
 
 
-def window_start(ts: Column, minutes: int = 10) -> Column:
-    """Start of the epoch-aligned tumbling window of ``minutes`` holding ``ts``."""
-    return F.window(ts, f"{int(minutes)} minutes").start
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def floor_to_minutes(ts: Column, minutes: int) -> Column:
     """``ts`` rounded down to a multiple of ``minutes`` since the epoch (UTC)."""
     width = F.lit(int(minutes) * MINUTE_MS)

@@ -23,6 +23,7 @@ from hearth.operators.decode import decode_meter_payloads, decode_temperature_pa
 from hearth.operators.envelopes import unwrap_envelopes
 from hearth.operators.routing import with_room, with_route
 
+# Rejection reasons, in the order they are tested.
 REASONS = ("null_key", "bad_key", "bad_envelope", "no_room", "bad_payload")
 ON_ERROR = ("fail", "quarantine")
 
