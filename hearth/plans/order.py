@@ -56,3 +56,30 @@ def dedup_consecutive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_rollup_deduplicated(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Power rows computed from the readings that consecutive de-duplication keeps."""
     return rollup(keep_changed(sequence_readings(spark, data_dir)), minutes)
+
+
+# Grace periods, in minutes, compared by the grace-period report.
+GRACE_MINUTES = [0, 1, 5, 10, 15, 30, 60]
+
+
+def grace_period_tradeoff(spark: SparkSession, data_dir: str, grace_minutes: list[int] | None = None,
+                          minutes: int = DEFAULT_MINUTES) -> DataFrame:
+    """For each grace period: readings the exact rule drops as late, and windows they belong to.
+
+    A window closes ``grace`` after its end instead of at its end; a longer grace
+    keeps more late readings but holds every window open longer. Stream time is
+    computed once and every grace period is counted in the same aggregation.
+    """
+    graces = list(grace_minutes or GRACE_MINUTES)
+    timed = with_lateness(sequence_readings(spark, data_dir), minutes)
+    counts = []
+    for g in graces:
+        late = F.col("window_end") + F.make_dt_interval(mins=F.lit(int(g))) <= F.col("stream_time")
+        counts += [F.count(F.when(late, F.lit(1))).alias(f"late_{g}"),
+                   F.count_distinct(F.when(late, F.col("window_start"))).alias(f"windows_{g}")]
+    totals = timed.agg(F.count(F.lit(1)).alias("readings"), *counts)
+    rows = F.array(*[F.struct(F.lit(int(g)).alias("grace_minutes"), F.col(f"late_{g}").alias("late_readings"),
+                              F.col(f"windows_{g}").alias("affected_windows")) for g in graces])
+    return totals.select("readings", F.inline(rows)).select(
+        "grace_minutes", "readings", "late_readings", "affected_windows",
+        (F.col("late_readings") / F.col("readings")).alias("late_share"))
