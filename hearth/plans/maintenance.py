@@ -62,14 +62,15 @@ def merge_power_table(spark: SparkSession, updates: DataFrame, table_path: str)
     (partition, offset) wins, whether it is already in the table or new.
     """
     candidates = latest_per_key(updates).withColumn("day", utc_day(F.col("window_start")))
-    if table_exists(spark, table_path):
-        existing = spark.read.parquet(table_path)
-        touched = candidates.select("day").distinct()
-        current = existing.join(touched, "day", "left_semi")
-        merged = latest_per_key(current.drop("day").unionByName(candidates.drop("day"))).withColumn(
-            "day", utc_day(F.col("window_start")))
-    else:
-        merged = candidates
+    if not table_exists(spark, table_path):
+        # A new table has no partition to read while it is written: no staging needed.
+        candidates.write.mode("overwrite").partitionBy("day").parquet(table_path)
+        return
+    existing = spark.read.parquet(table_path)
+    touched = candidates.select("day").distinct()
+    current = existing.join(touched, "day", "left_semi")
+    merged = latest_per_key(current.drop("day").unionByName(candidates.drop("day"))).withColumn(
+        "day", utc_day(F.col("window_start")))
     staging = os.path.join(run_folder(spark, "power-merge"), "staged")
     merged.write.mode("overwrite").partitionBy("day").parquet(staging)
     _overwrite_days(staging, table_path, spark)
