@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth import schemas
-from hearth.functions.scalars import kwh_to_wh
+from hearth.operators.classified import classified_narrow, meter_power_readings, quarantine_rows, temperature_table
 from hearth.operators.readings import meter_readings
-from hearth.operators.validation import classify, enforce
 from hearth.plans import tables
 from hearth.plans.power import rollup
 from hearth.session import checkpointed, run_folder
@@ -51,29 +49,6 @@ def power_observed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([metric], METRICS)
 
 
-def classified_narrow(raw: DataFrame, on_error: str = "fail") -> DataFrame:
-    """One row per message with its route, reason and the decoded fields the tables need.
-
-    Raw key and value bytes are kept only for rejected messages (for quarantine),
-    so the table stays narrow. In fail mode a rejected message raises while this
-    table is computed, before any output is written.
-    """
-    t, m = F.col("temperature_reading"), F.col("meter_reading")
-    valid = F.col("reason").isNull()
-    is_t = valid & (F.col("route") == "temperature")
-    is_m = valid & (F.col("route") == "meter")
-    classified = enforce(classify(raw), on_error)
-    return classified.select(
-        "topic", "partition", "offset", "timestamp", "device_topic", "route", "reason",
-        F.when(is_t, F.col("room")).alias("room"),
-        *[F.when(is_t, t[f]).alias(f"t_{f}") for f in ("battery", "humidity", "temperature", "linkquality",
-                                                        "voltage")],
-        F.when(is_m, kwh_to_wh(m.current_summ_delivered)).alias("wh"),
-        F.when(is_m, m.apparent_power).alias("apparent_power"),
-        F.when(~valid, F.col("key")).alias("key"), F.when(~valid, F.col("value")).alias("value"),
-    ).dropDuplicates(schemas.MESSAGE_ID)
-
-
 def run_application(spark: SparkSession, feed_path: str, out_dir: str, on_error: str = "fail") -> dict[str, str]:
     """Write the temperatures and power tables (and quarantine) from one raw feed.
 
@@ -84,19 +59,11 @@ def run_application(spark: SparkSession, feed_path: str, out_dir: str, on_error:
     raw = feed_source.read_topic(spark, feed_path)
     paths = {name: os.path.join(out_dir, name) for name in ("temperatures", "power", "quarantine")}
     narrow = checkpointed(classified_narrow(raw, on_error))
-    valid = F.col("reason").isNull()
-    temperatures = narrow.filter(valid & (F.col("route") == "temperature")).select(
-        F.col("timestamp").alias("observed_at"), "room", F.col("t_battery").alias("battery"),
-        F.col("t_humidity").alias("humidity"), F.col("t_temperature").alias("temperature"),
-        F.col("t_linkquality").alias("link_quality"), F.col("t_voltage").alias("voltage"))
-    temperatures.write.mode("append").parquet(paths["temperatures"])
-    readings = narrow.filter(valid & (F.col("route") == "meter")).select(
-        F.col("timestamp").alias("ts"), "wh", "apparent_power")
-    rows, _, _ = observed_rollup(readings)
+    temperature_table(narrow).write.mode("append").parquet(paths["temperatures"])
+    rows, _, _ = observed_rollup(meter_power_readings(narrow))
     rows.write.mode("append").parquet(paths["power"])
     if on_error == "quarantine":
-        narrow.filter(~valid).select("topic", "partition", "offset", "timestamp", "device_topic", "reason",
-                                     "key", "value").write.mode("append").parquet(paths["quarantine"])
+        quarantine_rows(narrow).write.mode("append").parquet(paths["quarantine"])
     return paths
 
 

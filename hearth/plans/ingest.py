@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from hearth import schemas
 from hearth.functions.json_codec import encode_json
 from hearth.functions.scalars import METER_KEY, utc_hour
+from hearth.operators.classified import classified_narrow, meter_topic_records, quarantine_rows, temperature_table
 from hearth.operators.envelopes import unwrap_envelopes
 from hearth.operators.readings import METER_FIELDS, meter_readings, temperature_readings
 from hearth.operators.routing import with_room, with_route
 from hearth.operators.validation import rejected
 from hearth.plans import tables
+from hearth.session import checkpointed
 from hearth.sources import feed as feed_source
 from hearth.sources.sinks import write_records
 
@@ -102,12 +104,14 @@ def run_temperature_ingest(spark: SparkSession, feed_path: str, table_path: str,
                            on_error: str = "fail") -> None:
     """Append the feed's temperature rows to ``table_path`` and its rejected messages to quarantine.
 
-    In fail mode the first rejected message stops the job before anything is committed.
+    The feed is classified and decoded once into a checkpointed narrow table
+    from which both outputs are written. In fail mode the first rejected message
+    stops the job before anything is committed.
     """
-    raw = feed_source.read_topic(spark, feed_path)
-    temperature_rows(raw, on_error).write.mode("append").parquet(table_path)
+    narrow = checkpointed(classified_narrow(feed_source.read_topic(spark, feed_path), on_error))
+    temperature_table(narrow).write.mode("append").parquet(table_path)
     if on_error == QUARANTINE:
-        rejected(raw).write.mode("append").parquet(quarantine_path)
+        quarantine_rows(narrow).write.mode("append").parquet(quarantine_path)
 
 
 def meter_records(raw: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -125,11 +129,15 @@ def meter_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_meter_normalise(spark: SparkSession, feed_path: str, topic_path: str, quarantine_path: str,
                         on_error: str = "fail") -> None:
-    """Write the decoded meter topic as a folder in the broker layout, keeping event time."""
-    raw = feed_source.read_topic(spark, feed_path)
-    write_records(meter_records(raw, on_error), topic_path)
+    """Write the decoded meter topic as a folder in the broker layout, keeping event time.
+
+    The feed is classified and decoded once; the records and the quarantine are
+    written from the same checkpointed table.
+    """
+    narrow = checkpointed(classified_narrow(feed_source.read_topic(spark, feed_path), on_error, meter_record=True))
+    write_records(meter_topic_records(narrow, METER_KEY), topic_path)
     if on_error == QUARANTINE:
-        rejected(raw).write.mode("append").parquet(quarantine_path)
+        quarantine_rows(narrow).write.mode("append").parquet(quarantine_path)
 
 
 def temperature_records(raw: DataFrame, on_error: str = "fail") -> DataFrame:

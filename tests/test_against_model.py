@@ -274,3 +274,26 @@ def test_application_tables(spark, case, tmp_path_factory):
     assert rows(power) == rows(power_rollup(spark, d), power.columns)
     quarantine = spark.read.parquet(paths["quarantine"]).select("partition", "offset", "device_topic", "reason")
     assert rows(quarantine) == rows(rejected_records(spark, d))
+
+
+def test_ingest_writers(spark, case, tmp_path_factory):
+    import json as _json
+
+    from hearth.plans.ingest import (meter_normalise, rejected_records, run_meter_normalise,
+                                     run_temperature_ingest, temperature_ingest)
+
+    d, _ = case
+    out = tmp_path_factory.mktemp("writers")
+    run_temperature_ingest(spark, f"{d}/device_feed.parquet", str(out / "t"), str(out / "q1"), "quarantine")
+    temps = spark.read.parquet(str(out / "t"))
+    assert rows(temps) == rows(temperature_ingest(spark, d), temps.columns)
+    run_meter_normalise(spark, f"{d}/device_feed.parquet", str(out / "m"), str(out / "q2"), "quarantine")
+    written = spark.read.parquet(str(out / "m"))
+    got = collections.Counter((r.key.decode(), naive(r.timestamp), _json.dumps(_json.loads(r.value), sort_keys=True))
+                              for r in written.collect())
+    exp = collections.Counter((r.key, naive(r.timestamp), _json.dumps(_json.loads(r.value), sort_keys=True))
+                              for r in meter_normalise(spark, d).collect())
+    assert got == exp
+    for q in ("q1", "q2"):
+        quarantine = spark.read.parquet(str(out / q)).select("partition", "offset", "device_topic", "reason")
+        assert rows(quarantine) == rows(rejected_records(spark, d))
