@@ -38,7 +38,20 @@ def unwrap_envelopes(raw: DataFrame) -> DataFrame:
 
 def device_topics(raw: DataFrame) -> DataFrame:
     """Add ``device_topic`` from the key envelope alone, for reports that never read the value."""
+    return unwrap_key(raw).drop("key_valid")
+
+
+def unwrap_key(raw: DataFrame) -> DataFrame:
+    """Add ``key_valid`` and ``device_topic`` from the key envelope only."""
     parsed = with_parsed(raw, {"__key_env": parse_strict(F.col("key").cast("string"), schemas.ENVELOPE)})
-    key_valid = is_object(F.col("__key_env")) & F.col("__key_env.payload").isNotNull()
-    return parsed.withColumn("device_topic", F.when(F.coalesce(key_valid, F.lit(False)), F.col("__key_env.payload"))
-                             ).drop("__key_env")
+    key_valid = F.coalesce(is_object(F.col("__key_env")) & F.col("__key_env.payload").isNotNull(), F.lit(False))
+    return parsed.withColumn("key_valid", key_valid).withColumn(
+        "device_topic", F.when(F.col("key_valid"), F.col("__key_env.payload"))).drop("__key_env")
+
+
+def unwrap_value(keyed: DataFrame) -> DataFrame:
+    """Add ``value_valid`` and ``inner_payload`` from the value envelope, for rows already keyed."""
+    parsed = with_parsed(keyed, {"__value_env": parse_strict(F.col("value").cast("string"), schemas.ENVELOPE)})
+    value_valid = F.coalesce(is_object(F.col("__value_env")), F.lit(False))
+    return parsed.withColumn("value_valid", value_valid).withColumn(
+        "inner_payload", F.when(F.col("value_valid"), F.col("__value_env.payload"))).drop("__value_env")

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.decode import decode_meter_payloads, decode_temperature_payloads
-from hearth.operators.envelopes import unwrap_envelopes
+from hearth.functions.scalars import route_of_topic
+from hearth.operators.envelopes import unwrap_envelopes, unwrap_key, unwrap_value
 from hearth.operators.routing import with_room, with_route
 
 # Rejection reasons, in the order they are tested.
@@ -86,7 +87,11 @@ def routed_readings(raw: DataFrame, route: str, on_error: str = "fail") -> DataF
     if on_error == "fail":
         classified = enforce(classify(raw), on_error)
     else:
-        routed = with_route(unwrap_envelopes(raw)).filter(F.col("route") == route)
+        # Only messages whose device topic has the route's prefix can be its readings, so the
+        # value envelope is parsed for those alone.
+        keyed = unwrap_key(raw)
+        candidates = keyed.filter(route_of_topic(F.col("device_topic")) == route)
+        routed = with_route(unwrap_value(candidates)).filter(F.col("route") == route)
         classified = classify_routed(routed, route)
     return classified.filter((F.col("route") == route) & F.col("reason").isNull())
 
