@@ -60,66 +60,93 @@ def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(parsed)))
 
 
-def _blank(raw: Column) -> Column:
-    return raw.isNull() | (raw == F.lit(""))
+def _blank(raw: str) -> str:
+    return f"({raw} IS NULL OR {raw} = '')"
 
 
-def coerce_int(raw: Column) -> tuple[Column, Column]:
+def _int_sql(raw: str) -> tuple[str, str]:
     """Integer from raw JSON text: 0 when blank, fractions truncated, else an error."""
-    cast = raw.try_cast("double").try_cast("int")
-    value = F.when(_blank(raw), F.lit(0)).otherwise(cast)
-    bad = ~_blank(raw) & cast.isNull()
-    return value, bad
+    cast = f"try_cast(try_cast({raw} AS DOUBLE) AS INT)"
+    return f"CASE WHEN {_blank(raw)} THEN 0 ELSE {cast} END", f"(NOT {_blank(raw)} AND {cast} IS NULL)"
 
 
-def coerce_double(raw: Column) -> tuple[Column, Column]:
-    """Double from raw JSON text: 0.0 when blank, numeric text accepted, else an error."""
-    cast = raw.try_cast("double")
-    value = F.when(_blank(raw), F.lit(0.0)).otherwise(cast)
-    bad = ~_blank(raw) & cast.isNull()
-    return value, bad
+def _long_sql(raw: str) -> tuple[str, str]:
+    cast = f"try_cast(try_cast({raw} AS DOUBLE) AS BIGINT)"
+    return f"CASE WHEN {_blank(raw)} THEN CAST(0 AS BIGINT) ELSE {cast} END", f"(NOT {_blank(raw)} AND {cast} IS NULL)"
 
 
-def coerce_timestamp(raw: Column) -> tuple[Column, Column]:
-    """Date from raw JSON text: epoch milliseconds when all digits, else ISO-8601 text.
+def _double_sql(raw: str) -> tuple[str, str]:
+    """Double from raw JSON text: 0.0 when blank, numeric text accepted, else an error."""
+    cast = f"try_cast({raw} AS DOUBLE)"
+    return f"CASE WHEN {_blank(raw)} THEN CAST(0 AS DOUBLE) ELSE {cast} END", f"(NOT {_blank(raw)} AND {cast} IS NULL)"
 
-    Blank text gives null; anything else that does not parse is an error.
-    """
-    millis = raw.try_cast("bigint")
-    parsed = (
-        F.when(_blank(raw), F.lit(None).cast("timestamp"))
-        .when(raw.rlike(r"^-?[0-9]+$"), F.timestamp_millis(millis))
-        .otherwise(F.try_to_timestamp(raw))
-    )
-    bad = ~_blank(raw) & parsed.isNull()
-    return parsed, bad
 
+def _timestamp_sql(raw: str) -> tuple[str, str]:
+    """Date from raw JSON text: epoch milliseconds when all digits, else ISO-8601 text; blank is null."""
+    value = (f"CASE WHEN {_blank(raw)} THEN CAST(NULL AS TIMESTAMP) "
+             f"WHEN {raw} RLIKE '^-?[0-9]+$' THEN timestamp_millis(try_cast({raw} AS BIGINT)) "
+             f"ELSE try_to_timestamp({raw}) END")
+    return value, f"(NOT {_blank(raw)} AND ({value}) IS NULL)"
 
-def _coerce_leaf(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
+
+def _leaf_sql(raw: str, dtype: T.DataType) -> tuple[str, str]:
     if isinstance(dtype, T.IntegerType):
-        return coerce_int(raw)
+        return _int_sql(raw)
+    if isinstance(dtype, T.LongType):
+        return _long_sql(raw)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return coerce_double(raw)
+        return _double_sql(raw)
     if isinstance(dtype, T.TimestampType):
-        return coerce_timestamp(raw)
-    if isinstance(dtype, T.LongType):
-        cast = raw.try_cast("double").try_cast("bigint")
-        return F.when(_blank(raw), F.lit(0).cast("bigint")).otherwise(cast), ~_blank(raw) & cast.isNull()
+        return _timestamp_sql(raw)
     if isinstance(dtype, T.StringType):
-        return raw, F.lit(False)
+        return raw, "false"
     raise TypeError(f"unsupported leaf type {dtype}")
 
 
+def _field(column: str, name: str) -> str:
+    return f"`{column}`.`{name}`"
+
+
+def _object_sql(column: str) -> str:
+    return f"(`{column}` IS NOT NULL AND `{column}`.`{CORRUPT}` IS NULL)"
+
+
+def _record_sql(raw: str, typed: T.StructType) -> tuple[str, str]:
+    """SQL of the typed record built from the string-leaf parse in column ``raw``, and of its error flag.
+
+    Nested records were parsed into columns ``raw_<field>``. Every leaf is cast
+    with ``try_cast``: a missing or blank number is 0, anything that does not
+    cast is an error, and a nested value that is not an object is an error.
+    """
+    values, errors = [], [f"NOT {_object_sql(raw)}"]
+    for f in typed.fields:
+        leaf = _field(raw, f.name)
+        if isinstance(f.dataType, T.StructType):
+            sub = f"{raw}_{f.name}"
+            parts, sub_errors = [], []
+            for g in f.dataType.fields:
+                v, b = _leaf_sql(_field(sub, g.name), g.dataType)
+                parts.append(f"'{g.name}', {v}")
+                sub_errors.append(f"coalesce({b}, true)")
+            values.append(f"'{f.name}', CASE WHEN {leaf} IS NOT NULL THEN named_struct({', '.join(parts)}) END")
+            errors.append(f"({leaf} IS NOT NULL AND (NOT startswith({leaf}, '{{') OR NOT {_object_sql(sub)} "
+                          f"OR {' OR '.join(sub_errors)}))")
+        else:
+            v, b = _leaf_sql(leaf, f.dataType)
+            values.append(f"'{f.name}', {v}")
+            errors.append(f"coalesce({b}, true)")
+    return f"named_struct({', '.join(values)})", " OR ".join(f"({e})" for e in errors)
+
+
 def decode_json(df: DataFrame, text_col: str, typed: T.StructType, out: str) -> DataFrame:
     """Add ``out`` (the typed record) and ``out + '_error'`` (True when text is not a valid record).
 
-    ``out`` is null when the text is null or invalid. Each document is parsed once;
-    nested records are parsed from their own raw text. The work is split over
-    separate projections so that no parse is repeated per field.
+    ``out`` is null when the text is null or invalid. Each document is parsed
+    once, nested records from their own raw text, each inside a one-row
+    generator; the casts are then two SQL expressions over the parsed columns.
     """
     raw = f"__{out}_raw"
     staged = with_parsed(df, {raw: parse_strict(F.col(text_col), typed)})
-
     nested = [f for f in typed.fields if isinstance(f.dataType, T.StructType)]
     if nested:
         staged = with_parsed(staged, {
@@ -127,35 +154,11 @@ def decode_json(df: DataFrame, text_col: str, typed: T.StructType, out: str) ->
                                       parse_strict(F.col(raw)[f.name], f.dataType))
             for f in nested
         })
-
-    values, errors = [], [~is_object(F.col(raw))]
-    for f in typed.fields:
-        leaf = F.col(raw)[f.name]
-        if isinstance(f.dataType, T.StructType):
-            sub = F.col(f"{raw}_{f.name}")
-            sub_values, sub_errors = [], []
-            for g in f.dataType.fields:
-                v, b = _coerce_leaf(sub[g.name], g.dataType)
-                sub_values.append(v.alias(g.name))
-                sub_errors.append(b)
-            present = leaf.isNotNull()
-            values.append(F.when(present, F.struct(*sub_values)).alias(f.name))
-            any_sub_error = F.lit(False)
-            for b in sub_errors:
-                any_sub_error = any_sub_error | b
-            errors.append(present & (~leaf.startswith("{") | ~is_object(sub) | any_sub_error))
-        else:
-            v, b = _coerce_leaf(leaf, f.dataType)
-            values.append(v.alias(f.name))
-            errors.append(b)
-
-    error = F.lit(False)
-    for b in errors:
-        error = error | F.coalesce(b, F.lit(True))
+    record, error = _record_sql(raw, typed)
     drop = [raw] + [f"{raw}_{f.name}" for f in nested]
     return (
-        staged.withColumn(f"{out}_error", error)
-        .withColumn(out, F.when(~F.col(f"{out}_error"), F.struct(*values)))
+        staged.withColumn(f"{out}_error", F.expr(error))
+        .withColumn(out, F.expr(f"CASE WHEN NOT `{out}_error` THEN {record} END"))
         .drop(*drop)
     )
 
