@@ -134,3 +134,32 @@ def test_chained_application_streams_match_batch(spark, data_root):
     assert counts == {"temperatures": temperature_ingest(spark, d).count(),
                       "power": closed_windows(spark, d).count(),
                       "quarantine": rejected_records(spark, d).count()}
+
+
+def _bag(df, cols):
+    import collections
+
+    return collections.Counter(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def test_registered_streams_equal_batch(spark, data_root):
+    import json as _json
+
+    from hearth.plans import ingest, power, topics
+    from hearth.streaming import jobs
+    from tests.conftest import data_dir
+
+    d = data_dir(data_root, "sf0.001")
+    pairs = [
+        (jobs.temperature_ingest_stream, ingest.temperature_ingest),
+        (jobs.temperature_consumer_stream, topics.temperature_consumer),
+        (jobs.power_consumer_stream, topics.power_consumer),
+        (jobs.power_rollup_stream, power.closed_windows),
+    ]
+    for stream_job, batch_job in pairs:
+        streamed = stream_job(spark, d)
+        assert _bag(streamed, streamed.columns) == _bag(batch_job(spark, d), streamed.columns), stream_job.__name__
+    streamed = jobs.meter_normalise_stream(spark, d)
+    as_json = lambda df: _bag(df.selectExpr("key", "timestamp", "value"), ["key", "timestamp", "value"])
+    norm = lambda bag: {(k, t, _json.dumps(_json.loads(v), sort_keys=True)): n for (k, t, v), n in bag.items()}
+    assert norm(as_json(streamed)) == norm(as_json(ingest.meter_normalise(spark, d)))
