@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.operators.decode import decode_meter_payloads, decode_temperature_payloads
 from hearth.functions.scalars import route_of_topic
+from hearth.operators.decode import decode_meter_payloads, decode_temperature_payloads
 from hearth.operators.envelopes import unwrap_envelopes, unwrap_key, unwrap_value
 from hearth.operators.routing import with_room, with_route
 
@@ -34,22 +34,9 @@ def _check_policy(on_error: str) -> None:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
 
 
-def classify(raw: DataFrame, routes: tuple[str, ...] = ("temperature", "meter")) -> DataFrame:
-    """Unwrap, route and decode; add ``reason`` (null for messages that are not rejected).
-
-    Only the payloads of ``routes`` are decoded. Rejection reasons of other routes'
-    payloads are then unknown, so callers that need every reason pass both routes.
-    """
-    routed = with_room(with_route(unwrap_envelopes(raw)))
-    if "temperature" in routes:
-        routed = decode_temperature_payloads(routed)
-    else:
-        routed = routed.withColumn("temperature_error", F.lit(False)).withColumn(
-            "temperature_reading", F.lit(None))
-    if "meter" in routes:
-        routed = decode_meter_payloads(routed)
-    else:
-        routed = routed.withColumn("meter_error", F.lit(False)).withColumn("meter_reading", F.lit(None))
+def classify(raw: DataFrame) -> DataFrame:
+    """Unwrap, route and decode every message; add ``reason`` (null for messages not rejected)."""
+    routed = decode_meter_payloads(decode_temperature_payloads(with_room(with_route(unwrap_envelopes(raw)))))
     route = F.col("route")
     reason = (
         F.when(F.col("key").isNull(), F.lit("null_key"))
