@@ -22,6 +22,7 @@ from hearth.session import checkpointed
 # re-running the decode pipeline.
 materialized = checkpointed
 
+
 def rises_of(keyed: DataFrame) -> DataFrame:
     """Each reading's index rise over the meter's previous reading (0 when the index falls).
 
