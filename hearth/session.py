@@ -50,11 +50,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "heart
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one only when none is set."""
+    """The cluster's shared checkpoint folder.
+
+    A fresh local folder is made only for a local master with no folder set; on a
+    cluster an unset folder is an error, since a folder on one machine is not shared.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: name a folder shared by all executors"
+            )
         root = tempfile.mkdtemp(prefix="hearth-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

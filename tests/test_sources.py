@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import types as T
 
+from hearth.session import checkpoint_root
 from hearth.sources.feed import EVENT_TIME_HEADER, table_path, with_event_time
 
 HEADERS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
@@ -28,3 +31,27 @@ def test_table_path_accepts_file_or_folder(tmp_path):
     assert table_path(str(tmp_path), "device_feed") == os.path.join(str(tmp_path), "device_feed")
     (tmp_path / "power_messages.parquet").write_bytes(b"")
     assert table_path(str(tmp_path), "power_messages").endswith("power_messages.parquet")
+
+
+class _StubContext:
+    def __init__(self, master):
+        self.master = master
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _StubConf:
+    def get(self, key, default=None):
+        return default
+
+
+class _StubSession:
+    def __init__(self, master):
+        self.conf = _StubConf()
+        self.sparkContext = _StubContext(master)
+
+
+def test_unset_checkpoint_folder_is_an_error_on_a_cluster():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(_StubSession("yarn"))
