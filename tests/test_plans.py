@@ -35,6 +35,13 @@ def test_roll_up_shuffles_once_per_grouping(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_activity_scan_skips_the_payload_column(spark, data_root):
+    plan = executed_plan(devices.device_activity(spark, data_dir(data_root, "sf0.001")))
+    # Activity needs only the key's device topic and the broker coordinates, not the JSON value.
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and all("value:" not in line and "key:" in line for line in schemas)
+
+
 def test_each_payload_is_parsed_once(spark, data_root):
     df = power.power_rollup(spark, data_dir(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
