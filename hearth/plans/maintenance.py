@@ -9,6 +9,7 @@ dynamic partition overwrite. Reruns over the same input leave the table unchange
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from hearth import schemas
 from hearth.functions.scalars import floor_to_minutes, utc_day
 from hearth.plans import tables
-from hearth.plans.power import power_per_meter
+from hearth.operators.readings import meter_readings
+from hearth.plans.power import per_meter
 from hearth.plans.topics import QUARANTINE, decoded_topic
 from hearth.session import run_folder
 from hearth.sources import feed as feed_source
@@ -119,11 +121,24 @@ def backfill_power_day(spark: SparkSession, recomputed: DataFrame, table_path: s
 BACKFILL_DAY = "2025-02-03"
 
 
+def feed_day(raw: DataFrame, day: str) -> DataFrame:
+    """Messages of the raw feed whose event time falls on UTC day ``day``.
+
+    Windows never cross midnight and stored copies of a message are equal, so a
+    day's windows are built from exactly these messages. The bounds are literals,
+    so the filter reaches the Parquet scan and a backfill reads one day, not the
+    whole history.
+    """
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    return raw.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+
+
 def power_backfill_day(spark: SparkSession, data_dir: str, day: str = BACKFILL_DAY) -> DataFrame:
     """Build the power table from the published results, then recompute one day from the raw feed."""
     table = os.path.join(run_folder(spark, "power-table"), "power")
     merge_power_table(spark, power_updates(tables.power_messages(spark, data_dir)), table)
-    recomputed = power_per_meter(spark, data_dir)
+    recomputed = per_meter(meter_readings(feed_day(tables.device_feed(spark, data_dir), day), QUARANTINE))
     backfill_power_day(spark, recomputed, table, day)
     backfill_power_day(spark, recomputed, table, day)
     return read_power_table(spark, table)

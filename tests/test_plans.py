@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearth.operators.sequences import offset_bucket, previous_values, running_max_before
-from hearth.plans import devices, energy, ingest, order, power
+from hearth.plans import devices, energy, ingest, order, power, tables
+from hearth.plans.maintenance import feed_day
 from tests.conftest import data_dir
 
 BASE = dt.datetime(2025, 2, 3)
@@ -42,6 +43,12 @@ def test_activity_scan_skips_the_payload_column(spark, data_root):
     assert schemas and all("value:" not in line and "key:" in line for line in schemas)
 
 
+def test_backfill_day_filter_reaches_the_scan(spark, data_root):
+    df = feed_day(tables.device_feed(spark, data_dir(data_root, "sf0.001")), "2025-02-03")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
+
+
 def test_each_payload_is_parsed_once(spark, data_root):
     df = power.power_rollup(spark, data_dir(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
