@@ -32,20 +32,28 @@ def powers(base: int, count: int) -> np.ndarray:
     return have[:count]
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A fingerprint for each word of a text, in order.
+def folded_bytes(text: str | None) -> np.ndarray:
+    """UTF-8 bytes of a text with A-Z lower-cased; none for null."""
+    return np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
 
-    Words are what ASCII white space separates, with A-Z lower-cased. A null or
-    blank text has none.
-    """
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
-    if not len(data):
-        return np.zeros(0, np.uint64)
+
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of each word: what ASCII white space parts."""
     edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True])).view(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A fingerprint of the bytes in each span."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTER[data] * powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A fingerprint for each word of a text, in order; none for a null or blank text."""
+    data = folded_bytes(text)
+    return span_hashes(data, *word_spans(data))
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:

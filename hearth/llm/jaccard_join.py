@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from hearth.llm.components import components
 from hearth.llm.hashing import mix, shingle_hashes
+from hearth.llm.joins import join_ids
 from hearth.session import checkpointed
 
 # Longest list of frequent shingles handed to every task (16 bytes each). It only orders
@@ -89,25 +90,31 @@ def _prefix(shingles: np.ndarray, percent: int, frequent: np.ndarray, counts: np
     return best, shingles[order[: spare + best]]
 
 
-def shingle_sets(texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """Per row of ``texts(id, text)``: set size, two set fingerprints, shared shingles needed, prefix."""
-    frequent, counts = _frequent(texts, size)
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, counts))
+def _marks(texts: DataFrame, size: int) -> DataFrame:
+    """Per row of ``texts(id, text)``: set size and two fingerprints of the whole set."""
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], batch["text"]):
+            for text in batch["text"]:
                 found = shingle_hashes(text, size)
-                if len(found):
-                    matches, prefix = _prefix(found, percent, *shared.value)
-                    marks = [int(x.sum().view(np.int64)) for x in (found, mix(found ^ np.uint64(0xA5A5)))]
-                    rows.append((key, len(found), *marks, matches, prefix.view(np.int64)))
-                else:
-                    rows.append((key, 0, 0, 0, 0, np.zeros(0, np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "n", "mark1", "mark2", "matches", "prefix"])
+                rows.append((len(found), found.sum().view(np.int64), mix(found ^ np.uint64(0xA5A5)).sum().view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n", "mark1", "mark2"]).assign(id=batch["id"])
+
+    return texts.mapInPandas(marks, "id long, n long, mark1 long, mark2 long")
+
+
+def _postings(texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """``(id, matches, shingle)`` for each shingle of each row's prefix."""
+    shared = texts.sparkSession.sparkContext.broadcast(_frequent(texts, size))
+
+    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [_prefix(shingle_hashes(text, size), percent, *shared.value) for text in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "matches": [m for m, _ in found], "prefix": [p.view(np.int64) for _, p in found]})
 
-    return texts.mapInPandas(sets, "id long, n long, mark1 long, mark2 long, matches int, prefix array<long>")
+    rows = texts.mapInPandas(prefixes, "id long, matches int, prefix array<long>")
+    return rows.select("id", "matches", F.explode("prefix").alias("shingle"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -136,33 +143,29 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     columns of ``docs`` are ignored, whatever their names.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = checkpointed(shingle_sets(texts, percent, size))
     marks = ["n", "mark1", "mark2"]
-    known = rows.where("n > 0 and id is not null")
-    first = known.groupBy(*marks).agg(
-        F.min("id").alias("id"), F.min_by(F.struct("matches", "prefix"), "id").alias("own")
-    )
-    postings = first.select("id", "n", "own.matches", F.explode("own.prefix").alias("shingle"))
+    rows = checkpointed(_marks(texts, size))
+    first = rows.where("n > 0 and id is not null").groupBy(*marks).agg(F.min("id").alias("first"))
+    rows = checkpointed(rows.join(first, marks, "left").select("id", "n", "first"))
+
+    copies = rows.where("first is null or first != id").select("id").distinct()
+    postings = _postings(join_ids(texts.where("id is not null"), copies, "id", "left_anti"), percent, size)
     group = Window.partitionBy("shingle")
-    postings = checkpointed(
-        postings.withColumn("shared", F.count("*").over(group)).where("shared > 1").select("shingle", "id", "n", "matches", "shared")
-    )
-    wanted = postings.select("id").distinct()
+    postings = postings.withColumn("shared", F.count("*").over(group)).where("shared > 1").drop("shared")
+    postings = checkpointed(postings.join(rows.select("id", "n").distinct(), "id"))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingle_hashes(text, size).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "shingles": found})
 
-    sets = checkpointed(
-        texts.join(wanted, "id", "left_semi").mapInPandas(whole, "id long, shingles array<long>").dropDuplicates(["id"])
-    )
+    wanted = join_ids(texts, postings.select("id").distinct(), "id", "left_semi")
+    sets = checkpointed(wanted.mapInPandas(whole, "id long, shingles array<long>"))
 
     # Tie each document to the member of its lists with the fewest shingles of its own: the likely original.
     common = postings.groupBy("id").agg(F.count("*").alias("common"), F.first("n").alias("n"))
     ranked = postings.join(common.select("id", (F.col("common") / F.col("n")).alias("central")), "id")
-    central = ranked.groupBy("shingle").agg(F.max(F.struct("central", -F.col("id"))).alias("top"))
-    central = central.select("shingle", (-F.col("top.col2")).alias("b"))
+    central = ranked.groupBy("shingle").agg(F.max_by("id", F.struct("central", -F.col("id"))).alias("b"))
     ties = (
         postings.select("shingle", F.col("id").alias("a"))
         .join(central, "shingle")
@@ -199,10 +202,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     linked = components(links.unionByName(_verified(pairs, sets, percent)))
 
-    classes = first.select(*marks, F.col("id").alias("node")).join(linked, "node", "left")
-    classes = classes.select(*marks, F.coalesce("component", "node").alias("component_id"))
-    return (
-        rows.select("id", *marks)
-        .join(classes, marks, "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    linked = linked.select(F.col("node").alias("first"), F.col("component").alias("component_id"))
+    return rows.join(linked, "first", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "first", "id").alias("component_id")
     )

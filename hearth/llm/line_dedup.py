@@ -12,7 +12,6 @@ stretch the whole repeated passage.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,35 +19,56 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from hearth.llm.hashing import mix, powers, word_hashes
+from hearth.llm.hashing import folded_bytes, mix, powers, span_hashes, word_spans
+from hearth.llm.joins import join_ids
+from hearth.session import checkpointed
 
-# A line ends at a line break, after a sentence, or before a capitalised word, so that a
-# passage pasted into the middle of a paragraph still falls on whole lines.
-_BREAK = re.compile(r"\n|(?<=[.!?])[^\S\n]+|[^\S\n]+(?=[^\W\d_a-zß-öø-ÿ])")
 _STEP = 0xD6E8FEB86659FD93
+_UNSTEP = pow(_STEP, -1, 1 << 64)
+_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
 
-def cut_lines(text: str) -> list[tuple[int, int]]:
-    """Start and end of each line of a text, with the white space after it; together they cover the text."""
-    starts = [0, *(m.end() for m in _BREAK.finditer(text))]
-    return list(zip(starts, [*starts[1:], len(text)]))
-
-
-def _windows(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Name, first line and end line of each shortest run of ``min_words`` words."""
-    lines = cut_lines(text)
-    words = word_hashes(text)
-    none = np.zeros(0, np.int64)
-    if len(words) < min_words:
-        return none.view(np.uint64), none, none
-    counts = np.array([len(text[a:b].split()) for a, b in lines])
-    if counts.sum() != len(words):  # other white space than ASCII: count the words as they are hashed
-        counts = np.array([len(word_hashes(text[a:b])) for a, b in lines])
-    ends = np.cumsum(counts)
-    starts = ends - counts
-    sums = np.concatenate(([0], np.cumsum(words * powers(_STEP, len(words))).view(np.int64))).view(np.uint64)
-    names = [mix((sums[ends] - sums[starts]) * powers(pow(_STEP, -1, 1 << 64), len(words) + 1)[starts] + np.uint64(1))]
-    total = len(lines)
+def line_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The words that begin a line, from a text's UTF-8 bytes and word spans.
+
+    A line begins behind a line break, behind a sentence, and at a capitalised word, so
+    that a passage pasted into the middle of a paragraph still falls on whole lines.
+    """
+    first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
+    lower = (second >= 97) & (second <= 122) | (second >= 128)
+    capital = (first >= 65) & (first <= 90) & lower | (first == 0xC3) & (second < 0x9F)
+    last, before = data[ends - 1], data[np.maximum(ends - 2, 0)]
+    begins = capital
+    begins[1:] |= (_ENDS_SENTENCE[last] & ~_ENDS_SENTENCE[before])[:-1]
+    begins[np.searchsorted(starts, np.flatnonzero(data == 10)) % len(starts)] = True
+    begins[0] = True
+    return np.flatnonzero(begins)
+
+
+def cut_lines(text: str) -> list[bytes]:
+    """The lines of a text with the white space behind them; together they are the text."""
+    raw = text.encode("utf-8", "surrogatepass")
+    data = np.frombuffer(raw, np.uint8)
+    starts, ends = word_spans(data)
+    if not len(starts):
+        return [raw]
+    at = starts[line_starts(data, starts, ends)]
+    return [raw[a:b] for a, b in zip([0, *at[1:].tolist()], [*at[1:].tolist(), len(raw)])]
+
+
+def _windows(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Name of each shortest run of ``min_words`` words, and its first line * 2**31 + its end line."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    starts, ends = word_spans(data)
+    if len(starts) < min_words:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    words = span_hashes(folded_bytes(text), starts, ends)
+    starts = line_starts(data, starts, ends)  # from here on in words
+    ends = np.append(starts[1:], len(words))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers(_STEP, len(words)), out=sums[1:])
+    names = [mix((sums[ends] - sums[starts]) * powers(_UNSTEP, len(words))[starts])]
+    total = len(starts)
     forward = np.searchsorted(ends, starts + min_words) + 1  # the shortest run from each line on
     backward = np.searchsorted(starts, ends - min_words, "right") - 1  # and up to each line
     first = np.concatenate((np.arange(total), backward))
@@ -65,7 +85,7 @@ def _windows(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     for k in np.unique(level):
         at = level == k
         out[at] = mix(names[k][first[at]] * np.uint64(5) + names[k][last[at] - 2**k] + size[at].astype(np.uint64))
-    return out, first, last
+    return out, (first << 31) + last
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -78,26 +98,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [_windows(text or "", min_words) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "id": batch["id"],
-                    "names": [x[0].view(np.int64) for x in found],
-                    "firsts": [x[1].astype(np.int32) for x in found],
-                    "ends": [x[2].astype(np.int32) for x in found],
-                }
-            )
+            yield pd.DataFrame({"id": batch["id"], "names": [x[0].view(np.int64) for x in found], "spans": [x[1] for x in found]})
 
     rows = (
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         .where("id is not null")
-        .mapInPandas(runs, "id long, names array<long>, firsts array<int>, ends array<int>")
-        .select("id", F.inline(F.arrays_zip("names", "firsts", "ends")))
+        .mapInPandas(runs, "id long, names array<long>, spans array<long>")
+        .select("id", F.inline(F.arrays_zip("names", "spans")))
     )
-    suffixes = Window.partitionBy("names").orderBy("id", "firsts")
+    suffixes = Window.partitionBy("names").orderBy("id", "spans")
     return (
         rows.withColumn("rank", F.row_number().over(suffixes))
         .where("rank > 1")
-        .select(F.col("id").alias(id_col), F.col("firsts").alias("first_line"), F.col("ends").alias("end_line"))
+        .select(
+            F.col("id").alias(id_col),
+            F.shiftright("spans", 31).cast("int").alias("first_line"),
+            F.col("spans").bitwiseAND((1 << 31) - 1).cast("int").alias("end_line"),
+        )
     )
 
 
@@ -105,32 +122,33 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` with each passage of ``min_words`` or more words kept only where it stands first.
 
     Adds ``removed_lines``, the number of lines deleted from a row. All rows and
-    columns stay, but for one of that name; a text that was all copied becomes empty, null stays null. Ids are
-    whole numbers that name one text each: exact repeats of a row are left as they are.
+    columns stay, but for one of that name; a text that was all copied becomes empty,
+    null stays null. Ids are whole numbers that name one text each: a row whose id
+    repeats is a copy of the first and loses the same passages.
     """
-    docs = docs.drop("removed_lines")
-    spans = repeated_passages(docs.dropDuplicates([id_col]), id_col, text_col, min_words)
-    spans = spans.groupBy(F.col(id_col).alias("__id")).agg(F.collect_set(F.struct("first_line", "end_line")).alias("__runs"))
-    spans = spans.select("__id", F.col("__runs.first_line").alias("__first"), F.col("__runs.end_line").alias("__end"))
-    joined = docs.join(spans, docs[id_col].cast("long") == spans["__id"], "left").drop("__id")
+    docs = docs.drop("removed_lines").withColumn("__id", F.col(id_col).cast("long"))
+    spans = repeated_passages(docs, id_col, text_col, min_words)
+    spans = checkpointed(
+        spans.groupBy(F.col(id_col).alias("__id")).agg(F.collect_set(F.struct("first_line", "end_line")).alias("__runs"))
+    )
+    hit = spans.select("__id")
 
     @F.pandas_udf("text string, removed long")
     def cut(texts: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         out = []
         for text, first, end in zip(texts, firsts, ends):
-            if text is None or first is None:
-                out.append((text, 0))
-                continue
             lines = cut_lines(text)
             gone = np.zeros(len(lines) + 1, np.int64)
             np.add.at(gone, first, 1)
             np.add.at(gone, end, -1)
             gone = np.cumsum(gone[:-1]) > 0
-            out.append(("".join(text[a:b] for (a, b), x in zip(lines, gone) if not x).rstrip(), int(gone.sum())))
+            left = b"".join(line for line, x in zip(lines, gone) if not x).rstrip()
+            out.append((left.decode("utf-8", "surrogatepass"), int(gone.sum())))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    hit = joined.where("__first is not null").withColumn("__cut", cut(F.col(text_col), "__first", "__end"))
-    hit = hit.withColumn(text_col, F.col("__cut.text")).withColumn("removed_lines", F.col("__cut.removed"))
-    rest = joined.where("__first is null").withColumn("removed_lines", F.lit(0).cast("long"))
-    columns = [*docs.columns, "removed_lines"]
-    return hit.select(columns).unionByName(rest.select(columns))
+    changed = join_ids(docs, hit, "__id", "left_semi").join(spans, "__id")
+    changed = changed.withColumn("__cut", cut(F.col(text_col), "__runs.first_line", "__runs.end_line"))
+    changed = changed.withColumns({text_col: F.col("__cut.text"), "removed_lines": F.col("__cut.removed")})
+    rest = join_ids(docs, hit, "__id", "left_anti").withColumn("removed_lines", F.lit(0).cast("long"))
+    columns = [c for c in rest.columns if c != "__id"]
+    return changed.select(columns).unionByName(rest.select(columns))

@@ -12,7 +12,7 @@ def expected(docs, least):
     """Lines left of each document: every run of lines with enough words that stands earlier is gone."""
     seen, out = set(), {}
     for i, text in sorted(docs):
-        lines = [text[a:b] for a, b in cut_lines(text or "")]
+        lines = [x.decode() for x in cut_lines(text or "")]
         words = [line.encode().lower().split() for line in lines]
         gone, own = set(), []
         for a in range(len(lines)):
@@ -58,6 +58,7 @@ def test_odd_rows(spark):
 
 
 def test_lines_cover_the_text():
-    text = "One two. Three Four\n\nfive? six  Ünd so"
-    assert "".join(text[a:b] for a, b in cut_lines(text)) == text
-    assert [text[a:b] for a, b in cut_lines(text)] == ["One two. ", "Three ", "Four\n", "\n", "five? ", "six  ", "Ünd so"]
+    text = " One two. Three Four\n\nfive? six  Ünd so WORDS!! IN!! capitals"
+    assert b"".join(cut_lines(text)).decode() == text
+    assert [x.decode() for x in cut_lines(text)] == [" One two. ", "Three ", "Four\n\n", "five? ", "six  ", "Ünd so WORDS!! IN!! capitals"]
+    assert cut_lines(" \n ") == [b" \n "]
