@@ -117,14 +117,22 @@ def _postings(texts: DataFrame, percent: int, size: int) -> DataFrame:
     return rows.select("id", "matches", F.explode("prefix").alias("shingle"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_hashes(text, size).view(np.int64) for text in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "shingles": found})
+
+    pairs = checkpointed(pairs.select("a", "b"))
+    ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = checkpointed(join_ids(texts, ids, "id", "left_semi").mapInPandas(whole, "id long, shingles array<long>"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return (
-        pairs.select("a", "b")
-        .join(left, "a")
+        pairs.join(left, "a")
         .join(right, "b")
         .where(both * 100 >= percent * (F.size("x") + F.size("y") - both))
         .select("a", "b")
@@ -154,28 +162,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     postings = postings.withColumn("shared", F.count("*").over(group)).where("shared > 1").drop("shared")
     postings = checkpointed(postings.join(rows.select("id", "n").distinct(), "id"))
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingle_hashes(text, size).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "shingles": found})
-
-    wanted = join_ids(texts, postings.select("id").distinct(), "id", "left_semi")
-    sets = checkpointed(wanted.mapInPandas(whole, "id long, shingles array<long>"))
-
     # Tie each document to the member of its lists with the fewest shingles of its own: the likely original.
     common = postings.groupBy("id").agg(F.count("*").alias("common"), F.first("n").alias("n"))
     ranked = postings.join(common.select("id", (F.col("common") / F.col("n")).alias("central")), "id")
-    central = ranked.groupBy("shingle").agg(F.max_by("id", F.struct("central", -F.col("id"))).alias("b"))
+    central = ranked.groupBy("shingle").agg(
+        F.max_by(F.struct("id", "n", "matches"), F.struct("central", -F.col("id"))).alias("top")
+    )
     ties = (
-        postings.select("shingle", F.col("id").alias("a"))
-        .join(central, "shingle")
-        .where("a != b")
-        .groupBy("a", "b")
-        .count()
+        postings.join(central, "shingle")
+        .where("id != top.id")
+        .where(F.least("n", "top.n") * 100 >= percent * F.greatest("n", "top.n"))
+        .groupBy(F.col("id").alias("a"), F.col("top.id").alias("b"))
+        .agg(F.count("*").alias("count"), F.min(F.least("matches", "top.matches")).alias("needed"))
+        .where("count >= needed")
         .groupBy("a")
         .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
-    links = checkpointed(_verified(ties, sets, percent))
+    links = checkpointed(_verified(ties, texts, percent, size))
     tied = components(links)
 
     # What remains: in each list, members outside its largest component against all members.
@@ -200,7 +203,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .agg(F.countDistinct("shingle").alias("count"), F.min(F.least("pm", "qm")).alias("needed"))
         .where("count >= needed")
     )
-    linked = components(links.unionByName(_verified(pairs, sets, percent)))
+    linked = components(links.unionByName(_verified(pairs, texts, percent, size)))
 
     linked = linked.select(F.col("node").alias("first"), F.col("component").alias("component_id"))
     return rows.join(linked, "first", "left").select(
