@@ -3,9 +3,9 @@
 Texts are cut into short lines, and each document becomes a sequence of line ids.
 Prefix doubling names every run of 2, 4, 8, ... lines from the names of its two
 halves, so the run of any length that starts at a line has a name made of two
-overlapping ones. Sorting all suffixes by the name of their first lines, as many
-as hold ``min_words`` words, puts those with a long common prefix side by side:
-the first of each such interval stays, the others are later copies. Runs taken
+overlapping ones. Suffixes are put in order by the name of their first lines, as many
+as hold ``min_words`` words, so those with a long common prefix form one interval:
+its first member stays, the others are later copies. Runs taken
 backwards from each line add the ends of longer repeats, which makes the deleted
 stretch the whole repeated passage.
 """
@@ -17,7 +17,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.window import Window
 
 from hearth.llm.hashing import folded_bytes, mix, powers, span_hashes, word_spans
 from hearth.llm.joins import join_ids
@@ -100,16 +99,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             found = [_windows(text or "", min_words) for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "names": [x[0].view(np.int64) for x in found], "spans": [x[1] for x in found]})
 
-    rows = (
+    rows = checkpointed(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         .where("id is not null")
         .mapInPandas(runs, "id long, names array<long>, spans array<long>")
-        .select("id", F.inline(F.arrays_zip("names", "spans")))
-    )
-    suffixes = Window.partitionBy("names").orderBy("id", "spans")
+    ).select("id", F.inline(F.arrays_zip("names", "spans")))
+    # A passage may stand in much of the corpus: its first copy is found by partial minima, and the join can split it.
+    shared = rows.groupBy("names").agg(F.min(F.struct("id", "spans")).alias("first"), F.count("*").alias("copies"))
     return (
-        rows.withColumn("rank", F.row_number().over(suffixes))
-        .where("rank > 1")
+        rows.join(shared.where("copies > 1"), "names")
+        .where(F.struct("id", "spans") != F.col("first"))
         .select(
             F.col("id").alias(id_col),
             F.shiftright("spans", 31).cast("int").alias("first_line"),
