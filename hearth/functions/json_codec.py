@@ -49,6 +49,21 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def one_object(text: Column) -> Column:
+    """Variant array holding the text's JSON object, or null unless the text is exactly one strict object.
+
+    The text is parsed as the only element of an array, so anything behind the object shows.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.rtrim(text).endswith("}"), parsed)
+
+
+def holds_one_object(parsed: Column) -> Column:
+    """True when a ``one_object`` result came from one JSON object."""
+    first = F.schema_of_variant(parsed).startswith("ARRAY<OBJECT")
+    return F.coalesce(first & F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.lit(False))
+
+
 def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add parsed columns, each parse evaluated exactly once per row.
 
@@ -61,7 +76,7 @@ def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def _blank(raw: str) -> str:
-    return f"({raw} IS NULL OR {raw} = '')"
+    return f"({raw} IS NULL OR trim({raw}) = '')"
 
 
 def _int_sql(raw: str) -> tuple[str, str]:
@@ -81,12 +96,21 @@ def _double_sql(raw: str) -> tuple[str, str]:
     return f"CASE WHEN {_blank(raw)} THEN CAST(0 AS DOUBLE) ELSE {cast} END", f"(NOT {_blank(raw)} AND {cast} IS NULL)"
 
 
+# Epoch milliseconds of the first moment of year 1 and of year 10000.
+FIRST_MILLIS, END_MILLIS = -62_135_596_800_000, 253_402_300_800_000
+
+
 def _timestamp_sql(raw: str) -> tuple[str, str]:
-    """Date from raw JSON text: epoch milliseconds when all digits, else ISO-8601 text; blank is null."""
+    """Date from raw JSON text: epoch milliseconds when all digits, else ISO-8601 text.
+
+    Blank text and milliseconds outside years 1 to 9999 are null.
+    """
+    digits, millis = f"{raw} RLIKE '^-?[0-9]+$'", f"try_cast({raw} AS BIGINT)"
     value = (f"CASE WHEN {_blank(raw)} THEN CAST(NULL AS TIMESTAMP) "
-             f"WHEN {raw} RLIKE '^-?[0-9]+$' THEN timestamp_millis(try_cast({raw} AS BIGINT)) "
+             f"WHEN {digits} THEN CASE WHEN {millis} >= {FIRST_MILLIS} AND {millis} < {END_MILLIS} "
+             f"THEN timestamp_millis({millis}) END "
              f"ELSE try_to_timestamp({raw}) END")
-    return value, f"(NOT {_blank(raw)} AND ({value}) IS NULL)"
+    return value, f"(NOT {_blank(raw)} AND NOT {digits} AND ({value}) IS NULL)"
 
 
 def _leaf_sql(raw: str, dtype: T.DataType) -> tuple[str, str]:

@@ -46,14 +46,14 @@ def kwh_to_wh(kwh: Column) -> Column:
     """Whole Wh from a kWh index, halves rounded towards +infinity.
 
     x = kwh * 1000 in double precision; wh = floor(x) + 1 when x - floor(x) >= 0.5.
-    Unlike ``floor(x + 0.5)`` this is exact at 0.49999999999999994. NaN and
-    infinite values give null.
+    Unlike ``floor(x + 0.5)`` this is exact at 0.49999999999999994. NaN, infinite
+    values and those beyond a whole number of 64 bits give null.
     """
     x = kwh * F.lit(1000.0)
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    x = F.when(F.abs(x) < F.lit(2.0**63), x)  # NaN is above every number
     whole = F.floor(x)
     rounded = whole + F.when(x - whole >= F.lit(0.5), F.lit(1)).otherwise(F.lit(0))
-    return F.when(finite, rounded.cast("bigint"))
+    return rounded.cast("bigint")
 
 
 def floor_to_minutes(ts: Column, minutes: int) -> Column:

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from hearth import schemas
 from hearth.functions.json_codec import encode_json
-from hearth.functions.scalars import kwh_to_wh
-from hearth.operators.readings import METER_FIELDS
+from hearth.functions.scalars import kwh_to_wh, utc_day
+from hearth.operators.readings import METER_FIELDS, TEMPERATURE_FIELDS
 from hearth.operators.validation import classify, enforce
+from hearth.sources.feed import METER_TOPIC, TEMPERATURE_TOPIC
 
 TEMPERATURE_COLUMNS = ("battery", "humidity", "temperature", "linkquality", "voltage")
 
 
-def classified_narrow(raw: DataFrame, on_error: str = "fail", meter_record: bool = False) -> DataFrame:
+def classified_narrow(raw: DataFrame, on_error: str = "fail", records: bool = False) -> DataFrame:
     """One row per message with its route, reason and the decoded fields the outputs need.
 
     Raw key and value bytes are kept only for rejected messages (for the
-    quarantine). With ``meter_record`` the whole decoded meter reading is kept as
+    quarantine). With ``records`` the whole decoded readings are kept as
     JSON text, for republishing. In fail mode a rejected message raises while
     this table is computed, before any output is written.
     """
@@ -32,9 +33,10 @@ def classified_narrow(raw: DataFrame, on_error: str = "fail", meter_record: bool
     is_t = valid & (F.col("route") == "temperature")
     is_m = valid & (F.col("route") == "meter")
     extra = []
-    if meter_record:
-        record = F.struct(*[m[f].alias(f) for f in METER_FIELDS])
-        extra.append(F.when(is_m, encode_json(record)).alias("meter_json"))
+    if records:
+        meter = F.struct(*[m[f].alias(f) for f in METER_FIELDS])
+        room = F.struct(*[t[f].alias(f) for f in TEMPERATURE_FIELDS])
+        extra.append(F.when(is_m, encode_json(meter)).when(is_t, encode_json(room)).alias("record"))
     return enforce(classify(raw), on_error).select(
         "topic", "partition", "offset", "timestamp", "device_topic", "route", "reason",
         F.when(is_t, F.col("room")).alias("room"),
@@ -47,8 +49,9 @@ def classified_narrow(raw: DataFrame, on_error: str = "fail", meter_record: bool
 
 
 def temperature_table(narrow: DataFrame) -> DataFrame:
-    """Rows of the temperatures table from the classified table."""
+    """Rows of the temperatures table from the classified table, with message identity and day."""
     return narrow.filter(F.col("reason").isNull() & (F.col("route") == "temperature")).select(
+        *schemas.MESSAGE_ID, utc_day(F.col("timestamp")).alias("day"),
         F.col("timestamp").alias("observed_at"), "room", F.col("t_battery").alias("battery"),
         F.col("t_humidity").alias("humidity"), F.col("t_temperature").alias("temperature"),
         F.col("t_linkquality").alias("link_quality"), F.col("t_voltage").alias("voltage"))
@@ -61,9 +64,17 @@ def meter_power_readings(narrow: DataFrame) -> DataFrame:
 
 
 def meter_topic_records(narrow: DataFrame, key: str) -> DataFrame:
-    """Republished meter records (key, JSON reading, event time) from a table kept with ``meter_record``."""
+    """Republished meter records from a table kept with ``records``; they keep the source's partition and offset."""
     return narrow.filter(F.col("reason").isNull() & (F.col("route") == "meter")).select(
-        F.lit(key).alias("key"), F.col("meter_json").alias("value"), "timestamp")
+        F.lit(METER_TOPIC).alias("topic"), "partition", "offset", F.lit(key).alias("key"),
+        F.col("record").alias("value"), "timestamp")
+
+
+def temperature_topic_records(narrow: DataFrame) -> DataFrame:
+    """Republished room readings, keyed by room, from a table kept with ``records``."""
+    return narrow.filter(F.col("reason").isNull() & (F.col("route") == "temperature")).select(
+        F.lit(TEMPERATURE_TOPIC).alias("topic"), "partition", "offset", F.col("room").alias("key"),
+        F.col("record").alias("value"), "timestamp")
 
 
 def quarantine_rows(narrow: DataFrame) -> DataFrame:

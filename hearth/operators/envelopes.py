@@ -2,38 +2,32 @@
 
 Key and value are both ``{"schema": ..., "payload": ...}``. The key's payload is
 the device topic; the value's payload is the device document, written as a JSON
-string. Only strict JSON objects are valid envelopes.
+string. An envelope is valid when its text is exactly one strict JSON object whose
+payload is a string, number or boolean; a value's payload may also be null or
+missing. Numbers and booleans count as their text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth import schemas
-from hearth.functions.json_codec import is_object, parse_strict, with_parsed
+from hearth.functions.json_codec import holds_one_object, one_object, with_parsed
+
+
+def _payload(parsed: Column) -> tuple[Column, Column]:
+    """Payload text of a parsed envelope, and whether the payload is no object or array."""
+    payload = F.try_variant_get(parsed, "$[0].payload", "variant")
+    nested = F.coalesce(F.schema_of_variant(payload).rlike("^(OBJECT|ARRAY)<"), F.lit(False))
+    return F.try_variant_get(parsed, "$[0].payload", "string"), holds_one_object(parsed) & ~nested
 
 
 def unwrap_envelopes(raw: DataFrame) -> DataFrame:
     """Add device_topic, key_valid, inner_payload and value_valid to broker rows.
 
-    The key is valid when it is a JSON object whose payload is a string; the value
-    envelope is valid when it is a JSON object whose payload is a string or null.
     device_topic and inner_payload are the payload strings, unchanged, or null.
     """
-    parsed = with_parsed(raw, {
-        "__key_env": parse_strict(F.col("key").cast("string"), schemas.ENVELOPE),
-        "__value_env": parse_strict(F.col("value").cast("string"), schemas.ENVELOPE),
-    })
-    key_valid = is_object(F.col("__key_env")) & F.col("__key_env.payload").isNotNull()
-    value_valid = is_object(F.col("__value_env"))
-    return (
-        parsed.withColumn("key_valid", F.coalesce(key_valid, F.lit(False)))
-        .withColumn("value_valid", F.coalesce(value_valid, F.lit(False)))
-        .withColumn("device_topic", F.when(F.col("key_valid"), F.col("__key_env.payload")))
-        .withColumn("inner_payload", F.when(F.col("value_valid"), F.col("__value_env.payload")))
-        .drop("__key_env", "__value_env")
-    )
+    return unwrap_value(unwrap_key(raw))
 
 
 def device_topics(raw: DataFrame) -> DataFrame:
@@ -43,15 +37,21 @@ def device_topics(raw: DataFrame) -> DataFrame:
 
 def unwrap_key(raw: DataFrame) -> DataFrame:
     """Add ``key_valid`` and ``device_topic`` from the key envelope only."""
-    parsed = with_parsed(raw, {"__key_env": parse_strict(F.col("key").cast("string"), schemas.ENVELOPE)})
-    key_valid = F.coalesce(is_object(F.col("__key_env")) & F.col("__key_env.payload").isNotNull(), F.lit(False))
-    return parsed.withColumn("key_valid", key_valid).withColumn(
-        "device_topic", F.when(F.col("key_valid"), F.col("__key_env.payload"))).drop("__key_env")
+    text, plain = _payload(F.col("__key_env"))
+    return (
+        with_parsed(raw, {"__key_env": one_object(F.col("key").cast("string"))})
+        .withColumn("key_valid", plain & text.isNotNull())
+        .withColumn("device_topic", F.when(F.col("key_valid"), text))
+        .drop("__key_env")
+    )
 
 
 def unwrap_value(keyed: DataFrame) -> DataFrame:
     """Add ``value_valid`` and ``inner_payload`` from the value envelope, for rows already keyed."""
-    parsed = with_parsed(keyed, {"__value_env": parse_strict(F.col("value").cast("string"), schemas.ENVELOPE)})
-    value_valid = F.coalesce(is_object(F.col("__value_env")), F.lit(False))
-    return parsed.withColumn("value_valid", value_valid).withColumn(
-        "inner_payload", F.when(F.col("value_valid"), F.col("__value_env.payload"))).drop("__value_env")
+    text, plain = _payload(F.col("__value_env"))
+    return (
+        with_parsed(keyed, {"__value_env": one_object(F.col("value").cast("string"))})
+        .withColumn("value_valid", plain)
+        .withColumn("inner_payload", F.when(F.col("value_valid"), text))
+        .drop("__value_env")
+    )

@@ -34,7 +34,7 @@ def power_aggregates() -> list[Column]:
         F.count(F.lit(1)).alias("readings"),
         F.max("ts").alias("observed_at"),
         F.max("wh").alias("current_summ_delivered"),
-        (F.max("wh") - F.min("wh")).alias("power_consumed"),
+        F.try_subtract(F.max("wh"), F.min("wh")).alias("power_consumed"),
         F.avg("apparent_power").alias("apparent_power"),
     ]
 

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth import schemas
+from hearth.functions.scalars import utc_day
 from hearth.operators.classified import classified_narrow, meter_power_readings, quarantine_rows, temperature_table
 from hearth.operators.readings import meter_readings
 from hearth.plans import tables
 from hearth.plans.power import rollup
 from hearth.session import checkpointed, run_folder
 from hearth.sources import feed as feed_source
+from hearth.sources.sinks import append_new
 
 METRICS = T.StructType([
     T.StructField("readings", T.LongType()),
@@ -54,23 +57,23 @@ def run_application(spark: SparkSession, feed_path: str, out_dir: str, on_error:
 
     The feed is decoded once into a narrow checkpointed table from which all
     outputs are written. Returns the paths written. In fail mode a rejected
-    message stops the job before anything is committed.
+    message stops the job before anything is committed. A rerun adds no row twice.
     """
     raw = feed_source.read_topic(spark, feed_path)
     paths = {name: os.path.join(out_dir, name) for name in ("temperatures", "power", "quarantine")}
     narrow = checkpointed(classified_narrow(raw, on_error))
-    temperature_table(narrow).write.mode("append").parquet(paths["temperatures"])
+    append_new(temperature_table(narrow), paths["temperatures"], schemas.MESSAGE_ID, "day")
     rows, _, _ = observed_rollup(meter_power_readings(narrow))
-    rows.write.mode("append").parquet(paths["power"])
+    append_new(rows.withColumn("day", utc_day(F.col("observed_at"))), paths["power"], ["observed_at"], "day")
     if on_error == "quarantine":
-        quarantine_rows(narrow).write.mode("append").parquet(paths["quarantine"])
+        append_new(quarantine_rows(narrow), paths["quarantine"], schemas.MESSAGE_ID)
     return paths
 
 
 def telemetry_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the application over the feed into fresh tables; one row per table with its row count."""
     out = run_folder(spark, "application")
-    paths = run_application(spark, feed_source.table_path(data_dir, tables.DEVICE_FEED), out, "quarantine")
+    paths = run_application(spark, feed_source.table_path(spark, data_dir, tables.DEVICE_FEED), out, "quarantine")
     counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
               for name, p in paths.items()]
     result = counts[0]

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from hearth import schemas
 from hearth.functions.json_codec import encode_json
 from hearth.functions.scalars import METER_KEY, utc_hour
-from hearth.operators.classified import classified_narrow, meter_topic_records, quarantine_rows, temperature_table
+from hearth.operators.classified import (
+    classified_narrow, meter_power_readings, meter_topic_records, quarantine_rows, temperature_table,
+    temperature_topic_records)
 from hearth.operators.envelopes import unwrap_envelopes
 from hearth.operators.readings import METER_FIELDS, meter_readings, temperature_readings
 from hearth.operators.routing import with_room, with_route
 from hearth.operators.validation import rejected
+from hearth.operators.windows import DEFAULT_MINUTES, aggregate_windows, closed_only, power_rows
 from hearth.plans import tables
-from hearth.session import checkpointed
+from hearth.session import checkpointed, run_folder
 from hearth.sources import feed as feed_source
-from hearth.sources.sinks import write_records
+from hearth.sources.sinks import append_new, power_records, write_records
 
 QUARANTINE = "quarantine"
 
@@ -109,9 +112,9 @@ def run_temperature_ingest(spark: SparkSession, feed_path: str, table_path: str,
     stops the job before anything is committed.
     """
     narrow = checkpointed(classified_narrow(feed_source.read_topic(spark, feed_path), on_error))
-    temperature_table(narrow).write.mode("append").parquet(table_path)
+    append_new(temperature_table(narrow), table_path, schemas.MESSAGE_ID, "day")
     if on_error == QUARANTINE:
-        quarantine_rows(narrow).write.mode("append").parquet(quarantine_path)
+        append_new(quarantine_rows(narrow), quarantine_path, schemas.MESSAGE_ID)
 
 
 def meter_records(raw: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -134,10 +137,36 @@ def run_meter_normalise(spark: SparkSession, feed_path: str, topic_path: str, qu
     The feed is classified and decoded once; the records and the quarantine are
     written from the same checkpointed table.
     """
-    narrow = checkpointed(classified_narrow(feed_source.read_topic(spark, feed_path), on_error, meter_record=True))
+    narrow = checkpointed(classified_narrow(feed_source.read_topic(spark, feed_path), on_error, records=True))
     write_records(meter_topic_records(narrow, METER_KEY), topic_path)
     if on_error == QUARANTINE:
-        quarantine_rows(narrow).write.mode("append").parquet(quarantine_path)
+        append_new(quarantine_rows(narrow), quarantine_path, schemas.MESSAGE_ID)
+
+
+def run_feed_to_topics(raw: DataFrame, folder: str, on_error: str = "fail", minutes: int = DEFAULT_MINUTES) -> None:
+    """Republish the raw feed as three topics below ``folder``: room readings, meter readings and closed power windows.
+
+    The feed is classified and decoded once. Rejected messages stop the job before
+    anything is written, or go to ``folder``/quarantine. A rerun adds no record twice.
+    """
+    narrow = checkpointed(classified_narrow(raw, on_error, records=True))
+    write_records(temperature_topic_records(narrow), f"{folder}/{feed_source.TEMPERATURE_TOPIC}")
+    write_records(meter_topic_records(narrow, METER_KEY), f"{folder}/{feed_source.METER_TOPIC}")
+    windows = power_rows(closed_only(aggregate_windows(meter_power_readings(narrow), minutes=minutes)))
+    write_records(power_records(windows, minutes), f"{folder}/{feed_source.POWER_TOPIC}")
+    if on_error == QUARANTINE:
+        append_new(quarantine_rows(narrow), f"{folder}/{QUARANTINE}", schemas.MESSAGE_ID)
+
+
+def feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed republished as three topics in a fresh folder, as read back from there."""
+    folder = run_folder(spark, "topics")
+    run_feed_to_topics(tables.device_feed(spark, data_dir), folder, QUARANTINE)
+    names = (feed_source.TEMPERATURE_TOPIC, feed_source.METER_TOPIC, feed_source.POWER_TOPIC)
+    topics = [feed_source.read_topic(spark, f"{folder}/{name}") for name in names]
+    return topics[0].unionByName(topics[1]).unionByName(topics[2]).select(
+        "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"), "timestamp")
 
 
 def temperature_records(raw: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -21,9 +21,10 @@ from hearth.plans import tables
 from hearth.operators.readings import meter_readings
 from hearth.plans.power import per_meter
 from hearth.plans.topics import QUARANTINE, decoded_topic
-from hearth.session import run_folder
+from hearth.session import checkpointed, run_folder
 from hearth.sources import feed as feed_source
-from hearth.sources.sinks import append_new, table_exists
+from hearth.sources.feed import path_exists
+from hearth.sources.sinks import append_new
 
 POWER_KEY = ["meter", "window_start"]
 POWER_VALUES = ["observed_at", "current_summ_delivered", "power_consumed", "apparent_power"]
@@ -63,14 +64,14 @@ def merge_power_table(spark: SparkSession, updates: DataFrame, table_path: str)
     Where several results share a key, the one from the greatest broker
     (partition, offset) wins, whether it is already in the table or new.
     """
-    candidates = latest_per_key(updates).withColumn("day", utc_day(F.col("window_start")))
-    if not table_exists(spark, table_path):
+    candidates = checkpointed(latest_per_key(updates).withColumn("day", utc_day(F.col("window_start"))))
+    if not path_exists(spark, table_path):
         # A new table has no partition to read while it is written: no staging needed.
         candidates.write.mode("overwrite").partitionBy("day").parquet(table_path)
         return
     existing = spark.read.parquet(table_path)
-    touched = candidates.select("day").distinct()
-    current = existing.join(touched, "day", "left_semi")
+    touched = [r.day for r in candidates.select("day").distinct().toLocalIterator()]
+    current = existing.filter(F.col("day").isin(touched))  # literals prune the partitions that are read
     merged = latest_per_key(current.drop("day").unionByName(candidates.drop("day"))).withColumn(
         "day", utc_day(F.col("window_start")))
     staging = os.path.join(run_folder(spark, "power-merge"), "staged")

@@ -83,7 +83,7 @@ def publish_power_measurements(spark: SparkSession, data_dir: str, minutes: int
     """Closed power windows as broker records: key 'linky', JSON measurement, timestamp = observed_at."""
     from hearth.sources.sinks import power_records
 
-    return power_records(closed_windows(spark, data_dir, minutes))
+    return power_records(closed_windows(spark, data_dir, minutes), minutes).select("key", "value", "timestamp")
 
 
 def _number_ok_sql(path: str, integer: bool = False) -> str:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth import schemas
 from hearth.session import configure
 from hearth.sources.feed import read_topic, table_path
 
@@ -12,28 +11,13 @@ DEVICE_FEED = "device_feed"
 METER_MESSAGES = "meter_messages"
 TEMPERATURE_MESSAGES = "temperature_messages"
 POWER_MESSAGES = "power_messages"
+MIXED_MESSAGES = "mixed_messages"
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Broker-layout table ``name`` of ``data_dir``, read with the fixed schema."""
     configure(spark)
-    return spread_small_scan(read_topic(spark, table_path(data_dir, name)))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Hash-partition a scan by message identity when it has fewer splits than the cluster has cores.
-
-    Decoding JSON is the costly step and runs where the rows are. A large table
-    has many more file splits than cores and is decoded in place, before the
-    (narrow) de-duplicating shuffle. A table of a few row groups would be decoded
-    by a few tasks only; spreading it by (topic, partition, offset) first lets
-    every core decode, and the later de-duplication on the same identity reuses
-    this partitioning instead of shuffling again.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *schemas.MESSAGE_ID)
+    return read_topic(spark, table_path(spark, data_dir, name))
 
 
 def device_feed(spark: SparkSession, data_dir: str) -> DataFrame:

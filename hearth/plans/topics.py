@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth import schemas
+from hearth.functions.json_codec import holds_one_object, one_object, with_parsed
 from hearth.functions.scalars import kwh_to_wh, utc_day
 from hearth.operators.decode import decode_topic_values
 from hearth.operators.readings import METER_FIELDS
 from hearth.operators.windows import DEFAULT_MINUTES
 from hearth.plans import tables
 from hearth.plans.power import per_meter, rollup
+from hearth.session import checkpointed, run_folder
+from hearth.sources.feed import METER_TOPIC, POWER_TOPIC, TEMPERATURE_TOPIC
+from hearth.sources.sinks import append_new
 
 QUARANTINE = "quarantine"
 
@@ -25,7 +29,7 @@ def decoded_topic(topic: DataFrame, typed, on_error: str = "fail") -> DataFrame:
     """Distinct messages of a topic with their value decoded into ``reading``.
 
     A value that is not a valid record stops the job in fail mode; in quarantine
-    mode it is left out here and returned by :func:`rejected_topic_messages`.
+    mode it is left out here and returned by :func:`rejected_messages`.
     """
     decoded = decode_topic_values(topic.dropDuplicates(schemas.MESSAGE_ID), typed)
     if on_error == "fail":
@@ -38,11 +42,89 @@ def decoded_topic(topic: DataFrame, typed, on_error: str = "fail") -> DataFrame:
     return decoded.filter(~F.col("reading_error"))
 
 
-def rejected_topic_messages(topic: DataFrame, typed) -> DataFrame:
-    """Messages of a topic whose value is not a valid record, with their raw bytes."""
-    decoded = decode_topic_values(topic.dropDuplicates(schemas.MESSAGE_ID), typed)
-    return decoded.filter(F.col("reading_error")).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", F.lit("bad_value").alias("reason"))
+# How the value of each republished topic is read.
+TOPIC_RECORDS = {
+    TEMPERATURE_TOPIC: schemas.TEMPERATURE_READING,
+    METER_TOPIC: schemas.METER_READING,
+    POWER_TOPIC: schemas.POWER_MEASUREMENT,
+}
+
+
+def checked_topic(messages: DataFrame, name: str) -> DataFrame:
+    """Distinct messages of the topic ``name`` with ``reading`` and, where they cannot be loaded, ``reason``.
+
+    Reasons, the first that applies: null_value, bad_json (not exactly one strict JSON
+    object), bad_field (a field is not of its type) and, for room readings, null_key.
+    """
+    own = messages.filter(F.col("topic") == name).dropDuplicates(schemas.MESSAGE_ID)
+    parsed = with_parsed(decode_topic_values(own, TOPIC_RECORDS[name]), {"__whole": one_object(F.col("value").cast("string"))})
+    reason = (
+        F.when(F.col("value").isNull(), "null_value")
+        .when(~holds_one_object(F.col("__whole")), "bad_json")
+        .when(F.col("reading_error"), "bad_field")
+    )
+    if name == TEMPERATURE_TOPIC:
+        reason = reason.when(F.col("key").isNull(), "null_key")
+    return parsed.withColumn("reason", reason).drop("__whole", "reading_error")
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages of the three republished topics that cannot be loaded, with a reason and their text."""
+    text = [F.col(c).cast("string").alias(f"{c}_text") for c in ("key", "value")]
+    parts = [checked_topic(messages, name).filter("reason is not null").select(
+        *schemas.MESSAGE_ID, "timestamp", "reason", *text) for name in TOPIC_RECORDS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def published_messages(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """Messages of several tables of republished topics as one."""
+    out = tables.open_table(spark, data_dir, names[0])
+    for name in names[1:]:
+        out = out.unionByName(tables.open_table(spark, data_dir, name))
+    return out
+
+
+def rejected_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of the three republished topics: written to a fresh folder and read back."""
+    path = f"{run_folder(spark, 'rejected')}/quarantine"
+    append_new(rejected_messages(published_messages(
+        spark, data_dir, tables.METER_MESSAGES, tables.TEMPERATURE_MESSAGES, tables.POWER_MESSAGES,
+        tables.MIXED_MESSAGES)), path, schemas.MESSAGE_ID)
+    return spark.read.parquet(path)
+
+
+def load_topics(messages: DataFrame, folder: str) -> None:
+    """Add the messages of the temperature and power topics to the tables below ``folder``.
+
+    Messages that cannot be loaded go to ``folder``/quarantine with their reason. Each
+    (topic, partition, offset) is added once, however often the same input is loaded.
+    """
+    r = F.col("reading")
+    columns = {
+        TEMPERATURE_TOPIC: ("temperatures", [
+            F.col("key").cast("string").alias("room"), r.battery.alias("battery"), r.humidity.alias("humidity"),
+            r.temperature.alias("temperature"), r.linkquality.alias("link_quality"), r.voltage.alias("voltage")]),
+        POWER_TOPIC: ("power", [
+            r.currentSummDeliveredWh.alias("current_summ_delivered"), r.powerConsumedWh.alias("power_consumed"),
+            r.apparentPower.alias("apparent_power")]),
+    }
+    for name, (table, fields) in columns.items():
+        checked = checkpointed(checked_topic(messages, name))
+        day = utc_day(F.col("timestamp")).alias("day")
+        rows = checked.filter("reason is null").select(*schemas.MESSAGE_ID, F.col("timestamp").alias("observed_at"), *fields, day)
+        append_new(rows, f"{folder}/{table}", schemas.MESSAGE_ID, "day")
+        bad = checked.filter("reason is not null").select(*schemas.MESSAGE_ID, "timestamp", "reason", "key", "value", day)
+        append_new(bad, f"{folder}/{QUARANTINE}", schemas.MESSAGE_ID, "day")
+
+
+def topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperature and power topics loaded into fresh tables, as read back from there."""
+    folder = run_folder(spark, "tables")
+    load_topics(published_messages(spark, data_dir, tables.TEMPERATURE_MESSAGES, tables.POWER_MESSAGES, tables.MIXED_MESSAGES), folder)
+    loaded = [spark.read.parquet(f"{folder}/{name}").withColumn("target", F.lit(name)) for name in ("temperatures", "power")]
+    return loaded[0].unionByName(loaded[1], allowMissingColumns=True).select(
+        "target", "partition", "offset", "observed_at", "room", "battery", "humidity", "temperature", "link_quality",
+        "voltage", "current_summ_delivered", "power_consumed", "apparent_power")
 
 
 def temperature_table_rows(topic: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth import schemas
+from hearth.functions.json_codec import END_MILLIS, FIRST_MILLIS
 
 # Topic names used by the application.
 RAW_FEED_TOPIC = "zigbee2mqtt"
@@ -21,12 +22,16 @@ METER_TOPIC = "sensors-linky"
 POWER_TOPIC = "sensors-power"
 
 
-def table_path(data_dir: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store Spark reads the path from."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir``: ``name.parquet`` or a folder ``name``."""
-    file_form = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.exists(file_form) or not os.path.exists(os.path.join(data_dir, name)):
-        return file_form
-    return os.path.join(data_dir, name)
+    file_form, folder_form = os.path.join(data_dir, f"{name}.parquet"), os.path.join(data_dir, name)
+    return folder_form if not path_exists(spark, file_form) and path_exists(spark, folder_form) else file_form
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +67,8 @@ def with_event_time(records: DataFrame) -> DataFrame:
     """
     header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(EVENT_TIME_HEADER))
     millis = F.get(header, 0)["value"].cast("string").try_cast("bigint")
-    return records.withColumn("timestamp", F.coalesce(F.timestamp_millis(millis), F.col("timestamp")))
+    return records.withColumn("timestamp", F.coalesce(
+        F.when((millis >= FIRST_MILLIS) & (millis < END_MILLIS), F.timestamp_millis(millis)), F.col("timestamp")))
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, stream: bool = True, **options) -> DataFrame:

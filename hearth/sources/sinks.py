@@ -1,35 +1,46 @@
 """Writers: broker records, Parquet tables, JDBC tables and idempotent appends.
 
-Published records use the broker column layout (key, value, timestamp) and carry
+Published records use the broker column layout with an identity of their own and carry
 the source event time in ``timestamp``, so that a consumer reading the published
 folder or topic sees the same event time as the producer did.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.json_codec import encode_json
-from hearth.functions.scalars import METER_KEY
+from hearth.functions.scalars import METER_KEY, MINUTE_MS
+from hearth.schemas import MESSAGE_ID
+from hearth.session import checkpointed
+from hearth.sources.feed import EVENT_TIME_HEADER, POWER_TOPIC, path_exists
 
 
-def power_records(power: DataFrame, key: str = METER_KEY) -> DataFrame:
-    """Power rows as broker records: the measurement as JSON, event time = observed_at."""
+RECORD = ["topic", "partition", "offset", "key", "value", "timestamp"]
+
+
+def power_records(power: DataFrame, minutes: int, key: str = METER_KEY) -> DataFrame:
+    """Power rows as broker records: the measurement as JSON, event time = observed_at.
+
+    A window has one row, so its number since the epoch serves as a stable offset.
+    """
     measurement = F.struct(
         F.col("current_summ_delivered").alias("currentSummDeliveredWh"),
         F.col("power_consumed").alias("powerConsumedWh"),
         F.col("apparent_power").alias("apparentPower"),
     )
-    return power.select(F.lit(key).alias("key"), encode_json(measurement).alias("value"),
+    window = F.floor(F.unix_millis("observed_at") / F.lit(int(minutes) * MINUTE_MS)).cast("bigint")
+    return power.select(F.lit(POWER_TOPIC).alias("topic"), F.lit(0).alias("partition"), window.alias("offset"),
+                        F.lit(key).alias("key"), encode_json(measurement).alias("value"),
                         F.col("observed_at").alias("timestamp"))
 
 
-def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Write broker records (key, value, timestamp) to a folder in the broker column layout."""
-    (records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                    "timestamp")
-     .write.mode(mode).parquet(path))
+def write_records(records: DataFrame, path: str) -> None:
+    """Add broker records to a topic folder that consumers can read; records already there are left out."""
+    rows = records.select("topic", "partition", "offset", F.col("key").cast("binary").alias("key"),
+                          F.col("value").cast("binary").alias("value"), "timestamp")
+    append_new(rows, path, MESSAGE_ID)
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -38,8 +49,6 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     Spark's Kafka writer sets the record time itself, so the event time travels
     in a header named ``event_time`` (epoch milliseconds as text).
     """
-    from hearth.sources.feed import EVENT_TIME_HEADER
-
     headers = F.array(F.struct(F.lit(EVENT_TIME_HEADER).alias("key"),
                                F.unix_millis("timestamp").cast("string").cast("binary").alias("value")))
     (records.select("key", "value", headers.alias("headers"))
@@ -55,30 +64,28 @@ def write_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
     rows.write.jdbc(url, table, mode="append", properties=props)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def append_new(rows: DataFrame, path: str, key_cols: list[str], partition_col: str | None = None) -> None:
     """Append rows whose key is not yet in the table at ``path``; a rerun adds nothing twice.
 
-    Rows are first made unique on ``key_cols``. When the table is partitioned on
-    ``partition_col`` (a column functionally determined by the key, such as the
-    day of the message timestamp), only the partitions that the new rows touch
-    are read for the anti-join.
+    The rows are made unique on ``key_cols`` and written to the checkpoint folder once.
+    Of the existing table only what can hold the same keys is read: the partitions of
+    ``partition_col`` (a day that the key determines) that occur in the rows, or, without
+    one, the row groups within the rows' span of ``timestamp``.
     """
     spark = rows.sparkSession
-    fresh = rows.dropDuplicates(key_cols)
-    writer_cols = fresh.columns
-    if table_exists(spark, path):
+    fresh = checkpointed(rows.dropDuplicates(key_cols))
+    columns = fresh.columns
+    if path_exists(spark, path):
         existing = spark.read.schema(fresh.schema).parquet(path)
         if partition_col:
-            days = fresh.select(partition_col).distinct()
-            existing = existing.join(days, partition_col, "left_semi")
+            # One entry per calendar day of the rows, as literals that prune partitions.
+            days = [r[0] for r in fresh.select(partition_col).distinct().toLocalIterator()]
+            existing = existing.filter(F.col(partition_col).isin(days))
+        else:
+            first, last = fresh.agg(F.min("timestamp"), F.max("timestamp")).first()
+            existing = existing.filter(F.col("timestamp").between(F.lit(first), F.lit(last)))
         fresh = fresh.join(existing.select(*key_cols), key_cols, "left_anti")
-    writer = fresh.select(*writer_cols).write.mode("append")
+    writer = fresh.select(*columns).write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)

@@ -31,7 +31,7 @@ def _run(start, runs: int = 2) -> list:
 def temperature_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed streamed into the temperatures table, with quarantine, across a restart."""
     root = run_folder(spark, "temperature-ingest-stream")
-    feed, out, bad, ck = (table_path(data_dir, tables.DEVICE_FEED), q.folder(root, "temperatures"),
+    feed, out, bad, ck = (table_path(spark, data_dir, tables.DEVICE_FEED), q.folder(root, "temperatures"),
                           q.folder(root, "quarantine"), q.folder(root, "checkpoint"))
     _run(lambda: q.start_temperature_ingest(spark, feed, out, bad, ck))
     return spark.read.parquet(out).select(*q.TEMPERATURE_COLUMNS)
@@ -40,7 +40,7 @@ def temperature_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_normalise_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded meter readings of the raw feed streamed into the meter topic folder."""
     root = run_folder(spark, "meter-normalise-stream")
-    feed, out, bad, ck = (table_path(data_dir, tables.DEVICE_FEED), q.folder(root, "sensors-linky"),
+    feed, out, bad, ck = (table_path(spark, data_dir, tables.DEVICE_FEED), q.folder(root, "sensors-linky"),
                           q.folder(root, "quarantine"), q.folder(root, "checkpoint"))
     _run(lambda: q.start_meter_normalise(spark, feed, out, bad, ck))
     return spark.read.parquet(out).select("key", "value", "timestamp")
@@ -49,7 +49,7 @@ def meter_normalise_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature topic streamed into the temperatures table, exactly once across a restart."""
     root = run_folder(spark, "temperature-consumer-stream")
-    src, out, ck = (table_path(data_dir, tables.TEMPERATURE_MESSAGES), q.folder(root, "temperatures"),
+    src, out, ck = (table_path(spark, data_dir, tables.TEMPERATURE_MESSAGES), q.folder(root, "temperatures"),
                     q.folder(root, "checkpoint"))
     _run(lambda: q.start_topic_consumer(spark, src, out, ck, q.temperature_topic_rows))
     return spark.read.parquet(out).select(*q.TEMPERATURE_COLUMNS)
@@ -58,7 +58,7 @@ def temperature_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def power_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power topic streamed into the power table, exactly once across a restart."""
     root = run_folder(spark, "power-consumer-stream")
-    src, out, ck = (table_path(data_dir, tables.POWER_MESSAGES), q.folder(root, "power"),
+    src, out, ck = (table_path(spark, data_dir, tables.POWER_MESSAGES), q.folder(root, "power"),
                     q.folder(root, "checkpoint"))
     _run(lambda: q.start_topic_consumer(spark, src, out, ck, q.power_topic_rows))
     return spark.read.parquet(out).select("observed_at", "current_summ_delivered", "power_consumed",
@@ -131,7 +131,7 @@ def telemetry_application_stream(spark: SparkSession, data_dir: str) -> DataFram
     run, stopped and restarted. Returns one row per output table with its row count.
     """
     root = run_folder(spark, "application-stream")
-    feed = table_path(data_dir, tables.DEVICE_FEED)
+    feed = table_path(spark, data_dir, tables.DEVICE_FEED)
     temps, readings, bad, power = (q.folder(root, n) for n in ("temperatures", "meter-readings", "quarantine", "power"))
 
     def feed_stage():

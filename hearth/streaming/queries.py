@@ -220,7 +220,7 @@ def windowed_power(readings: DataFrame, keys: list[str] | None = None, minutes:
     unique = timed.dropDuplicates(IDENTITY + ["window"])
     grouped = unique.groupBy(*keys, "window").agg(
         F.max("reading_ts").alias("observed_at"), F.max("wh").alias("current_summ_delivered"),
-        (F.max("wh") - F.min("wh")).alias("power_consumed"), F.avg("apparent_power").alias("apparent_power"),
+        F.try_subtract(F.max("wh"), F.min("wh")).alias("power_consumed"), F.avg("apparent_power").alias("apparent_power"),
         F.count(F.lit(1)).alias("readings"))
     return grouped.select(*keys, F.col("window.start").alias("window_start"), "observed_at",
                           "current_summ_delivered", "power_consumed", "apparent_power", "readings")
@@ -277,7 +277,7 @@ def start_dedup_stream(readings: DataFrame, table_path: str, checkpoint: str, av
 def feed_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     from hearth.sources.feed import table_path
 
-    return read_topic_stream(spark, table_path(data_dir, table), max_files_per_trigger)
+    return read_topic_stream(spark, table_path(spark, data_dir, table), max_files_per_trigger)
 
 
 def folder(root: str, *parts: str) -> str:

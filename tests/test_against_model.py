@@ -269,7 +269,8 @@ def test_application_tables(spark, case, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("application"))
     paths = run_application(spark, f"{d}/device_feed.parquet", out, "quarantine")
     temps = spark.read.parquet(paths["temperatures"])
-    assert rows(temps) == rows(temperature_ingest(spark, d), temps.columns)
+    direct = temperature_ingest(spark, d)
+    assert rows(temps, direct.columns) == rows(direct)
     power = spark.read.parquet(paths["power"])
     assert rows(power) == rows(power_rollup(spark, d), power.columns)
     quarantine = spark.read.parquet(paths["quarantine"]).select("partition", "offset", "device_topic", "reason")
@@ -286,7 +287,8 @@ def test_ingest_writers(spark, case, tmp_path_factory):
     out = tmp_path_factory.mktemp("writers")
     run_temperature_ingest(spark, f"{d}/device_feed.parquet", str(out / "t"), str(out / "q1"), "quarantine")
     temps = spark.read.parquet(str(out / "t"))
-    assert rows(temps) == rows(temperature_ingest(spark, d), temps.columns)
+    direct = temperature_ingest(spark, d)
+    assert rows(temps, direct.columns) == rows(direct)
     run_meter_normalise(spark, f"{d}/device_feed.parquet", str(out / "m"), str(out / "q2"), "quarantine")
     written = spark.read.parquet(str(out / "m"))
     got = collections.Counter((r.key.decode(), naive(r.timestamp), _json.dumps(_json.loads(r.value), sort_keys=True))

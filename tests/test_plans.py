@@ -31,7 +31,7 @@ def test_batch_plans_have_no_python_udfs(spark, data_root):
 
 def test_roll_up_shuffles_once_per_grouping(spark, data_root):
     plan = executed_plan(power.power_rollup(spark, data_dir(data_root, "sf0.001")))
-    # One exchange spreads the single-split scan by message identity (reused by the de-duplication),
+    # One exchange removes copies by message identity,
     # one groups the partial window aggregates.
     assert plan.count("Exchange hashpartitioning") == 2
 
@@ -53,7 +53,7 @@ def test_each_payload_is_parsed_once(spark, data_root):
     df = power.power_rollup(spark, data_dir(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(StructField(apparent_power") == 1
-    assert plan.count("from_json(StructField(schema") == 2  # key and value envelopes
+    assert plan.count("parseJson(") == 2  # key and value envelopes
 
 
 sequences = st.lists(

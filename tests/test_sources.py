@@ -25,12 +25,12 @@ def test_event_time_header_wins_over_broker_time(spark):
     assert got == [event, written, written]
 
 
-def test_table_path_accepts_file_or_folder(tmp_path):
+def test_table_path_accepts_file_or_folder(spark, tmp_path):
     folder = tmp_path / "device_feed"
     folder.mkdir()
-    assert table_path(str(tmp_path), "device_feed") == os.path.join(str(tmp_path), "device_feed")
+    assert table_path(spark, str(tmp_path), "device_feed") == os.path.join(str(tmp_path), "device_feed")
     (tmp_path / "power_messages.parquet").write_bytes(b"")
-    assert table_path(str(tmp_path), "power_messages").endswith("power_messages.parquet")
+    assert table_path(spark, str(tmp_path), "power_messages").endswith("power_messages.parquet")
 
 
 class _StubContext:
