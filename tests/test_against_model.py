@@ -272,7 +272,8 @@ def test_application_tables(spark, case, tmp_path_factory):
     direct = temperature_ingest(spark, d)
     assert rows(temps, direct.columns) == rows(direct)
     power = spark.read.parquet(paths["power"])
-    assert rows(power) == rows(power_rollup(spark, d), power.columns)
+    direct = power_rollup(spark, d)
+    assert rows(power, direct.columns) == rows(direct)
     quarantine = spark.read.parquet(paths["quarantine"]).select("partition", "offset", "device_topic", "reason")
     assert rows(quarantine) == rows(rejected_records(spark, d))
 
