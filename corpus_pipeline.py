@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hearth.llm.decontamination import leaked_items
 from hearth.llm.jaccard_join import similar_documents
+from hearth.llm.joins import join_ids
 from hearth.llm.line_dedup import drop_repeated_passages
 from hearth.llm.packing import pack_documents
 from hearth.llm.queries import graded_documents, table
-from hearth.session import run_folder
+from hearth.session import checkpointed, run_folder
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +31,14 @@ def repeated_passage_removal(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    groups = similar_documents(docs)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    others = checkpointed(similar_documents(docs).where("component_id != doc_id").select("doc_id"))
+    return join_ids(docs, others, "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = leaked_items(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = checkpointed(leaked_items(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
+    return join_ids(docs, leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ from hearth.session import checkpointed
 # shingles, so its length changes the cost of the join and never its result.
 FREQUENT_SHINGLES = 500_000
 MATCHES = (1, 2, 4, 8, 16, 32)
+# Further tries to tie documents to a component before the remaining pairs are made.
+TURNS = 2
 
 
 def _frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +141,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> Da
     )
 
 
+def _ties(members: DataFrame, partners: DataFrame, percent: int) -> DataFrame:
+    """For each of ``members``, the partner ``top`` of its lists that it shares most of them with, if any may be similar."""
+    return (
+        members.select("shingle", "id", "n", "matches")
+        .join(partners, "shingle")
+        .where("id != top.id")
+        .where(F.least("n", "top.n") * 100 >= percent * F.greatest("n", "top.n"))
+        .groupBy(F.col("id").alias("a"), F.col("top.id").alias("b"))
+        .agg(F.count("*").alias("count"))
+        .groupBy("a")
+        .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    )
+
+
+def _mixed_lists(postings: DataFrame, tied: DataFrame) -> DataFrame:
+    """The lists whose members are not all connected yet, with each member's component and the list's largest one."""
+    members = postings.join(tied.withColumnRenamed("node", "id"), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    sizes = members.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("shingle").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")
+    )
+    return checkpointed(members.join(largest.where("parts > 1"), "shingle"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, size: int = 5) -> DataFrame:
     """``(id_col, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -165,32 +192,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Tie each document to the member of its lists with the fewest shingles of its own: the likely original.
     common = postings.groupBy("id").agg(F.count("*").alias("common"), F.first("n").alias("n"))
     ranked = postings.join(common.select("id", (F.col("common") / F.col("n")).alias("central")), "id")
-    central = ranked.groupBy("shingle").agg(
-        F.max_by(F.struct("id", "n", "matches"), F.struct("central", -F.col("id"))).alias("top")
-    )
-    ties = (
-        postings.join(central, "shingle")
-        .where("id != top.id")
-        .where(F.least("n", "top.n") * 100 >= percent * F.greatest("n", "top.n"))
-        .groupBy(F.col("id").alias("a"), F.col("top.id").alias("b"))
-        .agg(F.count("*").alias("count"), F.min(F.least("matches", "top.matches")).alias("needed"))
-        .where("count >= needed")
-        .groupBy("a")
-        .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    )
-    links = checkpointed(_verified(ties, texts, percent, size))
-    tied = components(links)
+    member = F.struct("id", "n", "matches")
+    central = ranked.groupBy("shingle").agg(F.max_by(member, F.struct("central", -F.col("id"))).alias("top"))
+    links = checkpointed(_verified(_ties(postings, central, percent), texts, percent, size))
+    mixed = _mixed_lists(postings, components(links))
+    for turn in range(TURNS):
+        # Those left outside try other members of their lists' largest components.
+        inside = mixed.where("component = largest").groupBy("shingle")
+        partner = inside.agg(F.min_by(member, F.xxhash64("id", F.lit(turn))).alias("top"))
+        ties = _ties(mixed.where("component != largest"), partner, percent)
+        links = checkpointed(links.unionByName(_verified(ties, texts, percent, size)))
+        mixed = _mixed_lists(postings, components(links))
 
     # What remains: in each list, members outside its largest component against all members.
-    members = (
-        postings.join(tied.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
-    sizes = members.groupBy("shingle", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("shingle").agg(
-        F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")
-    )
-    mixed = checkpointed(members.join(largest.where("parts > 1"), "shingle"))
     outside = mixed.where("component != largest").select(
         "shingle", "largest", F.col("id").alias("p"), F.col("n").alias("pn"), F.col("matches").alias("pm"), F.col("component").alias("pc")
     )

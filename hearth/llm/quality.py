@@ -33,7 +33,7 @@ class _WordFeatures(dict):
             shape = pattern.sub(mark, shape)
         names = {f"w{low}", f"s{shape[:8]}", *(f"p{low[:k]}" for k in (4, 5, 6) if len(low) > k)}
         found = tuple(zlib.crc32(x.encode("utf-8", "surrogatepass")) >> (32 - BITS) for x in names)
-        if len(self) > 50_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = found
         return found

@@ -14,7 +14,13 @@ SAMPLE_PER_GRADE = 1500
 CLEAN_FROM = 0.65
 
 
+# Rows that a Python worker holds at a time; texts can be long.
+BATCH_ROWS = 1000
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table of the corpus, read in small batches by Python workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
