@@ -69,7 +69,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, levels: int, rounds:
     """Fit by proximal gradient steps of adaptive length.
 
     A feature weighs something only if it is in ``least_docs`` rows or more, and at least twice
-    as frequent in some lower grade as in the highest, by four standard errors.
+    as frequent in some lower grade as in the highest, by three standard errors.
     Grades run from 0 to ``levels`` - 1. With fewer than two different grades to learn
     from, the model takes every text for the highest one.
     """
@@ -80,7 +80,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, levels: int, rounds:
     number = np.maximum(np.bincount(grades, minlength=levels), 1)
     share = np.array([(np.bincount(flat[grades[owner] == k], minlength=1 << BITS) + (k == levels - 1)) / number[k] for k in range(levels)])
     spread = np.sqrt((share * np.maximum(1 - share, 0) + 1 / number[:, None]) / number[:, None])
-    apart = share[:-1] - share[-1] >= 4 * np.hypot(spread[:-1], spread[-1])
+    apart = share[:-1] - share[-1] >= 3 * np.hypot(spread[:-1], spread[-1])
     telling = (apart & (share[:-1] >= 2 * share[-1])).any(axis=0)
     used = np.flatnonzero(telling & (np.bincount(flat, minlength=1 << BITS) >= least_docs))
     place = np.full(1 << BITS, -1)

@@ -10,8 +10,9 @@ from hearth.llm import decontamination, html_text, jaccard_join, license_scan, l
 JUNK, TOXIC, CLEAN = range(3)
 # Labelled documents of each grade that the classifier learns from, at most.
 SAMPLE_PER_GRADE = 1500
-# A document stays if the chance that it is clean reaches this.
-CLEAN_FROM = 0.65
+# A document stays if the chance that it is clean reaches this share of a faultless text's.
+# Few labels leave every chance low, so a fixed one could reject all documents.
+CLEAN_SHARE = 0.75
 
 
 # Rows that a Python worker holds at a time; texts can be long.
@@ -57,8 +58,9 @@ def graded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     rows, grades = quality.graded_sample(
         table(spark, sf_dir, "documents"), labels.select("doc_id", grade.alias("grade")), CLEAN + 1, SAMPLE_PER_GRADE
     )
-    graded = quality.grade_documents(docs, quality.fit_ordinal(rows, grades, CLEAN + 1))
-    return graded.withColumn("keep", F.col("top_grade_chance") >= CLEAN_FROM)
+    model = quality.fit_ordinal(rows, grades, CLEAN + 1)
+    least = CLEAN_SHARE * float(model.tails(None)[-1])
+    return quality.grade_documents(docs, model).withColumn("keep", F.col("top_grade_chance") >= least)
 
 
 def document_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
