@@ -5,7 +5,8 @@ documents whose sets overlap enough must share ``m`` of their first
 ``n - needed + m`` shingles, for any ``m``. Each document picks its own ``m``: a
 longer prefix costs more index rows but asks for more shared shingles, which
 pays where a document's prefix holds frequent ones. Pairs that share enough are
-then verified on the whole sets.
+then verified on the whole sets, unless short sketches already show that the sets
+differ too much.
 
 Equal sets are joined once, through a representative. In a set of similar texts
 most links only repeat that its members are connected, so members are first tied
@@ -15,6 +16,7 @@ made. No link between components is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +26,14 @@ from pyspark.sql.window import Window
 
 from hearth.llm.components import components
 from hearth.llm.hashing import mix, shingle_hashes
-from hearth.llm.joins import join_ids
-from hearth.session import checkpointed
+from hearth.llm.joins import join_ids, written
 
 # Longest list of frequent shingles handed to every task (16 bytes each). It only orders
 # shingles, so its length changes the cost of the join and never its result.
 FREQUENT_SHINGLES = 500_000
 MATCHES = (1, 2, 4, 8, 16, 32)
-# Further tries to tie documents to a component before the remaining pairs are made.
-TURNS = 2
+# Bits of a set's sketch: each tells whether an odd number of its shingles fall there.
+SKETCH_BITS = 1024
 
 
 def _frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +74,8 @@ def _frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], rows["n"].to_numpy(np.int64)[order]
 
 
-def _prefix(shingles: np.ndarray, percent: int, frequent: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray]:
-    """How many shared shingles to ask for, and the prefix that goes with it."""
+def _prefix(shingles: np.ndarray, percent: int, frequent: np.ndarray, counts: np.ndarray) -> tuple[int, int, int, np.ndarray]:
+    """How many shared shingles to ask for, how many shingles are not frequent, in the prefix and per 1000, and the prefix."""
     n = len(shingles)
     weight = np.ones(n, np.int64)
     if len(frequent):
@@ -89,53 +90,77 @@ def _prefix(shingles: np.ndarray, percent: int, frequent: np.ndarray, counts: np
         (m for m in MATCHES if m == 1 or spare + m <= n),
         key=lambda m: spare + m + cost[min(spare + m, n) - 1] * (1 + 50 / m),
     )
-    return best, shingles[order[: spare + best]]
+    rare = int(np.sum(weight == 1))
+    return best, rare, 1000 * rare // max(n, 1), shingles[order[: spare + best]]
 
 
 def _marks(texts: DataFrame, size: int) -> DataFrame:
-    """Per row of ``texts(id, text)``: set size and two fingerprints of the whole set."""
+    """Per row of ``texts(id, text)``: set size, two fingerprints of the whole set, and its sketch."""
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 found = shingle_hashes(text, size)
-                rows.append((len(found), found.sum().view(np.int64), mix(found ^ np.uint64(0xA5A5)).sum().view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "mark1", "mark2"]).assign(id=batch["id"])
+                odd = np.bincount((found % np.uint64(SKETCH_BITS)).view(np.int64), minlength=SKETCH_BITS) & 1
+                sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                rows.append((len(found), found.sum().view(np.int64), mix(found ^ np.uint64(0xA5A5)).sum().view(np.int64), sketch))
+            yield pd.DataFrame(rows, columns=["n", "mark1", "mark2", "sketch"]).assign(id=batch["id"])
 
-    return texts.mapInPandas(marks, "id long, n long, mark1 long, mark2 long")
+    return texts.mapInPandas(marks, "id long, n long, mark1 long, mark2 long, sketch array<long>")
 
 
 def _postings(texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """``(id, matches, shingle)`` for each shingle of each row's prefix."""
+    """``(id, n, matches, own, shingle)`` for each shingle of each row's prefix that another row may share.
+
+    ``own`` is the share of the row's shingles that are not frequent, per 1000.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(_frequent(texts, size))
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_prefix(shingle_hashes(text, size), percent, *shared.value) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "matches": [m for m, _ in found], "prefix": [p.view(np.int64) for _, p in found]})
+            rows = []
+            for text in batch["text"]:
+                found = shingle_hashes(text, size)
+                matches, rare, own, prefix = _prefix(found, percent, *shared.value)
+                rows.append((len(found), matches, rare, own, prefix.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n", "matches", "rare", "own", "prefix"]).assign(id=batch["id"])
 
-    rows = texts.mapInPandas(prefixes, "id long, matches int, prefix array<long>")
-    return rows.select("id", "matches", F.explode("prefix").alias("shingle"))
+    rows = texts.mapInPandas(prefixes, "id long, n int, matches int, rare int, own int, prefix array<long>")
+    rows = rows.select("id", "n", "matches", "own", "rare", F.posexplode("prefix").alias("at", "shingle"))
+    # Frequent shingles end the prefix. They are shared for certain, so only the short lists of the others are counted.
+    frequent = F.col("at") >= F.col("rare")
+    group = Window.partitionBy("shingle", F.when(frequent, F.col("id")))
+    rows = rows.select("id", "n", "matches", "own", "shingle", (frequent | (F.count("*").over(group) > 1)).alias("shared"))
+    return rows.where("shared").drop("shared")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole shingle sets are similar enough.
+
+    Sketches differ in at most as many bits as the sets differ in shingles, so pairs
+    with too many different bits are dropped before any set is moved.
+    """
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingle_hashes(text, size).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "shingles": found})
 
-    pairs = checkpointed(pairs.select("a", "b"))
-    ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = checkpointed(join_ids(texts, ids, "id", "left_semi").mapInPandas(whole, "id long, shingles array<long>"))
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    def sets(side: str, name: str) -> DataFrame:
+        ids = written(pairs.select(F.col(side).alias("id")).distinct())
+        found = join_ids(texts, ids, "id", "left_semi").mapInPandas(whole, "id long, shingles array<long>")
+        return found.select(F.col("id").alias(side), F.col("shingles").alias(name))
+
+    left = sketches.select(F.col("id").alias("a"), F.col("n").alias("an"), F.col("sketch").alias("x"))
+    right = sketches.select(F.col("id").alias("b"), F.col("n").alias("bn"), F.col("sketch").alias("y"))
+    bits = F.expr("aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (sum, n) -> sum + n)")
+    near = bits * (100 + percent) <= (F.col("an") + F.col("bn")) * (100 - percent)
+    pairs = written(pairs.select("a", "b").join(left, "a").join(right, "b").where(near).select("a", "b"))
     both = F.size(F.array_intersect("x", "y"))
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
+        pairs.join(sets("a", "x"), "a")
+        .join(sets("b", "y"), "b")
         .where(both * 100 >= percent * (F.size("x") + F.size("y") - both))
         .select("a", "b")
     )
@@ -163,7 +188,13 @@ def _mixed_lists(postings: DataFrame, tied: DataFrame) -> DataFrame:
     largest = sizes.groupBy("shingle").agg(
         F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")
     )
-    return checkpointed(members.join(largest.where("parts > 1"), "shingle"))
+    return written(members.join(largest.where("parts > 1"), "shingle"))
+
+
+def _pairs_left(mixed: DataFrame) -> int:
+    """How many pairs the members outside their lists' largest components would make."""
+    lists = mixed.groupBy("shingle").agg(F.count("*").alias("size"), F.count_if(F.col("component") != F.col("largest")).alias("outside"))
+    return lists.agg(F.sum(F.col("size") * F.col("outside"))).first()[0] or 0
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, size: int = 5) -> DataFrame:
@@ -179,30 +210,28 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     marks = ["n", "mark1", "mark2"]
-    rows = checkpointed(_marks(texts, size))
-    first = rows.where("n > 0 and id is not null").groupBy(*marks).agg(F.min("id").alias("first"))
-    rows = checkpointed(rows.join(first, marks, "left").select("id", "n", "first"))
+    marked = written(_marks(texts, size))
+    sketches = marked.select("id", "n", "sketch")
+    first = marked.where("n > 0 and id is not null").groupBy(*marks).agg(F.min("id").alias("first"))
+    rows = written(marked.drop("sketch").join(first, marks, "left").select("id", "n", "first"))
 
     copies = rows.where("first is null or first != id").select("id").distinct()
-    postings = _postings(join_ids(texts.where("id is not null"), copies, "id", "left_anti"), percent, size)
-    group = Window.partitionBy("shingle")
-    postings = postings.withColumn("shared", F.count("*").over(group)).where("shared > 1").drop("shared")
-    postings = checkpointed(postings.join(rows.select("id", "n").distinct(), "id"))
+    postings = written(_postings(join_ids(texts.where("id is not null"), copies, "id", "left_anti"), percent, size))
 
     # Tie each document to the member of its lists with the fewest shingles of its own: the likely original.
-    common = postings.groupBy("id").agg(F.count("*").alias("common"), F.first("n").alias("n"))
-    ranked = postings.join(common.select("id", (F.col("common") / F.col("n")).alias("central")), "id")
     member = F.struct("id", "n", "matches")
-    central = ranked.groupBy("shingle").agg(F.max_by(member, F.struct("central", -F.col("id"))).alias("top"))
-    links = checkpointed(_verified(_ties(postings, central, percent), texts, percent, size))
+    central = postings.groupBy("shingle").agg(F.min_by(member, F.struct("own", "id")).alias("top"))
+    links = written(_verified(_ties(postings, central, percent), sketches, texts, percent, size))
     mixed = _mixed_lists(postings, components(links))
-    for turn in range(TURNS):
-        # Those left outside try other members of their lists' largest components.
+    enough, before, left, turn = postings.count(), math.inf, _pairs_left(mixed), 0
+    while enough < left < before / 2:
+        # Those left outside try other members of their lists' largest components, as long as that halves the pairs.
         inside = mixed.where("component = largest").groupBy("shingle")
         partner = inside.agg(F.min_by(member, F.xxhash64("id", F.lit(turn))).alias("top"))
         ties = _ties(mixed.where("component != largest"), partner, percent)
-        links = checkpointed(links.unionByName(_verified(ties, texts, percent, size)))
+        links = written(links.unionByName(_verified(ties, sketches, texts, percent, size)))
         mixed = _mixed_lists(postings, components(links))
+        before, left, turn = left, _pairs_left(mixed), turn + 1
 
     # What remains: in each list, members outside its largest component against all members.
     outside = mixed.where("component != largest").select(
@@ -214,10 +243,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where("pc != qc and (qc = largest or p < q)")
         .where(F.least("pn", "qn") * 100 >= percent * F.greatest("pn", "qn"))
         .groupBy(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"))
-        .agg(F.countDistinct("shingle").alias("count"), F.min(F.least("pm", "qm")).alias("needed"))
+        .agg(F.count("*").alias("count"), F.min(F.least("pm", "qm")).alias("needed"))
         .where("count >= needed")
     )
-    linked = components(links.unionByName(_verified(pairs, texts, percent, size)))
+    linked = components(written(links.unionByName(_verified(pairs, sketches, texts, percent, size))))
 
     linked = linked.select(F.col("node").alias("first"), F.col("component").alias("component_id"))
     return rows.join(linked, "first", "left").select(
