@@ -65,8 +65,10 @@ def token_pieces(docs: DataFrame, ranks: str, length: int, end_id: int = 0, id_c
 def least_bins(counts: np.ndarray, capacity: int) -> int:
     """A lower bound on the bins that pieces need; ``counts[s]`` is the number of pieces of size ``s``.
 
-    The largest over the dual feasible functions that, for a threshold t, count sizes
-    above capacity - t as whole bins and leave out those below t. t = 0 gives the volume.
+    The largest over two families of dual feasible functions. For a threshold t, the first
+    counts sizes above capacity - t as whole bins and leaves out those below t; t = 0 gives
+    the volume. The second rounds sizes to multiples of t, down up to half the capacity and
+    up above it: with t over a third of the capacity, pieces from t on count as half a bin.
     """
     sizes = np.arange(len(counts))
     volume = np.concatenate((np.cumsum((counts * sizes)[::-1])[::-1], [0]))
@@ -74,7 +76,17 @@ def least_bins(counts: np.ndarray, capacity: int) -> int:
     t = np.arange(capacity // 2 + 1)
     large = np.minimum(capacity - t + 1, len(counts))
     low = np.minimum(t, large)
-    return int((number[large] - (-(volume[low] - volume[large]) // capacity)).max())
+    whole = number[large] - (-(volume[low] - volume[large]) // capacity)
+
+    number = np.pad(number, (0, max(capacity + 2 - len(number), 0)))
+    below, half, above = (capacity - 1) // 2, number[(capacity + 1) // 2], number[capacity // 2 + 1]
+    units = capacity // t[1:]
+    total = units * (half + above)  # in half units: 2 * units fill a bin
+    for k in range(1, below + 1):
+        edge = k * t[1 : below // k + 1]
+        total[: len(edge)] += 2 * (number[edge] - half - above + number[capacity - edge + 1])
+    rounded = -(-total // (2 * units))
+    return int(max(whole.max(), rounded.max(initial=0)))
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +122,9 @@ def _pack(pieces: DataFrame, capacity: int, last: bool) -> DataFrame:
         settled = np.ones(len(filled), bool)
         if not last:
             # Packed as well as its sizes allow, a group still offers its emptiest sequences to the others.
+            # It keeps the fuller half in any case, so the exchange ends where the bound is weak, too.
             gap = len(filled) - least_bins(np.bincount(sizes, minlength=capacity + 1), capacity)
-            worst = np.argsort(filled, kind="stable")[: 32 * (gap + 1)]
+            worst = np.argsort(filled, kind="stable")[: min(32 * (gap + 1), len(filled) // 2)]
             settled[worst[filled[worst] < capacity]] = False
         return group.assign(bin=bins, offset=offsets, settled=settled[bins])
 

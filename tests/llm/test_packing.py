@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+from hearth.llm import packing
 from hearth.llm.packing import best_fit, least_bins, pack_documents, pack_pieces
 from tests.llm.corpus import odd_texts, prose
 
@@ -62,6 +63,20 @@ def test_groups_exchange_what_they_cannot_fill(spark):
     assert check_sequences(rows, 1000) <= 1.01 * least_bins(np.bincount(sizes, minlength=1001), 1000) + 1
 
 
+def test_exchange_ends_where_sequences_cannot_be_filled(spark, monkeypatch):
+    rnd = random.Random(9)
+    sizes = [375] * 401 + [rnd.randint(350, 500) for _ in range(400)]
+    frame = spark.createDataFrame([(s,) for s in sizes], "length int")
+    turns = []
+    monkeypatch.setattr(packing, "_pack", lambda *a, pack=packing._pack: turns.append(1) or len(turns) < 12 and pack(*a))
+    for bound in (least_bins, lambda counts, capacity: 0):
+        turns.clear()
+        monkeypatch.setattr(packing, "least_bins", bound)
+        rows = pack_pieces(frame, 1024, group_pieces=200).collect()
+        assert sorted(r.length for r in rows) == sorted(sizes)
+        assert check_sequences(rows, 1024) <= 401 + 5
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
@@ -75,3 +90,5 @@ def test_bound_holds_and_best_fit_fits():
         assert filled.max() <= 20 and sorted(offsets[bins == 0])[0] == 0
         assert least_bins(np.bincount(sizes, minlength=21), 20) <= len(filled)
     assert least_bins(np.bincount([11, 11, 11, 9], minlength=21), 20) == 3
+    assert least_bins(np.bincount([7] * 9, minlength=21), 20) == 5
+    assert least_bins(np.bincount([6] * 9 + [16], minlength=24), 23) == 4
