@@ -29,6 +29,8 @@ _NOTICE = re.compile(
     r"menu|nav|navigation|navbar|header|footer|masthead|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
+# What a head may hold; anything else ends one left open.
+_IN_HEAD = frozenset("title base link meta".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
@@ -43,12 +45,13 @@ _SCOPE = frozenset("ul ol dl table article body section main div".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "links", "tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "chars", "links", "tags", "density", "total", "outside")
 
     def __init__(self, tag: str, parent: "_Node | None"):
         self.tag, self.parent, self.parts = tag, parent, []
         self.chars = self.links = self.tags = 0
         self.density = self.total = 0.0
+        self.outside = False
 
 
 def _close(at: _Node, tags: tuple[str, ...], scope: frozenset[str]) -> _Node:
@@ -61,48 +64,55 @@ def _close(at: _Node, tags: tuple[str, ...], scope: frozenset[str]) -> _Node:
     return node.parent or at
 
 
-def _tree(page: str) -> tuple[_Node, list[_Node]]:
-    """Root and all nodes in page order, without elements that cannot be part of an article."""
+def _tree(page: str) -> list[_Node]:
+    """All nodes in page order, the root first."""
     root = at = _Node("body", None)
-    nodes, place, skipped = [root], 0, []
+    nodes, place = [root], 0
 
     def text(upto: int) -> None:
-        if not skipped and upto > place:
+        if upto > place:
             at.parts.append(html.unescape(page[place:upto]))
 
     for token in _TOKEN.finditer(page):
         text(token.start())
         place = token.end()
         tag = (token[3] or "").lower()
+        if tag and not token[2] and at.tag == "head" and tag not in _IN_HEAD:
+            at = at.parent
         if not tag or tag in ("html", "body"):
             continue
-        if skipped:
-            # Inside a dropped element only its own nesting matters.
-            if tag == skipped[0]:
-                skipped.pop() if token[2] else skipped.append(tag)
-            continue
         if token[2]:
             at = _close(at, (tag,), frozenset() if tag not in _INLINE else _SCOPE)
-        elif tag in _VOID:
+            continue
+        if tag in _VOID:
             at.tags += 1
             at.parts.append(" " if tag == "br" else None if tag == "hr" else "")
-        elif tag in _OUTSIDE or tag not in ("article", "main") and any(_NOTICE.search(x.strip("\"'")) for x in _NAMES.findall(token[4])):
-            if tag in _ENDS_PARAGRAPH:
-                at = _close(at, ("p",), _SCOPE)
-            if not token[4].endswith("/"):
-                at.parts.append(None)
-                skipped.append(tag)
-        else:
-            if tag in _ENDS_PARAGRAPH:
-                at = _close(at, ("p",), _SCOPE)
-            elif tag in _ENDS_ITEM:
-                at = _close(at, _ENDS_ITEM[tag], _SCOPE)
-            node = _Node(tag, at)
-            at.parts.append(node)
-            nodes.append(node)
-            at = node
+            continue
+        if tag in _ENDS_PARAGRAPH:
+            at = _close(at, ("p",), _SCOPE)
+        elif tag in _ENDS_ITEM:
+            at = _close(at, _ENDS_ITEM[tag], _SCOPE)
+        outside = tag in _OUTSIDE or tag not in ("article", "main") and any(_NOTICE.search(x.strip("\"'")) for x in _NAMES.findall(token[4]))
+        if outside and token[4].endswith("/"):
+            at.parts.append(None)
+            continue
+        node = _Node(tag, at)
+        node.outside = outside
+        at.parts.append(node)
+        nodes.append(node)
+        at = node
     text(len(page))
-    return root, nodes
+    return nodes
+
+
+def _without_outside(nodes: list[_Node]) -> list[_Node]:
+    """The nodes that may belong to the article; the others are taken out of the tree."""
+    kept = set()
+    for node in nodes:  # parents come before their children
+        if not node.outside and (node.parent is None or node.parent in kept):
+            kept.add(node)
+            node.parts = [None if isinstance(x, _Node) and x.outside else x for x in node.parts]
+    return [node for node in nodes if node in kept]
 
 
 def _measure(nodes: list[_Node]) -> None:
@@ -146,7 +156,7 @@ def _blocks(node: _Node, out: list[str]) -> None:
 
 def main_text(page: str | None) -> str:
     """The article's text: one line per block, white space in a block as single blanks, empty if there is none."""
-    root, nodes = _tree(page or "")
+    nodes = _without_outside(_tree(page or ""))
     _measure(nodes)
     best = max(nodes, key=lambda n: n.total)
     path = [best]

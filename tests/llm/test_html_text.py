@@ -36,3 +36,11 @@ def test_broken_markup():
     assert main_text("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e &am") == "a\nb\nc\nd\ne &am"
     assert main_text("<article>a<nav>b</nav>c<script>d</article>") == "a\nc"
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
+
+
+def test_dropped_elements_end_with_what_holds_them():
+    assert main_text("<p class=promo>Subscribe<p>Article one two three") == "Article one two three"
+    assert main_text("<ul><li class=ad>Buy<li>One two three</ul>") == "One two three"
+    assert main_text("<div><nav>Menu</div><p>Article one two three</p>") == "Article one two three"
+    assert main_text("<head><title>T</title><body><p>Article one") == "Article one"
+    assert main_text("<article>One<div><form>Name <input></div><p>Two</article><aside>More") == "One\nTwo"
