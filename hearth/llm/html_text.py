@@ -8,6 +8,7 @@ from there up to the body is the threshold by which neighbours belong to it too.
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
@@ -21,14 +22,14 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-# Elements that never hold the article, and words in a class, id or role that say the same.
+# Elements that rarely hold the article, and whole names in a class, id or role that say the same.
 _OUTSIDE = frozenset("head nav header footer aside form button select menu dialog".split())
-_NOTICE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscribe|popup|modal|"
+_NOTICE_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscribe|popup|modal|"
     r"comments?|disqus|replies|respond|sidebar|side-bar|related|recommended|share|social|breadcrumbs?|pagination|pager|"
-    r"menu|nav|navigation|navbar|header|footer|masthead|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.I,
+    r"menu|nav|navigation|navbar|header|footer|masthead|complementary|contentinfo|search)"
 )
+_NOTICE = re.compile(rf"(?<!\S){_NOTICE_WORD}(?:[_-]{_NOTICE_WORD})*(?!\S)", re.I)
 # What a head may hold; anything else ends one left open.
 _IN_HEAD = frozenset("title base link meta".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,13 +46,13 @@ _SCOPE = frozenset("ul ol dl table article body section main div".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "links", "tags", "density", "total", "outside")
+    __slots__ = ("tag", "parent", "parts", "chars", "links", "tags", "density", "total", "outside", "named", "ended")
 
     def __init__(self, tag: str, parent: "_Node | None"):
         self.tag, self.parent, self.parts = tag, parent, []
         self.chars = self.links = self.tags = 0
         self.density = self.total = 0.0
-        self.outside = False
+        self.outside = self.named = self.ended = False
 
 
 def _close(at: _Node, tags: tuple[str, ...], scope: frozenset[str]) -> _Node:
@@ -82,7 +83,10 @@ def _tree(page: str) -> list[_Node]:
         if not tag or tag in ("html", "body"):
             continue
         if token[2]:
-            at = _close(at, (tag,), frozenset() if tag not in _INLINE else _SCOPE)
+            inner, at = at, _close(at, (tag,), frozenset() if tag not in _INLINE else _SCOPE)
+            while inner is not at:
+                ended, inner = inner, inner.parent
+                ended.ended = inner is at
             continue
         if tag in _VOID:
             at.tags += 1
@@ -92,12 +96,12 @@ def _tree(page: str) -> list[_Node]:
             at = _close(at, ("p",), _SCOPE)
         elif tag in _ENDS_ITEM:
             at = _close(at, _ENDS_ITEM[tag], _SCOPE)
-        outside = tag in _OUTSIDE or tag not in ("article", "main") and any(_NOTICE.search(x.strip("\"'")) for x in _NAMES.findall(token[4]))
-        if outside and token[4].endswith("/"):
+        named = tag not in ("article", "main") and any(_NOTICE.search(x.strip("\"'")) for x in _NAMES.findall(token[4]))
+        if (named or tag in _OUTSIDE) and token[4].endswith("/"):
             at.parts.append(None)
             continue
         node = _Node(tag, at)
-        node.outside = outside
+        node.named, node.outside = named, named or tag in _OUTSIDE
         at.parts.append(node)
         nodes.append(node)
         at = node
@@ -106,13 +110,38 @@ def _tree(page: str) -> list[_Node]:
 
 
 def _without_outside(nodes: list[_Node]) -> list[_Node]:
-    """The nodes that may belong to the article; the others are taken out of the tree."""
-    kept = set()
-    for node in nodes:  # parents come before their children
-        if not node.outside and (node.parent is None or node.parent in kept):
+    """The nodes that may belong to the article; the others are taken out of the tree.
+
+    An element marked as outside stays if no article or main element stands elsewhere
+    and it holds one. So does a form, an element marked by name only
+    or one never ended, if it holds most of the page's text besides links.
+    """
+    plain, articles = {}, {}
+    for node in reversed(nodes):  # children come after their parents
+        own = 0 if node.tag in ("a", "head") else sum(len(x.strip()) for x in node.parts if isinstance(x, str))
+        inner = [x for x in node.parts if isinstance(x, _Node)]
+        plain[node] = 0 if node.tag in ("a", "head") else own + sum(plain[x] for x in inner)
+        articles[node] = plain[node] if node.tag in ("article", "main") else sum(articles[x] for x in inner)
+    kept, dropped, free, reached = set(), [], False, [nodes[0]]
+    while reached:
+        while reached:
+            node = reached.pop()
             kept.add(node)
-            node.parts = [None if isinstance(x, _Node) and x.outside else x for x in node.parts]
-    return [node for node in nodes if node in kept]
+            free = free or node.tag in ("article", "main") and plain[node] > 0
+            for x in node.parts:
+                if isinstance(x, _Node) and x.outside:
+                    heapq.heappush(dropped, (-articles[x], -plain[x], len(kept), id(x), x))
+                elif isinstance(x, _Node):
+                    reached.append(x)
+        if dropped and not free:
+            holder = dropped[0][-1]
+            wraps = holder.tag == "form" or holder.named and holder.tag not in _OUTSIDE or not holder.ended
+            if holder.tag not in ("head", "select", "button") and (articles[holder] or wraps and 2 * plain[holder] > plain[nodes[0]]):
+                reached.append(heapq.heappop(dropped)[-1])
+    nodes = [node for node in nodes if node in kept]
+    for node in nodes:
+        node.parts = [None if isinstance(x, _Node) and x not in kept else x for x in node.parts]
+    return nodes
 
 
 def _measure(nodes: list[_Node]) -> None:

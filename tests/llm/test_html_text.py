@@ -44,3 +44,20 @@ def test_dropped_elements_end_with_what_holds_them():
     assert main_text("<div><nav>Menu</div><p>Article one two three</p>") == "Article one two three"
     assert main_text("<head><title>T</title><body><p>Article one") == "Article one"
     assert main_text("<article>One<div><form>Name <input></div><p>Two</article><aside>More") == "One\nTwo"
+
+
+def test_wrappers_keep_the_article():
+    text = "One two three four five, six seven eight nine ten."
+    around = "<nav><a href=/>Home</a></nav>", "<footer>Site</footer>"
+    for start, end in [
+        ('<div class="site-content has-sidebar">', "</div>"),
+        ('<div class="post no-comments">', "</div>"),
+        ('<div class="sidebar">', "</div>"),
+        ("<form action=page.aspx>", "</form>"),
+        ("<form><main>", "</main></form>"),
+        ("<header><article>", "</article></header>"),
+    ]:
+        assert main_text(f"{around[0]}{start}<p>{text}</p><div class=comments>Good</div>{end}{around[1]}") == text, start
+    comments = f'<div id="comments"><article>{text * 3}</article></div><div class="cookie-banner">{text * 9}</div>'
+    assert main_text(f"<form><article><p>{text}</p></article>{comments}</form>") == text
+    assert main_text(f"<p>{text}</p><footer>{text * 3}</footer>") == text
