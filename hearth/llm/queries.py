@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hearth.llm import decontamination, html_text, jaccard_join, license_scan, line_dedup, packing, quality, secret_scan, vector_search
+from hearth.llm import decontamination, html_text, jaccard_join, license_scan, line_dedup, packing, personal_data, quality, secret_scan, vector_search
 
 # Grades of documents, lowest first.
 JUNK, TOXIC, CLEAN = range(3)
@@ -82,3 +82,8 @@ def secret_places(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word shingles."""
     return jaccard_join.similar_documents(table(spark, sf_dir, "documents"))
+
+
+def personal_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(table(spark, sf_dir, "documents"))
