@@ -1,19 +1,20 @@
-"""Lenient JSON decoding into typed records, and JSON encoding of records.
+"""Decoding of JSON payloads into typed records, and JSON encoding of records.
 
 Device messages are written by many firmwares and are loose about types: numbers
 arrive as text ("97"), integers as fractions (97.9), and fields go missing. The
 decoder accepts what a tolerant object mapper accepts and flags the rest:
 
-* a missing, null or empty number decodes to 0;
-* numeric text is read as a number, a fraction for an integer is truncated;
-* unparsable numbers, booleans or nested values for a number, integer
-  overflow, nested records that are not objects, and unparsable dates are errors;
+* a text counts only if it is exactly one strict JSON object; white space around it is allowed;
+* a missing, null or blank number decodes to 0;
+* numeric text is read as a number; a JSON number's fraction is cut for an integer,
+  but the text "97.9" is no integer;
+* other text, booleans or nested values for a number, integer overflow, nested
+  records that are not objects, nested values for text, and unreadable dates are errors;
 * a JSON number or boolean for a text field is kept as its text;
-* unknown fields and wrong letter case are ignored.
+* unknown fields and wrong letter case are ignored, and of a repeated name the last value counts.
 
-It parses each document once with every leaf read as text (``from_json`` with a
-string-leaf schema), then casts the leaves with ``try_cast``. Parsing and the
-casts stay inside Catalyst expressions; there is no Python in the hot path.
+Each document is parsed once, into a variant that keeps the type of every value. All
+of it stays inside Catalyst expressions; there is no Python in the hot path.
 """
 
 from __future__ import annotations
@@ -22,46 +23,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
-# Strict JSON: double quotes only and no NaN tokens, as a standard object mapper reads it.
-STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-
-
-def text_leaf_schema(typed: T.StructType) -> T.StructType:
-    """The typed struct with every field read as raw text, plus a corrupt-record column."""
-    fields = [T.StructField(f.name, T.StringType()) for f in typed.fields]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
-
-
-def parse_strict(text: Column, typed: T.StructType) -> Column:
-    """Parse text into the string-leaf form of ``typed``; malformed text fills ``_corrupt``."""
-    return F.from_json(text, text_leaf_schema(typed), STRICT_JSON)
-
-
-def is_object(parsed: Column) -> Column:
-    """True when a ``parse_strict`` result came from one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+# Second element of the array in which a document is parsed: only there if the document ends where its text does.
+_END = "\x03"
 
 
 def one_object(text: Column) -> Column:
-    """Variant array holding the text's JSON object, or null unless the text is exactly one strict object.
+    """Variant array whose first element is the text's JSON object; null for other or malformed text.
 
-    The text is parsed as the only element of an array, so anything behind the object shows.
+    The parser stops behind the first complete value, so the text is put into an array with an end mark.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.rtrim(text).endswith("}"), parsed)
+    document = F.btrim(text, F.lit(" \t\r\n"))
+    return F.when(document.startswith("{"), F.try_parse_json(F.concat(F.lit("["), document, F.lit(',"\\u0003"]'))))
 
 
 def holds_one_object(parsed: Column) -> Column:
-    """True when a ``one_object`` result came from one JSON object."""
-    first = F.schema_of_variant(parsed).startswith("ARRAY<OBJECT")
-    return F.coalesce(first & F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.lit(False))
+    """True when a ``one_object`` result came from exactly one JSON object."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _END, F.lit(False))
 
 
 def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -75,115 +52,91 @@ def with_parsed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(parsed)))
 
 
-def _blank(raw: str) -> str:
-    return f"({raw} IS NULL OR trim({raw}) = '')"
-
-
-def _int_sql(raw: str) -> tuple[str, str]:
-    """Integer from raw JSON text: 0 when blank, fractions truncated, else an error."""
-    cast = f"try_cast(try_cast({raw} AS DOUBLE) AS INT)"
-    return f"CASE WHEN {_blank(raw)} THEN 0 ELSE {cast} END", f"(NOT {_blank(raw)} AND {cast} IS NULL)"
-
+def _pattern(text: str) -> str:
+    """A number or date in a text value may stand between blanks: any character up to the space."""
+    return f"^[\\\\x00-\\\\x20]*({text})[\\\\x00-\\\\x20]*$"
 
-def _long_sql(raw: str) -> tuple[str, str]:
-    cast = f"try_cast(try_cast({raw} AS DOUBLE) AS BIGINT)"
-    return f"CASE WHEN {_blank(raw)} THEN CAST(0 AS BIGINT) ELSE {cast} END", f"(NOT {_blank(raw)} AND {cast} IS NULL)"
-
-
-def _double_sql(raw: str) -> tuple[str, str]:
-    """Double from raw JSON text: 0.0 when blank, numeric text accepted, else an error."""
-    cast = f"try_cast({raw} AS DOUBLE)"
-    return f"CASE WHEN {_blank(raw)} THEN CAST(0 AS DOUBLE) ELSE {cast} END", f"(NOT {_blank(raw)} AND {cast} IS NULL)"
 
+_BLANK = _pattern("")
+_WHOLE = _pattern("[+-]?[0-9]+")
+_NUMBER = _pattern("[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?(INF|Infinity)")
+_ISO_DATE = _pattern("[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)? ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?")
 
 # Epoch milliseconds of the first moment of year 1 and of year 10000.
 FIRST_MILLIS, END_MILLIS = -62_135_596_800_000, 253_402_300_800_000
 
 
-def _timestamp_sql(raw: str) -> tuple[str, str]:
-    """Date from raw JSON text: epoch milliseconds when all digits, else ISO-8601 text.
+def _value_sql(raw: str, path: str, dtype: T.DataType) -> str:
+    """SQL of a typed field; null where it is missing, blank or unreadable.
 
-    Blank text and milliseconds outside years 1 to 9999 are null.
+    ``raw`` is the field's value as text; ``path`` the SQL of the field as a variant, asked
+    for its JSON type only where the text leaves that open.
     """
-    digits, millis = f"{raw} RLIKE '^-?[0-9]+$'", f"try_cast({raw} AS BIGINT)"
-    value = (f"CASE WHEN {_blank(raw)} THEN CAST(NULL AS TIMESTAMP) "
-             f"WHEN {digits} THEN CASE WHEN {millis} >= {FIRST_MILLIS} AND {millis} < {END_MILLIS} "
-             f"THEN timestamp_millis({millis}) END "
-             f"ELSE try_to_timestamp({raw}) END")
-    return value, f"(NOT {_blank(raw)} AND NOT {digits} AND ({value}) IS NULL)"
-
-
-def _leaf_sql(raw: str, dtype: T.DataType) -> tuple[str, str]:
-    if isinstance(dtype, T.IntegerType):
-        return _int_sql(raw)
-    if isinstance(dtype, T.LongType):
-        return _long_sql(raw)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return _double_sql(raw)
-    if isinstance(dtype, T.TimestampType):
-        return _timestamp_sql(raw)
+    json_type = f"schema_of_variant({path})"
     if isinstance(dtype, T.StringType):
-        return raw, "false"
+        return f"CASE WHEN left({raw}, 1) NOT IN ('{{', '[') OR {json_type} NOT RLIKE '^(OBJECT|ARRAY)<' THEN {raw} END"
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        name = dtype.typeName()
+        return (f"CASE WHEN {raw} RLIKE '{_WHOLE}' THEN try_cast({raw} AS {name}) "
+                f"WHEN {json_type} NOT IN ('STRING', 'BOOLEAN') THEN try_cast(try_cast({raw} AS DOUBLE) AS {name}) END")
+    if isinstance(dtype, T.DoubleType):
+        return f"CASE WHEN {raw} RLIKE '{_NUMBER}' THEN try_cast({raw} AS DOUBLE) END"
+    if isinstance(dtype, T.TimestampType):
+        return (f"CASE WHEN {raw} RLIKE '{_WHOLE}' THEN CASE WHEN try_cast({raw} AS BIGINT) BETWEEN {FIRST_MILLIS} AND {END_MILLIS - 1} "
+                f"THEN timestamp_millis(try_cast({raw} AS BIGINT)) END "
+                f"WHEN {raw} RLIKE '{_ISO_DATE}' THEN try_to_timestamp({raw}) END")
     raise TypeError(f"unsupported leaf type {dtype}")
 
 
-def _field(column: str, name: str) -> str:
-    return f"`{column}`.`{name}`"
-
-
-def _object_sql(column: str) -> str:
-    return f"(`{column}` IS NOT NULL AND `{column}`.`{CORRUPT}` IS NULL)"
-
+def _field_sql(raw: str, value: str, dtype: T.DataType) -> tuple[str, str]:
+    """SQL of a field as the record holds it, from its text and its typed value, and of its error flag."""
+    if isinstance(dtype, T.StringType):
+        return value, f"({raw} IS NOT NULL AND {value} IS NULL)"
+    unread = f"({value} IS NULL AND {raw} IS NOT NULL AND {raw} NOT RLIKE '{_BLANK}')"
+    if isinstance(dtype, T.TimestampType):  # whole numbers beyond the calendar are no errors
+        in_calendar = f"CASE WHEN unix_millis({value}) >= {FIRST_MILLIS} THEN {value} END"
+        return in_calendar, f"({unread} AND {raw} NOT RLIKE '{_WHOLE}')"
+    return f"coalesce({value}, CAST(0 AS {dtype.typeName()}))", unread
 
-def _record_sql(raw: str, typed: T.StructType) -> tuple[str, str]:
-    """SQL of the typed record built from the string-leaf parse in column ``raw``, and of its error flag.
 
-    Nested records were parsed into columns ``raw_<field>``. Every leaf is cast
-    with ``try_cast``: a missing or blank number is 0, anything that does not
-    cast is an error, and a nested value that is not an object is an error.
-    """
-    values, errors = [], [f"NOT {_object_sql(raw)}"]
-    for f in typed.fields:
-        leaf = _field(raw, f.name)
-        if isinstance(f.dataType, T.StructType):
-            sub = f"{raw}_{f.name}"
-            parts, sub_errors = [], []
-            for g in f.dataType.fields:
-                v, b = _leaf_sql(_field(sub, g.name), g.dataType)
-                parts.append(f"'{g.name}', {v}")
-                sub_errors.append(f"coalesce({b}, true)")
-            values.append(f"'{f.name}', CASE WHEN {leaf} IS NOT NULL THEN named_struct({', '.join(parts)}) END")
-            errors.append(f"({leaf} IS NOT NULL AND (NOT startswith({leaf}, '{{') OR NOT {_object_sql(sub)} "
-                          f"OR {' OR '.join(sub_errors)}))")
-        else:
-            v, b = _leaf_sql(leaf, f.dataType)
-            values.append(f"'{f.name}', {v}")
-            errors.append(f"coalesce({b}, true)")
-    return f"named_struct({', '.join(values)})", " OR ".join(f"({e})" for e in errors)
+def _as_text(typed: T.StructType) -> str:
+    """The record's type with every value as text and nested records as variants."""
+    kinds = [(f.name, "VARIANT" if isinstance(f.dataType, T.StructType) else "STRING") for f in typed.fields]
+    return f"STRUCT<{', '.join(f'{name}: {kind}' for name, kind in kinds)}>"
 
 
 def decode_json(df: DataFrame, text_col: str, typed: T.StructType, out: str) -> DataFrame:
-    """Add ``out`` (the typed record) and ``out + '_error'`` (True when text is not a valid record).
+    """Add ``out`` (the typed record), ``out + '_error'`` and ``out + '_object'``.
 
-    ``out`` is null when the text is null or invalid. Each document is parsed
-    once, nested records from their own raw text, each inside a one-row
-    generator; the casts are then two SQL expressions over the parsed columns.
+    ``_error`` is true when the text is not a valid record, and then ``out`` is null;
+    ``_object`` is true when it is at least exactly one JSON object. Each document is parsed
+    once, its texts are taken from the parsed form once, and typed once, each step inside a
+    one-row generator.
     """
-    raw = f"__{out}_raw"
-    staged = with_parsed(df, {raw: parse_strict(F.col(text_col), typed)})
-    nested = [f for f in typed.fields if isinstance(f.dataType, T.StructType)]
-    if nested:
-        staged = with_parsed(staged, {
-            f"{raw}_{f.name}": F.when(F.col(raw)[f.name].startswith("{"),
-                                      parse_strict(F.col(raw)[f.name], f.dataType))
-            for f in nested
-        })
-    record, error = _record_sql(raw, typed)
-    drop = [raw] + [f"{raw}_{f.name}" for f in nested]
+    parsed, raw, read = f"__{out}_parsed", f"__{out}_raw", f"__{out}_read"
+    records = {"": typed} | {f.name: f.dataType for f in typed.fields if isinstance(f.dataType, T.StructType)}
+    texts, values, built, errors = {}, [], {}, [f"NOT {out}_object"]
+    for name, record in records.items():
+        own, path = f"{raw}_{name}", f"$[0].{name}".rstrip(".")
+        texts[own] = F.expr(f"CASE WHEN {out}_object THEN try_variant_get({parsed}, '{path}', '{_as_text(record)}') END")
+        fields, wrong = {}, []
+        for f in record.fields:
+            if f.name in built or name == "" and f.name in records:
+                continue
+            text, value = f"{own}.{f.name}", f"{name}_{f.name}"
+            values.append(f"'{value}', {_value_sql(text, f"try_variant_get({parsed}, '{path}.{f.name}', 'variant')", f.dataType)}")
+            fields[f.name], error = _field_sql(text, f"{read}.{value}", f.dataType)
+            wrong.append(error)
+        built[name], held = fields, f"{raw}_.{name} IS NOT NULL AND NOT is_variant_null({raw}_.{name})"
+        errors.append(" OR ".join(wrong) if name == "" else f"({held} AND ({own} IS NULL OR {' OR '.join(wrong)}))")
+    struct = lambda fields: f"named_struct({', '.join(f"'{k}', {v}" for k, v in fields.items())})"
+    whole = {f.name: built[""].get(f.name) or f"CASE WHEN {raw}_{f.name} IS NOT NULL THEN {struct(built[f.name])} END" for f in typed.fields}
+    staged = with_parsed(df, {parsed: one_object(F.col(text_col))}).withColumn(f"{out}_object", holds_one_object(F.col(parsed)))
+    staged = with_parsed(with_parsed(staged, texts), {read: F.expr(f"named_struct({', '.join(values)})")})
     return (
-        staged.withColumn(f"{out}_error", F.expr(error))
-        .withColumn(out, F.expr(f"CASE WHEN NOT `{out}_error` THEN {record} END"))
-        .drop(*drop)
+        staged.withColumn(f"{out}_error", F.expr(" OR ".join(errors)))
+        .withColumn(out, F.expr(f"CASE WHEN NOT `{out}_error` THEN {struct(whole)} END"))
+        .drop(parsed, read, *texts)
     )
 
 

@@ -19,7 +19,7 @@ def decode_temperature_payloads(routed: DataFrame) -> DataFrame:
     text = F.when(F.col("route") == "temperature", F.col("inner_payload"))
     out = decode_json(routed.withColumn("__temperature_text", text), "__temperature_text",
                       schemas.TEMPERATURE_READING, "temperature_reading")
-    return out.drop("__temperature_text").withColumnRenamed("temperature_reading_error", "temperature_error")
+    return out.drop("__temperature_text", "temperature_reading_object").withColumnRenamed("temperature_reading_error", "temperature_error")
 
 
 def decode_meter_payloads(routed: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def decode_meter_payloads(routed: DataFrame) -> DataFrame:
     text = F.when(F.col("route") == "meter", F.col("inner_payload"))
     out = decode_json(routed.withColumn("__meter_text", text), "__meter_text",
                       schemas.METER_READING, "meter_reading")
-    return out.drop("__meter_text").withColumnRenamed("meter_reading_error", "meter_error")
+    return out.drop("__meter_text", "meter_reading_object").withColumnRenamed("meter_reading_error", "meter_error")
 
 
 def decode_topic_values(topic: DataFrame, typed, out: str = "reading") -> DataFrame:
-    """Decode the value of every row of a republished topic (temperature, meter or power)."""
+    """Decode the value of every row of a republished topic (temperature, meter or power), as ``decode_json`` does."""
     return decode_json(topic.withColumn("__text", F.col("value").cast("string")), "__text", typed, out).drop("__text")

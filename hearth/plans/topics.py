@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth import schemas
-from hearth.functions.json_codec import holds_one_object, one_object, with_parsed
 from hearth.functions.scalars import kwh_to_wh, utc_day
 from hearth.operators.decode import decode_topic_values
 from hearth.operators.readings import METER_FIELDS
@@ -57,15 +56,15 @@ def checked_topic(messages: DataFrame, name: str) -> DataFrame:
     object), bad_field (a field is not of its type) and, for room readings, null_key.
     """
     own = messages.filter(F.col("topic") == name).dropDuplicates(schemas.MESSAGE_ID)
-    parsed = with_parsed(decode_topic_values(own, TOPIC_RECORDS[name]), {"__whole": one_object(F.col("value").cast("string"))})
+    parsed = decode_topic_values(own, TOPIC_RECORDS[name])
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(~holds_one_object(F.col("__whole")), "bad_json")
+        .when(~F.col("reading_object"), "bad_json")
         .when(F.col("reading_error"), "bad_field")
     )
     if name == TEMPERATURE_TOPIC:
         reason = reason.when(F.col("key").isNull(), "null_key")
-    return parsed.withColumn("reason", reason).drop("__whole", "reading_error")
+    return parsed.withColumn("reason", reason).drop("reading_object", "reading_error")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

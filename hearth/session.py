@@ -14,8 +14,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC day and hour boundaries, and AQE to size shuffles.
+# Settings every job relies on: UTC day and hour boundaries, the last of a JSON object's
+# repeated names to count, and AQE to size shuffles.
 REQUIRED_CONF = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

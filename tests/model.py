@@ -45,10 +45,9 @@ class Bad(Exception):
     pass
 
 
-def _num_text(v):
-    if isinstance(v, bool) or isinstance(v, (dict, list)):
-        raise Bad()
-    return v
+BLANKS = "".join(map(chr, range(33)))
+NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?(INF|Infinity)")
+ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)? ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?")
 
 
 def coerce(v, kind):
@@ -58,46 +57,36 @@ def coerce(v, kind):
         if not isinstance(v, dict):
             raise Bad()
         return decode_obj(v, kind)
+    if isinstance(v, (dict, list)):
+        raise Bad()
     if kind == "str":
-        if v is None:
-            return None
-        if isinstance(v, bool):
-            return "true" if v else "false"
-        if isinstance(v, (dict, list)):
-            return json.dumps(v, separators=(",", ":"))
-        return str(v)
-    if kind in ("int", "long", "float"):
-        if v is None or v == "":
-            return 0.0 if kind == "float" else 0
-        v = _num_text(v)
-        try:
-            x = float(v)
-        except (TypeError, ValueError):
-            raise Bad()
-        if kind == "float":
-            return x
-        if math.isnan(x) or math.isinf(x):
-            raise Bad()
-        i = int(x)
-        limit = 2**31 if kind == "int" else 2**63
-        if not -limit <= i < limit:
+        return {True: "true", False: "false"}[v] if isinstance(v, bool) else None if v is None else str(v)
+    if isinstance(v, bool):
+        raise Bad()
+    text = v.strip(BLANKS) if isinstance(v, str) else v
+    if text is None or text == "":
+        return {"float": 0.0, "date": None}.get(kind, 0)
+    if kind == "float":
+        if isinstance(text, str) and not NUMBER.fullmatch(text):
             raise Bad()
-        return i
+        return float(text.replace("INF", "inf") if isinstance(text, str) else text)
     if kind == "date":
-        if v is None or v == "":
-            return None
-        if isinstance(v, bool) or isinstance(v, (dict, list, float)):
+        if isinstance(text, int) or isinstance(text, str) and re.fullmatch(r"[+-]?[0-9]+", text):
+            millis = int(text)
+            return EPOCH + dt.timedelta(milliseconds=millis) if -62_135_596_800_000 <= millis < 253_402_300_800_000 else None
+        if isinstance(text, float) or not ISO_DATE.fullmatch(text):
             raise Bad()
-        if isinstance(v, int) or re.fullmatch(r"-?[0-9]+", v):
-            return EPOCH + dt.timedelta(milliseconds=int(v))
         try:
-            t = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
+            t = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
         except ValueError:
             raise Bad()
-        if t.tzinfo is None:
-            t = t.replace(tzinfo=UTC)
-        return t.astimezone(UTC)
-    raise AssertionError(kind)
+        return (t if t.tzinfo else t.replace(tzinfo=UTC)).astimezone(UTC)
+    if isinstance(text, str) and not re.fullmatch(r"[+-]?[0-9]+", text) or isinstance(text, float) and not math.isfinite(text):
+        raise Bad()
+    limit = 2**31 if kind == "int" else 2**63
+    if not -limit <= int(text) < limit:
+        raise Bad()
+    return int(text)
 
 
 def decode_obj(o, spec):
