@@ -110,8 +110,7 @@ def decode_json(df: DataFrame, text_col: str, typed: T.StructType, out: str) ->
 
     ``_error`` is true when the text is not a valid record, and then ``out`` is null;
     ``_object`` is true when it is at least exactly one JSON object. Each document is parsed
-    once, its texts are taken from the parsed form once, and typed once, each step inside a
-    one-row generator.
+    once and its texts are taken from the parsed form once, each step inside a one-row generator.
     """
     parsed, raw, read = f"__{out}_parsed", f"__{out}_raw", f"__{out}_read"
     records = {"": typed} | {f.name: f.dataType for f in typed.fields if isinstance(f.dataType, T.StructType)}
@@ -132,7 +131,7 @@ def decode_json(df: DataFrame, text_col: str, typed: T.StructType, out: str) ->
     struct = lambda fields: f"named_struct({', '.join(f"'{k}', {v}" for k, v in fields.items())})"
     whole = {f.name: built[""].get(f.name) or f"CASE WHEN {raw}_{f.name} IS NOT NULL THEN {struct(built[f.name])} END" for f in typed.fields}
     staged = with_parsed(df, {parsed: one_object(F.col(text_col))}).withColumn(f"{out}_object", holds_one_object(F.col(parsed)))
-    staged = with_parsed(with_parsed(staged, texts), {read: F.expr(f"named_struct({', '.join(values)})")})
+    staged = with_parsed(staged, texts).withColumn(read, F.expr(f"named_struct({', '.join(values)})"))
     return (
         staged.withColumn(f"{out}_error", F.expr(" OR ".join(errors)))
         .withColumn(out, F.expr(f"CASE WHEN NOT `{out}_error` THEN {struct(whole)} END"))
