@@ -17,10 +17,18 @@ from hearth.operators.windows import DEFAULT_MINUTES, with_window
 
 
 def with_lateness(readings: DataFrame, minutes: int = DEFAULT_MINUTES, grace_seconds: int = 0,
-                  bucket_width: int = OFFSET_BUCKET) -> DataFrame:
-    """Add window bounds, ``stream_time`` and ``late`` to distinct readings."""
+                  bucket_width: int = OFFSET_BUCKET, earlier: DataFrame | None = None) -> DataFrame:
+    """Add window bounds, ``stream_time`` and ``late`` to distinct readings.
+
+    ``earlier(topic, partition, last_ts)`` is the stream time that each feed partition had
+    reached before these readings, where they are only a part of the feed.
+    """
     timed = running_max_before(with_window(readings, minutes), ["topic", "partition"], ["offset"], "ts",
                                offset_bucket(F.col("offset"), bucket_width), "stream_time")
+    if earlier is not None:
+        reached = earlier.select("topic", "partition", "last_ts")
+        timed = timed.join(reached, ["topic", "partition"], "left").withColumn(
+            "stream_time", F.greatest("stream_time", "last_ts")).drop("last_ts")
     closes = F.col("window_end") + F.make_dt_interval(secs=F.lit(int(grace_seconds)))
     late = F.coalesce(closes <= F.col("stream_time"), F.lit(False))
     return timed.withColumn("late", late)

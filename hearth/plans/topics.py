@@ -92,28 +92,33 @@ def rejected_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_topics(messages: DataFrame, folder: str) -> None:
-    """Add the messages of the temperature and power topics to the tables below ``folder``.
+def load_topic(messages: DataFrame, name: str, folder: str) -> None:
+    """Add the messages of the topic ``name`` to its table below ``folder``.
 
     Messages that cannot be loaded go to ``folder``/quarantine with their reason. Each
     (topic, partition, offset) is added once, however often the same input is loaded.
     """
     r = F.col("reading")
-    columns = {
+    table, fields = {
         TEMPERATURE_TOPIC: ("temperatures", [
             F.col("key").cast("string").alias("room"), r.battery.alias("battery"), r.humidity.alias("humidity"),
             r.temperature.alias("temperature"), r.linkquality.alias("link_quality"), r.voltage.alias("voltage")]),
         POWER_TOPIC: ("power", [
             r.currentSummDeliveredWh.alias("current_summ_delivered"), r.powerConsumedWh.alias("power_consumed"),
             r.apparentPower.alias("apparent_power")]),
-    }
-    for name, (table, fields) in columns.items():
-        checked = checkpointed(checked_topic(messages, name))
-        day = utc_day(F.col("timestamp")).alias("day")
-        rows = checked.filter("reason is null").select(*schemas.MESSAGE_ID, F.col("timestamp").alias("observed_at"), *fields, day)
-        append_new(rows, f"{folder}/{table}", schemas.MESSAGE_ID, "day")
-        bad = checked.filter("reason is not null").select(*schemas.MESSAGE_ID, "timestamp", "reason", "key", "value", day)
-        append_new(bad, f"{folder}/{QUARANTINE}", schemas.MESSAGE_ID, "day")
+    }[name]
+    checked = checkpointed(checked_topic(messages, name))
+    day = utc_day(F.col("timestamp")).alias("day")
+    rows = checked.filter("reason is null").select(*schemas.MESSAGE_ID, F.col("timestamp").alias("observed_at"), *fields, day)
+    append_new(rows, f"{folder}/{table}", schemas.MESSAGE_ID, "day")
+    bad = checked.filter("reason is not null").select(*schemas.MESSAGE_ID, "timestamp", "reason", "key", "value", day)
+    append_new(bad, f"{folder}/{QUARANTINE}", schemas.MESSAGE_ID, "day")
+
+
+def load_topics(messages: DataFrame, folder: str) -> None:
+    """Load the temperature and power topics among ``messages`` into their tables, as :func:`load_topic` does."""
+    for name in (TEMPERATURE_TOPIC, POWER_TOPIC):
+        load_topic(messages, name, folder)
 
 
 def topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hearth.plans import tables
 from hearth.session import run_folder
-from hearth.sources.feed import table_path
-from hearth.streaming import queries as q
+from hearth.sources.feed import POWER_TOPIC, TEMPERATURE_TOPIC, table_path
+from hearth.streaming import grace, queries as q
 
 
 def _run(start, runs: int = 2) -> list:
@@ -49,29 +49,26 @@ def meter_normalise_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature topic streamed into the temperatures table, exactly once across a restart."""
     root = run_folder(spark, "temperature-consumer-stream")
-    src, out, ck = (table_path(spark, data_dir, tables.TEMPERATURE_MESSAGES), q.folder(root, "temperatures"),
-                    q.folder(root, "checkpoint"))
-    _run(lambda: q.start_topic_consumer(spark, src, out, ck, q.temperature_topic_rows))
-    return spark.read.parquet(out).select(*q.TEMPERATURE_COLUMNS)
+    src, ck = table_path(spark, data_dir, tables.TEMPERATURE_MESSAGES), q.folder(root, "checkpoint")
+    _run(lambda: q.start_topic_consumer(spark, src, TEMPERATURE_TOPIC, root, ck))
+    return spark.read.parquet(q.folder(root, "temperatures")).select(*q.TEMPERATURE_COLUMNS)
 
 
 def power_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power topic streamed into the power table, exactly once across a restart."""
     root = run_folder(spark, "power-consumer-stream")
-    src, out, ck = (table_path(spark, data_dir, tables.POWER_MESSAGES), q.folder(root, "power"),
-                    q.folder(root, "checkpoint"))
-    _run(lambda: q.start_topic_consumer(spark, src, out, ck, q.power_topic_rows))
-    return spark.read.parquet(out).select("observed_at", "current_summ_delivered", "power_consumed",
+    src, ck = table_path(spark, data_dir, tables.POWER_MESSAGES), q.folder(root, "checkpoint")
+    _run(lambda: q.start_topic_consumer(spark, src, POWER_TOPIC, root, ck))
+    return spark.read.parquet(q.folder(root, "power")).select("observed_at", "current_summ_delivered", "power_consumed",
                                           "apparent_power")
 
 
 POWER_COLUMNS = ["observed_at", "current_summ_delivered", "power_consumed", "apparent_power"]
 
 
-def record_stream_metrics(spark: SparkSession, finished: list, path: str) -> None:
+def record_stream_metrics(spark: SparkSession, finished: list, totals: q.StreamTotals, path: str) -> None:
     """Write one row per run of a stream: micro-batches, input rows and readings dropped as late."""
-    rows = [(i, len(query.recentProgress), sum(int(p.numInputRows) for p in query.recentProgress),
-             q.late_rows_dropped(query)) for i, query in enumerate(finished)]
+    rows = [(i, *totals.of(query)) for i, query in enumerate(finished)]
     spark.createDataFrame(rows, "run INT, batches INT, input_rows BIGINT, dropped_as_late BIGINT").write.mode(
         "overwrite").parquet(path)
 
@@ -84,9 +81,10 @@ def power_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = run_folder(spark, "power-rollup-stream")
     out, ck = q.folder(root, "power"), q.folder(root, "checkpoint")
-    finished = _run(lambda: q.start_power_stream(
-        q.stream_meter_readings(q.feed_stream(spark, data_dir, tables.DEVICE_FEED)), out, ck))
-    record_stream_metrics(spark, finished, q.folder(root, "metrics"))
+    with q.stream_totals(spark) as totals:
+        finished = _run(lambda: q.start_power_stream(
+            q.stream_meter_readings(q.feed_stream(spark, data_dir, tables.DEVICE_FEED)), out, ck))
+        record_stream_metrics(spark, finished, totals, q.folder(root, "metrics"))
     return spark.read.parquet(out).select(*POWER_COLUMNS)
 
 
@@ -119,7 +117,15 @@ def dedup_consecutive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = q.folder(root, "kept"), q.folder(root, "checkpoint")
     _run(lambda: q.start_dedup_stream(q.stream_meter_readings(q.feed_stream(spark, data_dir, tables.DEVICE_FEED)),
                                       out, ck))
-    return spark.read.parquet(out).select("partition", "offset", "meter", "ts", "current_summ_delivered")
+    return q.kept_readings(spark.read.parquet(out))
+
+
+def power_rollup_with_grace(spark: SparkSession, data_dir: str, grace_minutes: int = 30) -> DataFrame:
+    """Power windows of a stream that waits ``grace_minutes`` for late readings and counts those that came later still."""
+    root = run_folder(spark, "power-grace-stream")
+    readings = lambda: q.stream_meter_readings(q.feed_stream(spark, data_dir, tables.DEVICE_FEED))
+    _run(lambda: grace.start_graced_power(readings(), root, q.folder(root, "checkpoint"), grace_minutes))
+    return grace.graced_windows(spark, root)
 
 
 def telemetry_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,21 @@ checkpointed file sink.
 from __future__ import annotations
 
 import os
+import threading
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from hearth import schemas
 from hearth.functions.scalars import kwh_to_wh, utc_day
 from hearth.operators.readings import METER_FIELDS
 from hearth.operators.validation import classify, routed_readings
 from hearth.operators.windows import DEFAULT_MINUTES, window_of
-from hearth.sources.feed import read_topic_stream
+from hearth.sources.feed import METER_TOPIC, read_topic_stream
 from hearth.sources.sinks import append_new
 
 IDENTITY = schemas.MESSAGE_ID
@@ -87,8 +91,8 @@ def meter_batch_records(classified: DataFrame) -> DataFrame:
     rows = classified.filter((F.col("route") == "meter") & F.col("reason").isNull())
     reading = F.col("meter_reading")
     value = F.struct(*[reading[f].alias(f) for f in METER_FIELDS])
-    return rows.select(*IDENTITY, F.lit(METER_KEY).alias("key"), encode_json(value).alias("value"),
-                       "timestamp").withColumn("day", utc_day(F.col("timestamp")))
+    return rows.select(F.lit(METER_TOPIC).alias("topic"), "partition", "offset", F.lit(METER_KEY).alias("key"),
+                       encode_json(value).alias("value"), "timestamp").withColumn("day", utc_day(F.col("timestamp")))
 
 
 def start_meter_normalise(spark: SparkSession, feed_path: str, topic_path: str, quarantine_path: str,
@@ -148,39 +152,20 @@ def read_readings_stream(spark: SparkSession, readings_path: str) -> DataFrame:
     return spark.readStream.schema(READINGS_SCHEMA).parquet(readings_path).drop("day")
 
 
-def start_topic_consumer(spark: SparkSession, topic_path: str, table_path: str, checkpoint: str, rows_of,
+def start_topic_consumer(spark: SparkSession, topic_path: str, name: str, folder: str, checkpoint: str,
                          available_now: bool = True, processing_time: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream a republished topic into a table; ``rows_of`` maps a batch to rows with identity."""
+    """Stream the republished topic ``name`` into its table below ``folder``, unreadable messages into quarantine there."""
+    from hearth.plans.topics import load_topic
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        append_new(rows_of(batch).withColumn("day", utc_day(F.col("observed_at"))), table_path, IDENTITY, "day")
+        load_topic(batch, name, folder)
 
     stream = read_topic_stream(spark, topic_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
-def temperature_topic_rows(batch: DataFrame) -> DataFrame:
-    from hearth.plans.topics import decoded_topic
-
-    r = F.col("reading")
-    return decoded_topic(batch, schemas.TEMPERATURE_READING, "quarantine").select(
-        *IDENTITY, F.col("timestamp").alias("observed_at"), F.col("key").cast("string").alias("room"),
-        r.battery.alias("battery"), r.humidity.alias("humidity"), r.temperature.alias("temperature"),
-        r.linkquality.alias("link_quality"), r.voltage.alias("voltage"))
-
-
-def power_topic_rows(batch: DataFrame) -> DataFrame:
-    from hearth.plans.topics import decoded_topic
-
-    r = F.col("reading")
-    return decoded_topic(batch, schemas.POWER_MEASUREMENT, "quarantine").select(
-        *IDENTITY, F.col("timestamp").alias("observed_at"),
-        r.currentSummDeliveredWh.alias("current_summ_delivered"), r.powerConsumedWh.alias("power_consumed"),
-        r.apparentPower.alias("apparent_power"))
-
-
 # ---------------------------------------------------------------- windowed power streams
 
 
@@ -236,25 +221,65 @@ def start_power_stream(readings: DataFrame, table_path: str, checkpoint: str, ke
     return _trigger(writer, available_now, processing_time).start()
 
 
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Readings the stream dropped as late, summed over its recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+class StreamTotals(StreamingQueryListener):
+    """Adds up every progress report of the streams that run while it is attached.
+
+    A query itself only remembers its latest reports.
+    """
+
+    def __init__(self):
+        self.batches, self.input_rows, self.dropped_as_late = Counter(), Counter(), Counter()
+        self._ended = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        run = str(progress.runId)
+        self.batches[run] += 1
+        self.input_rows[run] += int(progress.numInputRows)
+        self.dropped_as_late[run] += sum(int(op.numRowsDroppedByWatermark) for op in progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def of(self, query: StreamingQuery, patience: float = 60) -> tuple[int, int, int]:
+        """Micro-batches, input rows and rows dropped as late of a finished query; reports arrive a little after its end."""
+        run = str(query.runId)
+        if not self._ended[run].wait(patience):
+            raise TimeoutError(f"no final report of stream {run}")
+        return self.batches[run], self.input_rows[run], self.dropped_as_late[run]
+
+
+@contextmanager
+def stream_totals(spark: SparkSession) -> Iterator[StreamTotals]:
+    """Totals of all streams that run inside the ``with`` block."""
+    totals = StreamTotals()
+    spark.streams.addListener(totals)
+    try:
+        yield totals
+    finally:
+        spark.streams.removeListener(totals)
 
 
 # ---------------------------------------------------------------- consecutive de-duplication
 
 
-DEDUP_OUTPUT = "partition INT, offset BIGINT, meter STRING, ts TIMESTAMP, current_summ_delivered DOUBLE, topic STRING"
-DEDUP_STATE = "last_kwh DOUBLE, last_offset BIGINT"
+DEDUP_OUTPUT = ("partition INT, offset BIGINT, meter STRING, ts TIMESTAMP, current_summ_delivered DOUBLE, topic STRING, "
+                "compared_with BIGINT, kept BOOLEAN")
+DEDUP_STATE = "offsets ARRAY<BIGINT>, kwh ARRAY<DOUBLE>, times ARRAY<BIGINT>, cut BOOLEAN"
 
 
 def consecutive_dedup_stream(readings: DataFrame) -> DataFrame:
-    """Stream of readings kept by consecutive de-duplication, per meter serial and feed partition."""
+    """Stream of decisions of the consecutive de-duplication, per meter serial and feed partition.
+
+    A reading that arrives out of order can change the decision on a later one, which is
+    then told again; :func:`kept_readings` takes the last word on each.
+    """
     from pyspark import cloudpickle
 
     from hearth.streaming import dedup_state
@@ -263,7 +288,13 @@ def consecutive_dedup_stream(readings: DataFrame) -> DataFrame:
     keyed = readings.select("partition", "offset", F.col("meter_serial_number").alias("meter"), "ts",
                             "current_summ_delivered", "topic")
     return keyed.groupBy("meter", "topic", "partition").applyInPandasWithState(
-        dedup_state.keep_changed_indexes, DEDUP_OUTPUT, DEDUP_STATE, "append", "NoTimeout")
+        dedup_state.decide_changed_indexes, DEDUP_OUTPUT, DEDUP_STATE, "append", "NoTimeout")
+
+
+def kept_readings(decisions: DataFrame) -> DataFrame:
+    """The readings that the de-duplication keeps, each once, from the table of its decisions."""
+    last = decisions.groupBy(*IDENTITY).agg(F.max_by(F.struct("meter", "ts", "current_summ_delivered", "kept"), "compared_with").alias("last"))
+    return last.filter("last.kept").select("partition", "offset", "last.meter", "last.ts", "last.current_summ_delivered")
 
 
 def start_dedup_stream(readings: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,

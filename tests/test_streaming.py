@@ -9,7 +9,7 @@ from hearth.operators.dedup import keep_changed
 from hearth.operators.readings import meter_readings, temperature_readings
 from hearth.operators.windows import aggregate_windows, closed_only, power_rows
 from hearth.streaming import queries as q
-from tests.feedrows import feed, message, meter
+from tests.feedrows import at, feed, message, meter
 
 LINKY = "zigbee2mqtt/linky"
 
@@ -101,26 +101,64 @@ def test_dedup_stream_keeps_state_across_restart_and_sorts_each_batch(spark, wor
         if name.endswith(".parquet"):
             os.link(os.path.join(path, name), os.path.join(src, f"zz-{name}"))
     run(start)
-    kept = sorted(r.offset for r in spark.read.parquet(out).collect())
+    kept = sorted(r.offset for r in q.kept_readings(spark.read.parquet(out)).collect())
     assert kept == [0, 2, 4]
     batch = sorted(r.offset for r in keep_changed(meter_readings(feed(spark, rows), "quarantine")).collect())
     assert kept == batch
 
 
-def test_watermark_reports_dropped_late_reading(spark, workdir):
+def test_dedup_stream_corrects_decisions_for_readings_out_of_order(spark, workdir):
     src = os.path.join(workdir, "src")
     os.makedirs(src)
-    # Late input is filtered with the watermark of the batch before, so the late
-    # reading comes two batches after the one that closed its window.
+    kwh = [1, 1, 1, 2, 2, 1, 1, 3, 3, 3, 2, 2]
+    rows = [message(LINKY, meter(k), i, i) for i, k in enumerate(kwh)]
+    order = [[2, 3], [0, 1], [9, 11], [4, 6, 7], [5], [8, 10, 2]]  # the last batch brings a copy, too
+    flat_parts(spark, [[rows[i] for i in part] for part in order], src)
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    run(lambda: q.start_dedup_stream(q.stream_meter_readings(q.read_topic_stream(spark, src, 1)), out, ck))
+    kept = sorted((r.offset, r.ts, r.current_summ_delivered) for r in q.kept_readings(spark.read.parquet(out)).collect())
+    batch = keep_changed(meter_readings(feed(spark, rows), "quarantine")).collect()
+    assert kept == sorted((r.offset, r.ts, r.current_summ_delivered) for r in batch)
+    assert [k[0] for k in kept] == [0, 3, 5, 7, 10]
+
+
+def test_totals_count_late_readings_of_every_micro_batch(spark, workdir):
+    src = os.path.join(workdir, "src")
+    os.makedirs(src)
+    # Late input is filtered with the watermark of the batch before, so late readings come
+    # two batches after the one that closed their window. Only two reports are remembered.
     first = [message(LINKY, meter(100.0, 400), 0, 1), message(LINKY, meter(100.1, 1000), 1, 10)]
     later = [message(LINKY, meter(100.3, 300), 2, 31)]
-    late = [message(LINKY, meter(100.09, 200), 3, 9)]
-    flat_parts(spark, [first, later, late], src)
+    late = [[message(LINKY, meter(100.09, 200), 3 + i, 9)] for i in range(5)]
+    flat_parts(spark, [first, later, *late], src)
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
-    query = run(lambda: q.start_power_stream(q.stream_meter_readings(q.read_topic_stream(spark, src, 1)), out, ck))
-    assert q.late_rows_dropped(query) >= 1
-    rows = {r.observed_at.minute: r.power_consumed for r in spark.read.parquet(out).collect()}
-    assert rows[1] == 0
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        with q.stream_totals(spark) as totals:
+            query = run(lambda: q.start_power_stream(q.stream_meter_readings(q.read_topic_stream(spark, src, 1)), out, ck))
+            batches, rows, dropped = totals.of(query)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert len(query.recentProgress) <= 2 < batches
+    assert (rows, dropped) == (8, 5)
+    windows = {r.observed_at.minute: r.power_consumed for r in spark.read.parquet(out).collect()}
+    assert windows[1] == 0
+
+
+def test_topic_stream_quarantines_unreadable_messages(spark, workdir):
+    from hearth.sources.feed import POWER_TOPIC
+
+    src = os.path.join(workdir, "src")
+    os.makedirs(src)
+    values = [b'{"powerConsumedWh":5}', b"broken", b'{"powerConsumedWh":"much"}', b'{"powerConsumedWh":7}']
+    rows = [(b"m", v, POWER_TOPIC, 0, i, at(i)) for i, v in enumerate(values)]
+    flat_parts(spark, [rows[:3], rows[1:]], src)
+    start = lambda: q.start_topic_consumer(spark, src, POWER_TOPIC, workdir, os.path.join(workdir, "ck"), max_files_per_trigger=1)
+    run(start)
+    run(start)
+    assert sorted(r.power_consumed for r in spark.read.parquet(os.path.join(workdir, "power")).collect()) == [5, 7]
+    bad = spark.read.parquet(os.path.join(workdir, "quarantine")).collect()
+    assert sorted((r.offset, r.reason) for r in bad) == [(1, "bad_json"), (2, "bad_field")]
 
 
 def test_chained_application_streams_match_batch(spark, data_root):
