@@ -19,6 +19,7 @@ from hearth import schemas
 from hearth.functions.scalars import floor_to_minutes, utc_day
 from hearth.plans import tables
 from hearth.operators.readings import meter_readings
+from hearth.operators.windows import DEFAULT_MINUTES, aggregate_windows, closed_only
 from hearth.plans.power import per_meter
 from hearth.plans.topics import QUARANTINE, decoded_topic
 from hearth.session import checkpointed, run_folder
@@ -28,8 +29,10 @@ from hearth.sources.sinks import append_new
 
 POWER_KEY = ["meter", "window_start"]
 POWER_VALUES = ["observed_at", "current_summ_delivered", "power_consumed", "apparent_power"]
-# The merged table keeps the winning message's position to decide later merges.
-SOURCE = ["source_partition", "source_offset"]
+# The merged table keeps the winning message's position to decide later merges; rows recomputed
+# from the raw feed have none. A removed row stays as a mark, so that merging its message, or an
+# older one, again does not bring it back.
+SOURCE = ["source_partition", "source_offset", "removed"]
 
 
 def power_updates(power_topic: DataFrame, on_error: str = QUARANTINE, minutes: int = 10) -> DataFrame:
@@ -41,13 +44,23 @@ def power_updates(power_topic: DataFrame, on_error: str = QUARANTINE, minutes: i
         F.col("timestamp").alias("observed_at"),
         r.currentSummDeliveredWh.alias("current_summ_delivered"), r.powerConsumedWh.alias("power_consumed"),
         r.apparentPower.alias("apparent_power"),
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), F.lit(False).alias("removed"))
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
-    """One row per (meter, window_start): the one from the greatest (partition, offset)."""
+def recomputed_rows(windows: DataFrame) -> DataFrame:
+    """Meter windows computed from the raw feed as rows to merge; readings without a meter have no row."""
+    return windows.filter("meter IS NOT NULL").select(
+        *POWER_KEY, *POWER_VALUES, F.lit(None).cast("int").alias("source_partition"),
+        F.lit(None).cast("bigint").alias("source_offset"), F.lit(False).alias("removed"))
+
+
+def latest_per_key(rows: DataFrame, turn: str | None = None) -> DataFrame:
+    """One row per (meter, window_start): one from the feed, else that of the greatest (partition, offset).
+
+    Where that leaves two, the one with the greater ``turn`` counts.
+    """
     record = F.struct(*POWER_VALUES, *SOURCE)
-    winner = F.max_by(record, F.struct(*SOURCE))
+    winner = F.max_by(record, F.struct(F.col("source_offset").isNull(), *SOURCE, *([turn] if turn else [])))
     return rows.groupBy(*POWER_KEY).agg(winner.alias("__w")).select(
         *POWER_KEY, *[F.col("__w")[c].alias(c) for c in POWER_VALUES + SOURCE])
 
@@ -61,8 +74,9 @@ def _overwrite_days(staged_path: str, table_path: str, spark: SparkSession) -> N
 def merge_power_table(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
     """Merge power results into the table at ``table_path``, keyed by meter and window start.
 
-    Where several results share a key, the one from the greatest broker
-    (partition, offset) wins, whether it is already in the table or new.
+    Where several results share a key, the one from the greatest broker (partition, offset)
+    wins, whether it is already in the table or new. Windows recomputed from the raw feed
+    stay as they are until they are recomputed again.
     """
     candidates = checkpointed(latest_per_key(updates).withColumn("day", utc_day(F.col("window_start"))))
     if not path_exists(spark, table_path):
@@ -72,15 +86,15 @@ def merge_power_table(spark: SparkSession, updates: DataFrame, table_path: str)
     existing = spark.read.parquet(table_path)
     touched = [r.day for r in candidates.select("day").distinct().toLocalIterator()]
     current = existing.filter(F.col("day").isin(touched))  # literals prune the partitions that are read
-    merged = latest_per_key(current.drop("day").unionByName(candidates.drop("day"))).withColumn(
-        "day", utc_day(F.col("window_start")))
+    both = current.drop("day").withColumn("turn", F.lit(0)).unionByName(candidates.drop("day").withColumn("turn", F.lit(1)))
+    merged = latest_per_key(both, "turn").withColumn("day", utc_day(F.col("window_start")))
     staging = os.path.join(run_folder(spark, "power-merge"), "staged")
     merged.write.mode("overwrite").partitionBy("day").parquet(staging)
     _overwrite_days(staging, table_path, spark)
 
 
 def read_power_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*POWER_KEY, *POWER_VALUES)
+    return spark.read.parquet(table_path).filter("NOT removed").select(*POWER_KEY, *POWER_VALUES)
 
 
 def power_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +120,19 @@ def daily_energy_from_power_table(spark: SparkSession, data_dir: str) -> DataFra
 def backfill_power_day(spark: SparkSession, recomputed: DataFrame, table_path: str, day: str) -> None:
     """Replace day ``day`` of the power table with ``recomputed`` rows; other days stay untouched.
 
-    The recomputed rows of the day are staged, then the day's partition folder
-    is overwritten from the staged copy, which also clears it when the
-    recomputation yields no rows for that day.
+    Published rows of the day that were not recomputed are marked as removed. The new
+    content is staged, then the day's partition folder is overwritten from the staged copy,
+    which also clears it when the recomputation yields no rows for that day.
     """
-    day_rows = recomputed.filter(F.col("meter").isNotNull() & (utc_day(F.col("window_start")) == F.lit(day).cast("date")))
-    staged = day_rows.select(*POWER_KEY, *POWER_VALUES, F.lit(None).cast("int").alias("source_partition"),
-                             F.lit(None).cast("bigint").alias("source_offset"))
+    day_rows = checkpointed(recomputed_rows(recomputed.filter(utc_day(F.col("window_start")) == F.lit(day).cast("date"))))
+    path = os.path.join(table_path, f"day={day}")
+    if path_exists(spark, path):
+        published = spark.read.parquet(path).filter("source_offset IS NOT NULL")
+        gone = published.join(day_rows.select(*POWER_KEY), POWER_KEY, "left_anti").withColumn("removed", F.lit(True))
+        day_rows = day_rows.unionByName(gone)
     staging = os.path.join(run_folder(spark, "power-backfill"), "staged")
-    staged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(os.path.join(table_path, f"day={day}"))
+    day_rows.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
 
 
 # Day recomputed by the registered backfill job.
@@ -145,6 +162,26 @@ def power_backfill_day(spark: SparkSession, data_dir: str, day: str = BACKFILL_D
     return read_power_table(spark, table)
 
 
+def closed_meter_windows(raw: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+    """Per-meter power windows of the raw feed that no later reading can be part of, by the latest of all readings."""
+    keyed = meter_readings(raw, QUARANTINE).withColumn("meter", F.col("meter_serial_number"))
+    return closed_only(aggregate_windows(keyed, ["meter"], minutes)).filter("meter IS NOT NULL")
+
+
+def power_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power table repaired from the raw feed, and how it stands after the published results are merged again.
+
+    ``source`` tells whether a row was recomputed from the feed or is still the published one.
+    """
+    table = os.path.join(run_folder(spark, "power-table"), "power")
+    published = power_updates(tables.power_messages(spark, data_dir))
+    merge_power_table(spark, published, table)
+    merge_power_table(spark, recomputed_rows(closed_meter_windows(tables.device_feed(spark, data_dir))), table)
+    merge_power_table(spark, published, table)
+    source = F.when(F.col("source_offset").isNull(), "feed").otherwise("published")
+    return spark.read.parquet(table).filter("NOT removed").select(*POWER_KEY, *POWER_VALUES, source.alias("source"))
+
+
 def archive_feed(spark: SparkSession, raw: DataFrame, archive_path: str) -> None:
     """Append the raw feed as text columns to a day-partitioned archive, each message once."""
     rows = feed_source.feed_scan(raw).withColumn("day", utc_day(F.col("timestamp")))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hearth.functions.scalars import seconds_between, utc_hour
 from hearth.operators.dedup import keep_changed
 from hearth.operators.lateness import drop_late, with_lateness
-from hearth.operators.windows import DEFAULT_MINUTES, aggregate_windows, closed_only, power_rows
-from hearth.plans.power import feed_meter_readings, rollup
+from hearth.operators.windows import DEFAULT_MINUTES, aggregate_windows, closed_only
+from hearth.plans.power import appended_power, feed_meter_readings, rollup
 
 # Columns the order-dependent jobs use; sequence steps materialize only these.
 SEQUENCE_COLUMNS = ["topic", "partition", "offset", "ts", "wh", "current_summ_delivered", "apparent_power"]
@@ -35,7 +35,7 @@ def late_reading_report(spark: SparkSession, data_dir: str, minutes: int = DEFAU
 
 
 def power_rollup_no_grace(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
-    """Power rows record for record as a no-grace stream processor emits them.
+    """The power table filled record for record as by a no-grace stream processor.
 
     Late readings are dropped, windows aggregated, and only windows ending at or
     before the latest reading time (late readings included) are emitted.
@@ -44,7 +44,7 @@ def power_rollup_no_grace(spark: SparkSession, data_dir: str, minutes: int = DEF
     kept = drop_late(readings, minutes).drop("window_start", "window_end")
     # The latest reading is never late (its window ends after it), so the greatest
     # observed_at of the kept windows is the latest time of all readings.
-    return power_rows(closed_only(aggregate_windows(kept, minutes=minutes)))
+    return appended_power(spark, closed_only(aggregate_windows(kept, minutes=minutes)))
 
 
 def dedup_consecutive_readings(spark: SparkSession, data_dir: str) -> DataFrame:

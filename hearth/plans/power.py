@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.scalars import utc_day
 from hearth.operators.readings import meter_readings
 from hearth.operators.windows import (
     DEFAULT_MINUTES,
+    POWER_COLUMNS,
     aggregate_windows,
     closed_only,
     power_rows,
@@ -21,6 +23,8 @@ from hearth.operators.windows import (
     with_window,
 )
 from hearth.plans import tables
+from hearth.session import run_folder
+from hearth.sources.sinks import append_new
 
 # Registered jobs read the whole feed and keep rejected messages aside rather than stop.
 QUARANTINE = "quarantine"
@@ -56,6 +60,19 @@ def rollup(readings: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     return power_rows(aggregate_windows(readings, minutes=minutes))
 
 
+def append_power_windows(windows: DataFrame, table_path: str) -> None:
+    """Add windows to the power table at ``table_path``; one that it already holds is left as it is."""
+    rows = windows.select("window_start", *POWER_COLUMNS, utc_day(F.col("window_start")).alias("day"))
+    append_new(rows, table_path, ["window_start"], "day")
+
+
+def appended_power(spark: SparkSession, windows: DataFrame) -> DataFrame:
+    """The rows of ``windows`` as a new power table holds them."""
+    table = f"{run_folder(spark, 'power-rollup')}/power"
+    append_power_windows(windows, table)
+    return power_rows(spark.read.parquet(table))
+
+
 def power_rollup(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """The flagship: every 10-minute window of meter readings of the raw feed as a power row."""
     return rollup(feed_meter_readings(spark, data_dir), minutes)

@@ -14,9 +14,9 @@ from hearth import schemas
 from hearth.functions.scalars import kwh_to_wh, utc_day
 from hearth.operators.decode import decode_topic_values
 from hearth.operators.readings import METER_FIELDS
-from hearth.operators.windows import DEFAULT_MINUTES
+from hearth.operators.windows import DEFAULT_MINUTES, aggregate_windows
 from hearth.plans import tables
-from hearth.plans.power import per_meter, rollup
+from hearth.plans.power import appended_power, per_meter
 from hearth.session import checkpointed, run_folder
 from hearth.sources.feed import METER_TOPIC, POWER_TOPIC, TEMPERATURE_TOPIC
 from hearth.sources.sinks import append_new
@@ -167,8 +167,9 @@ def topic_meter_readings(topic: DataFrame, on_error: str = "fail") -> DataFrame:
 
 
 def power_rollup_from_topic(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
-    """Power rows from the decoded meter topic, all meters as one series (the key is ignored)."""
-    return rollup(topic_meter_readings(tables.meter_messages(spark, data_dir), QUARANTINE), minutes)
+    """The power table filled from the decoded meter topic, all meters as one series (the key is ignored)."""
+    readings = topic_meter_readings(tables.meter_messages(spark, data_dir), QUARANTINE)
+    return appended_power(spark, aggregate_windows(readings, minutes=minutes))
 
 
 def power_per_meter_from_topic(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:

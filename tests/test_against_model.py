@@ -262,7 +262,7 @@ def test_power_rollup_from_topic(spark, data_root):
 def test_application_tables(spark, case, tmp_path_factory):
     from hearth.plans.application import run_application
     from hearth.plans.ingest import temperature_ingest
-    from hearth.plans.power import power_rollup
+    from hearth.plans.power import closed_windows
     from hearth.plans.ingest import rejected_records
 
     d, _ = case
@@ -272,7 +272,7 @@ def test_application_tables(spark, case, tmp_path_factory):
     direct = temperature_ingest(spark, d)
     assert rows(temps, direct.columns) == rows(direct)
     power = spark.read.parquet(paths["power"])
-    direct = power_rollup(spark, d)
+    direct = closed_windows(spark, d)
     assert rows(power, direct.columns) == rows(direct)
     quarantine = spark.read.parquet(paths["quarantine"]).select("partition", "offset", "device_topic", "reason")
     assert rows(quarantine) == rows(rejected_records(spark, d))
