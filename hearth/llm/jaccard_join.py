@@ -4,7 +4,10 @@ Every document's shingles are put in one global order, rare ones first. Two
 documents whose sets overlap enough must share ``m`` of their first
 ``n - needed + m`` shingles, for any ``m``. Each document picks its own ``m``: a
 longer prefix costs more index rows but asks for more shared shingles, which
-pays where a document's prefix holds frequent ones. Pairs that share enough are
+pays where a document's prefix holds frequent ones. The overlap needed grows with
+both sizes, so each pair only looks at the part of the prefixes that it needs: edits
+of a text fill that part with shingles of its own, and two edited copies that are too
+different meet in no list. Pairs that share enough are
 then verified on the whole sets, unless short sketches already show that the sets
 differ too much.
 
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from hearth.llm.components import components
@@ -31,7 +34,9 @@ from hearth.llm.joins import join_ids, written
 # Longest list of frequent shingles handed to every task (16 bytes each). It only orders
 # shingles, so its length changes the cost of the join and never its result.
 FREQUENT_SHINGLES = 500_000
-MATCHES = (1, 2, 4, 8, 16, 32)
+# Shared shingles that a document may ask for. More would part fewer pairs than they cost: copies with
+# many edits of one text share the frequent shingles that a longer prefix adds.
+MATCHES = (1, 2)
 # Bits of a set's sketch: each tells whether an odd number of its shingles fall there.
 SKETCH_BITS = 1024
 
@@ -111,9 +116,9 @@ def _marks(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _postings(texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """``(id, n, matches, own, shingle)`` for each shingle of each row's prefix that another row may share.
+    """``(id, n, matches, own, at, shingle)`` for each shingle of each row's prefix that another row may share.
 
-    ``own`` is the share of the row's shingles that are not frequent, per 1000.
+    ``at`` is the shingle's place in the row's order. ``own`` is the share of the row's shingles that are not frequent, per 1000.
     """
     shared = texts.sparkSession.sparkContext.broadcast(_frequent(texts, size))
 
@@ -131,7 +136,7 @@ def _postings(texts: DataFrame, percent: int, size: int) -> DataFrame:
     # Frequent shingles end the prefix. They are shared for certain, so only the short lists of the others are counted.
     frequent = F.col("at") >= F.col("rare")
     group = Window.partitionBy("shingle", F.when(frequent, F.col("id")))
-    rows = rows.select("id", "n", "matches", "own", "shingle", (frequent | (F.count("*").over(group) > 1)).alias("shared"))
+    rows = rows.select("id", "n", "matches", "own", "at", "shingle", (frequent | (F.count("*").over(group) > 1)).alias("shared"))
     return rows.where("shared").drop("shared")
 
 
@@ -166,14 +171,25 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
     )
 
 
+# What a list needs to know of its members.
+MEMBER = ("id", "n", "matches", "at")
+
+
+def _may_link(percent: int, a: str, b: str) -> Column:
+    """Whether the shingle that two members of a list share stands early enough in both to count for them as a pair."""
+    size = F.col(f"{a}.n") + F.col(f"{b}.n")
+    spare = F.least(f"{a}.matches", f"{b}.matches") - F.ceil(percent * size / (100 + percent)).cast("int")
+    return (F.col(f"{a}.at") < F.col(f"{a}.n") + spare) & (F.col(f"{b}.at") < F.col(f"{b}.n") + spare)
+
+
 def _ties(members: DataFrame, partners: DataFrame, percent: int) -> DataFrame:
     """For each of ``members``, the partner ``top`` of its lists that it shares most of them with, if any may be similar."""
     return (
-        members.select("shingle", "id", "n", "matches")
+        members.select("shingle", F.struct(*MEMBER).alias("own"))
         .join(partners, "shingle")
-        .where("id != top.id")
-        .where(F.least("n", "top.n") * 100 >= percent * F.greatest("n", "top.n"))
-        .groupBy(F.col("id").alias("a"), F.col("top.id").alias("b"))
+        .where("own.id != top.id")
+        .where(_may_link(percent, "own", "top"))
+        .groupBy(F.col("own.id").alias("a"), F.col("top.id").alias("b"))
         .agg(F.count("*").alias("count"))
         .groupBy("a")
         .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
@@ -191,9 +207,10 @@ def _mixed_lists(postings: DataFrame, tied: DataFrame) -> DataFrame:
     return written(members.join(largest.where("parts > 1"), "shingle"))
 
 
-def _pairs_left(mixed: DataFrame) -> int:
-    """How many pairs the members outside their lists' largest components would make."""
-    lists = mixed.groupBy("shingle").agg(F.count("*").alias("size"), F.count_if(F.col("component") != F.col("largest")).alias("outside"))
+def _pairs_left(mixed: DataFrame, percent: int) -> int:
+    """About how many pairs the members outside their lists' largest components would make, by what counts between equal sizes."""
+    counting = F.col("at") < F.col("n") + F.col("matches") - F.ceil(2 * percent * F.col("n") / (100 + percent))
+    lists = mixed.where(counting).groupBy("shingle").agg(F.count("*").alias("size"), F.count_if(F.col("component") != F.col("largest")).alias("outside"))
     return lists.agg(F.sum(F.col("size") * F.col("outside"))).first()[0] or 0
 
 
@@ -219,11 +236,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     postings = written(_postings(join_ids(texts.where("id is not null"), copies, "id", "left_anti"), percent, size))
 
     # Tie each document to the member of its lists with the fewest shingles of its own: the likely original.
-    member = F.struct("id", "n", "matches")
+    member = F.struct(*MEMBER)
     central = postings.groupBy("shingle").agg(F.min_by(member, F.struct("own", "id")).alias("top"))
     links = written(_verified(_ties(postings, central, percent), sketches, texts, percent, size))
     mixed = _mixed_lists(postings, components(links))
-    enough, before, left, turn = postings.count(), math.inf, _pairs_left(mixed), 0
+    enough, before, left, turn = postings.count(), math.inf, _pairs_left(mixed, percent), 0
     while enough < left < before / 2:
         # Those left outside try other members of their lists' largest components, as long as that halves the pairs.
         inside = mixed.where("component = largest").groupBy("shingle")
@@ -231,19 +248,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         ties = _ties(mixed.where("component != largest"), partner, percent)
         links = written(links.unionByName(_verified(ties, sketches, texts, percent, size)))
         mixed = _mixed_lists(postings, components(links))
-        before, left, turn = left, _pairs_left(mixed), turn + 1
+        before, left, turn = left, _pairs_left(mixed, percent), turn + 1
 
     # What remains: in each list, members outside its largest component against all members.
-    outside = mixed.where("component != largest").select(
-        "shingle", "largest", F.col("id").alias("p"), F.col("n").alias("pn"), F.col("matches").alias("pm"), F.col("component").alias("pc")
-    )
-    other = mixed.select("shingle", F.col("id").alias("q"), F.col("n").alias("qn"), F.col("matches").alias("qm"), F.col("component").alias("qc"))
+    outside = mixed.where("component != largest").select("shingle", "largest", member.alias("p"), F.col("component").alias("pc"))
+    other = mixed.select("shingle", member.alias("q"), F.col("component").alias("qc"))
     pairs = (
         outside.join(other, "shingle")
-        .where("pc != qc and (qc = largest or p < q)")
-        .where(F.least("pn", "qn") * 100 >= percent * F.greatest("pn", "qn"))
-        .groupBy(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"))
-        .agg(F.count("*").alias("count"), F.min(F.least("pm", "qm")).alias("needed"))
+        .where("pc != qc and (qc = largest or p.id < q.id)")
+        .where(_may_link(percent, "p", "q"))
+        .groupBy(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b"))
+        .agg(F.count("*").alias("count"), F.min(F.least("p.matches", "q.matches")).alias("needed"))
         .where("count >= needed")
     )
     linked = components(written(links.unionByName(_verified(pairs, sketches, texts, percent, size))))
