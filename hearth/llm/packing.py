@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,30 +24,40 @@ from hearth.session import checkpointed
 # How byte-level BPE vocabularies of this family part a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_PIECES = 20_000
-_encodings: dict = {}
+_encoders: dict = {}
 
 
-def encoding(path: str):
-    """The byte-level BPE encoding of a rank file, loaded once per process."""
-    if path not in _encodings:
+def encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from text to token ids, loaded once per process.
+
+    ``vocabulary`` is the path of two files without their endings: ``.json`` defines the
+    encoding, and ``.tiktoken`` holds the same merges for a faster encoder. Texts that name a
+    special token, or with white space too long for the faster one, take the first.
+    """
+    if vocabulary not in _encoders:
         import tiktoken
+        from tokenizers import Tokenizer
 
-        with open(path, "rb") as lines:
+        with open(f"{vocabulary}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encodings[path] = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return _encodings[path]
+        fast = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        whole = Tokenizer.from_file(f"{vocabulary}.json")
+        special = [re.escape(token.content) for token in whole.get_added_tokens_decoder().values()]
+        exact = re.compile("|".join([*special, r"\s{1000}"]))
+        _encoders[vocabulary] = lambda text: whole.encode(text, add_special_tokens=False).ids if exact.search(text) else fast(text)
+    return _encoders[vocabulary]
 
 
-def token_pieces(docs: DataFrame, ranks: str, length: int, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", ids: bool = True) -> DataFrame:
     """``(id_col, piece, start, length, ids_crc32[, ids])``: each document's tokens and an end token, cut to ``length``.
 
     Only documents above ``length`` are cut; their first piece takes the remainder, the
-    others are full. A null text counts as empty and holds the end token alone. ``ranks``
-    is the path of the vocabulary on every machine. ``ids=False`` leaves the token ids out.
+    others are full. A null text counts as empty and holds the end token alone. ``vocabulary``
+    is the path for ``encoder`` on every machine. ``ids=False`` leaves the token ids out.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(ranks).encode_ordinary
+        encode = encoder(vocabulary)
         columns = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * ids]
         for batch in batches:
             rows = []
@@ -158,10 +169,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     return out.drop("__row")
 
 
-def pack_documents(docs: DataFrame, ranks: str | None = None, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", ids: bool = False) -> DataFrame:
     """Tokenised pieces of ``docs`` with their place: the columns of ``token_pieces``, ``sequence_id`` and ``offset``.
 
-    ``ranks`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    ``vocabulary`` defaults to ``byte_bpe_50k`` in the folder that TOKENIZER_DIR names.
     """
-    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_pieces(token_pieces(docs, ranks, capacity, id_col=id_col, text_col=text_col, ids=ids), capacity)
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_pieces(token_pieces(docs, vocabulary, capacity, id_col=id_col, text_col=text_col, ids=ids), capacity)

@@ -21,9 +21,7 @@ def tokenizer():
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def check_sequences(rows, capacity):
