@@ -52,8 +52,7 @@ def test_backfill_day_filter_reaches_the_scan(spark, data_root):
 def test_each_payload_is_parsed_once(spark, data_root):
     df = power.power_rollup(spark, data_dir(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(StructField(apparent_power") == 1
-    assert plan.count("parseJson(") == 2  # key and value envelopes
+    assert plan.count("parseJson(") == 3  # key envelope, value envelope and payload
 
 
 sequences = st.lists(
