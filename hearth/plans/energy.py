@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.scalars import utc_day, utc_hour
+from hearth.functions.scalars import floor_to_minutes, utc_day, utc_hour
 from hearth.operators.sequences import previous_values, time_bucket
 from hearth.operators.windows import DEFAULT_MINUTES, with_window
 from hearth.plans.power import feed_meter_readings, power_per_meter
@@ -47,6 +47,31 @@ def meter_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.max("wh") - F.min("wh")).alias("energy_wh"))
 
 
+def load_curve(readings: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+    """Energy per meter and window without gaps, from readings ``(meter, ts, wh)``.
+
+    Each rise of the index is spread evenly over the time since the reading before it, so the
+    windows of a meter add up to all its rises. A falling index adds nothing.
+    """
+    moments = readings.groupBy("meter", "ts").agg(F.max("wh").alias("wh"))
+    steps = previous_values(moments, ["meter"], ["ts"], ["ts", "wh"], time_bucket(F.col("ts")))
+    width, own = F.make_dt_interval(mins=F.lit(int(minutes))), floor_to_minutes(F.col("ts"), minutes)
+    first = floor_to_minutes(F.coalesce("previous_ts", "ts"), minutes)
+    spread = steps.withColumn("own", own).withColumn("window_start", F.explode(F.sequence(first, "own", width)))
+    begin = F.greatest(F.unix_micros("window_start"), F.unix_micros("previous_ts"))
+    end = F.least(F.unix_micros(F.col("window_start") + width), F.unix_micros("ts"))
+    share = (end - begin) / (F.unix_micros("ts") - F.unix_micros("previous_ts"))
+    rise = F.greatest(F.col("wh") - F.col("previous_wh"), F.lit(0))
+    energy = F.when(F.col("previous_ts").isNull(), F.lit(0.0)).otherwise(rise * share)
+    return spread.withColumn("energy", energy).groupBy("meter", "window_start").agg(
+        F.sum("energy").alias("energy_wh"), F.count(F.when(F.col("window_start") == F.col("own"), F.lit(1))).alias("readings"))
+
+
+def meter_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gapless load curve of every meter, with the energy that falls between windows or into a silence."""
+    return load_curve(keyed_readings(spark, data_dir).select("meter", "ts", "wh"))
+
+
 def meter_energy_between_windows(spark: SparkSession, data_dir: str, minutes: int = DEFAULT_MINUTES) -> DataFrame:
     """Per meter and day: the day's index rise, the sum of window deltas, and what the windows miss."""
     readings = with_window(keyed_readings(spark, data_dir), minutes)

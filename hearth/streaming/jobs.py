@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hearth.plans import tables
 from hearth.session import run_folder
 from hearth.sources.feed import POWER_TOPIC, TEMPERATURE_TOPIC, table_path
-from hearth.streaming import grace, queries as q
+from hearth.streaming import device_state, grace, queries as q
 
 
 def _run(start, runs: int = 2) -> list:
@@ -128,6 +128,14 @@ def power_rollup_with_grace(spark: SparkSession, data_dir: str, grace_minutes: i
     return grace.graced_windows(spark, root)
 
 
+def device_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last known value of every device's fields, kept by a stream across a restart."""
+    root = run_folder(spark, "device-state-stream")
+    path, ck = q.folder(root, "state"), q.folder(root, "checkpoint")
+    _run(lambda: device_state.start_device_state(q.feed_stream(spark, data_dir, tables.DEVICE_FEED), path, ck))
+    return device_state.read_device_state(spark, path)
+
+
 def telemetry_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole application as two chained streams over one feed, each with its own checkpoint.
 
