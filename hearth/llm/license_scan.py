@@ -129,7 +129,7 @@ class TemplateAutomaton:
                     runs.pop()  # the same run, one word longer
                 runs.append((end, size, state))
         chains: dict[str, list[tuple[int, int, int, int]]] = {}
-        spans = []
+        spans: dict[tuple[str, int], tuple[str, int, int, float]] = {}
         for end, size, state in runs:
             for name in {n for n, _ in self.ends[state] if n not in self.phrases}:
                 start, covered, last_end, at = chains.get(name, (end - size, 0, end - size, 0))
@@ -141,9 +141,9 @@ class TemplateAutomaton:
                 covered = covered + end - max(last_end, end - size)
                 chains[name] = (start, covered, end, min(later))
                 if covered >= least_cover * self.sizes[name]:
-                    spans = [s for s in spans if (s[0], s[1]) != (name, start)]
-                    spans.append((name, start, end, min(1.0, covered / self.sizes[name])))
-        return places, spans
+                    spans.pop((name, start), None)  # the same stretch, one run longer
+                    spans[name, start] = (name, start, end, min(1.0, covered / self.sizes[name]))
+        return places, list(spans.values())
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, phrases: Mapping[str, str] = PHRASES, least_run: int = 3, least_cover: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
