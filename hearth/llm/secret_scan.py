@@ -17,6 +17,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hearth.llm.joins import SENT_IDS
+from hearth.session import checkpointed
+
 
 class Rule(NamedTuple):
     """A kind of secret: its pattern, and the least length of one of the pattern's groups."""
@@ -40,6 +43,7 @@ ISSUED_RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 _MOST_VARIANTS = 64
+_STEP = 256
 
 
 def _variants(item) -> set[str] | None:
@@ -101,7 +105,7 @@ def trigram_query(pattern: str) -> list[list[set[str]]]:
 
 
 def candidates(docs: DataFrame, rules: Sequence[Rule], id_col: str, text_col: str) -> DataFrame:
-    """``(id, rules)``: for each document, the kinds whose trigram queries the index satisfies."""
+    """``(id, rules)``: for each document, the rules whose trigram queries the index satisfies, as bits in their order."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     wanted = sorted({gram for clauses in queries.values() for clause in clauses for grams in clause for gram in grams})
     texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("low"))
@@ -113,42 +117,40 @@ def candidates(docs: DataFrame, rules: Sequence[Rule], id_col: str, text_col: st
         every = lambda grams: F.size(F.array_except(F.array(*map(F.lit, sorted(grams))), "grams")) == 0
         return reduce(Column.__and__, [reduce(Column.__or__, map(every, clause)) for clause in clauses])
 
-    met = [F.when(satisfied(clauses), F.lit(kind)) for kind, clauses in queries.items() if clauses]
-    return document.select("id", F.array_compact(F.array(*met)).alias("rules")).where(F.size("rules") > 0)
+    met = [F.when(satisfied(c), F.lit(1 << bit)).otherwise(0) for bit, c in enumerate(queries.values()) if c]
+    return document.select("id", reduce(Column.bitwiseOR, met, F.lit(0)).alias("rules")).where("rules != 0")
 
 
 def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """Structs (start, order, kind, end) of a rule's matches that are long enough, in code points."""
+    """Structs (start, order, kind, end, value) of a rule's matches that are long enough, in code points.
+
+    Matches are placed one after the other, ``_STEP`` at a time: adding to a list copies
+    it, so lists stay short until they are joined.
+    """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("match"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
     )
-    kind = "struct<start: bigint, order: int, kind: string, end: bigint, value: int>"
-    start = lambda at, part: at["at"] + part["gap"]
-    walked = F.aggregate(
-        parts,
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{kind}>").alias("found")),
-        lambda at, part: F.when(part["match"].isNull(), at).otherwise(
-            F.struct(
-                (start(at, part) + part["match"]).alias("at"),
-                F.concat(
-                    at["found"],
-                    F.array(
-                        F.struct(
-                            start(at, part).alias("start"),
-                            F.lit(order).alias("order"),
-                            F.lit(rule.kind).alias("kind"),
-                            (start(at, part) + part["match"]).alias("end"),
-                            part["value"].alias("value"),
-                        )
-                    ),
-                ).alias("found"),
-            )
-        ),
-    )
-    return F.filter(walked["found"], lambda x: x["value"] >= rule.least)
+    spans = "array<struct<start: bigint, order: int, kind: string, end: bigint, value: int>>"
+    begin = lambda at, found: F.struct(at.alias("at"), F.array().cast(found).alias("found"))
+
+    def place(at: Column, part: Column) -> Column:
+        start = at["at"] + part["gap"]
+        end = start + part["match"]
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
+        return F.when(part["match"].isNull(), at).otherwise(F.struct(end.alias("at"), F.concat(at["found"], F.array(span)).alias("found")))
+
+    def place_step(at: Column, step: Column) -> Column:
+        placed = F.aggregate(step, begin(at["at"], spans), place)
+        joined = lambda x: F.struct(x["at"].alias("at"), F.concat(at["found"], F.array(x["found"])).alias("found"))
+        return F.transform(F.array(placed), joined)[0]
+
+    firsts = lambda x: F.sequence(F.lit(1), F.size(x), F.lit(_STEP))
+    steps = F.transform(F.array(parts), lambda x: F.transform(firsts(x), lambda first: F.slice(x, first, _STEP)))[0]
+    walked = F.aggregate(steps, begin(F.lit(0).cast("long"), f"array<{spans}>"), place_step, lambda at: F.flatten(at["found"]))
+    return F.filter(walked, lambda x: x["value"] >= rule.least)
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + ISSUED_RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,12 +160,13 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + ISSUED_RU
     short are dropped afterwards. Positions are code points, end exclusive. A null or
     empty text has an empty list. Rows that repeat an id are each searched in full.
     """
-    found = candidates(docs, rules, id_col, text_col).withColumnRenamed("id", "__id")
+    found = checkpointed(candidates(docs, rules, id_col, text_col).withColumnRenamed("id", "__id"))
+    found = F.broadcast(found) if found.count() <= SENT_IDS else found  # a short list leaves the texts where they are
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.join(found, F.col("id").eqNullSafe(F.col("__id")), "left")
     lists = []
     for order, rule in enumerate(rules):
-        listed = F.array_contains("rules", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
+        listed = F.col("rules").bitwiseAND(1 << order) != 0 if trigram_query(rule.pattern) else F.lit(True)
         hit = listed & F.col("text").rlike(rule.pattern)
         lists.append(F.when(hit, _spans(F.col("text"), rule, order)).otherwise(F.array()))
     return rows.select(F.col("id").alias(id_col), F.array_sort(F.concat(*lists)).alias("spans"))
