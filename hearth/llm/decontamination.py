@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from hearth.llm.hashing import mix
 
 GRAM = 10
+_SHARED_RUNS = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 _FOLD = np.arange(1 << 16, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -68,6 +69,15 @@ class ItemIndex:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys & np.uint64((1 << 20) - 1)] = True
 
+    def _bands(self, spots: np.ndarray, low: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Item and band of each run shared at ``spots``, whose entries begin at ``low``; twice, as bands overlap."""
+        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        item, diagonal = self.item[entry], np.repeat(spots, count) - self.at[entry]
+        # Bands are 2e + 2 diagonals wide and start every e + 1, so any e + 1 neighbours share one.
+        band = (diagonal + self.longest) // (self.edits[item] + 1) + 1
+        keys = (item << 40) + band
+        return np.concatenate((keys, keys - 1))
+
     def regions(self, codes: np.ndarray) -> list[tuple[int, int]]:
         """Item and first diagonal of each band with enough shared runs."""
         grams = _grams(codes, self.q)
@@ -76,14 +86,14 @@ class ItemIndex:
         count = np.searchsorted(self.keys, grams[spots], "right") - low
         if not count.sum():
             return []
-        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        entry = np.repeat(low, count) + nth
-        item, diagonal = self.item[entry], np.repeat(spots, count) - self.at[entry]
-        # Bands are 2e + 2 diagonals wide and start every e + 1, so any e + 1 neighbours share one.
-        step = self.edits[item] + 1
-        band = (diagonal + self.longest) // step + 1
-        keys = (item << 40) + band
-        keys, hits = np.unique(np.concatenate((keys, keys - 1)), return_counts=True)
+        # Texts and items that repeat themselves share very many runs, so they are counted a part at a time.
+        ends = np.cumsum(count)
+        cuts = np.unique(np.searchsorted(ends, np.arange(_SHARED_RUNS, ends[-1], _SHARED_RUNS)))
+        keys, hits = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for part in np.split(np.arange(len(spots)), cuts):
+            more, counts = np.unique(self._bands(spots[part], low[part], count[part]), return_counts=True)
+            keys, place = np.unique(np.concatenate((keys, more)), return_inverse=True)
+            hits = np.bincount(place, np.concatenate((hits, counts)), len(keys)).astype(np.int64)
         item, band = keys >> 40, keys & ((1 << 40) - 1)
         full = hits >= self.bound[item]
         item, band = item[full], band[full]
