@@ -3,7 +3,7 @@
 A page is read into a tree. Each node's density is its characters per tag, adjusted
 for links: text inside links counts against the node. The subtree whose children's
 densities add up to the most holds the article; the smallest density on the path
-from there up to the body is the threshold by which neighbours belong to it too.
+from there up to the body is the least that a neighbour must have to belong to it too.
 """
 
 from __future__ import annotations
@@ -37,6 +37,11 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
     "sup time tt u var br wbr img".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are parts of a text, never the whole of it.
+_PARTS_OF_TEXT = _INLINE | _HEADINGS | {"p", "li"}
+# Least share of the densest subtree's sum that a block beside it must reach.
+_SHARE = 0.25
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main "
     "menu nav ol p pre section table ul".split()
@@ -183,21 +188,30 @@ def _blocks(node: _Node, out: list[str]) -> None:
             out.append("")
 
 
+def _belongs(part: _Node | str | None, text: _Node, threshold: float) -> bool:
+    """Whether what stands beside the densest subtree is part of its text: headings, plain text, and what is about as dense."""
+    if not isinstance(part, _Node):
+        return bool(part and part.strip())
+    if part.tag in _HEADINGS:
+        return part.chars > part.links
+    return part.chars > 0 and part.density >= threshold and (part.tag in _INLINE or max(part.total, part.density) >= _SHARE * max(text.total, text.density))
+
+
 def main_text(page: str | None) -> str:
     """The article's text: one line per block, white space in a block as single blanks, empty if there is none."""
     nodes = _without_outside(_tree(page or ""))
     _measure(nodes)
-    best = max(nodes, key=lambda n: n.total)
+    best = max((n for n in nodes if n.tag not in _PARTS_OF_TEXT), key=lambda n: n.total)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    top = next((n for n in reversed(path) if n.tag in ("article", "main")), best)
-    while top.parent is not None and top.tag not in ("article", "main"):
-        # Neighbours as dense as the path belong to the text as well.
-        if not any(isinstance(x, _Node) and x is not top and x.chars and x.density >= threshold for x in top.parent.parts):
-            break
-        top = top.parent
+    top = next((n for n in reversed(path) if n.tag in ("article", "main")), None)
+    if top is None:
+        top = best
+        while top.parent is not None and any(_belongs(x, top, threshold) for x in top.parent.parts if x is not top):
+            top = top.parent
+            top.parts = [x if not isinstance(x, _Node) or x in path or _belongs(x, best, threshold) else None for x in top.parts]
     if not top.total and not top.parts:
         return ""
     out = [""]

@@ -2,6 +2,7 @@
 
 import random
 
+from hearth.llm import html_text
 from hearth.llm.html_text import extract_text, main_text
 from tests.llm.corpus import prose
 
@@ -61,3 +62,20 @@ def test_wrappers_keep_the_article():
     comments = f'<div id="comments"><article>{text * 3}</article></div><div class="cookie-banner">{text * 9}</div>'
     assert main_text(f"<form><article><p>{text}</p></article>{comments}</form>") == text
     assert main_text(f"<p>{text}</p><footer>{text * 3}</footer>") == text
+
+
+def test_density_finds_articles_without_telling_names(monkeypatch):
+    rnd = random.Random(8)
+    menu = "<div><ul>" + "".join(f"<li><a href=/{k}>Menu {k}</a></li>" for k in range(6)) + "</ul></div><div>Buy this now, it is cheap.</div>"
+    pages = []
+    for k in range(40):
+        lines = [prose(rnd, 6), *(prose(rnd, rnd.randint(30, 120)) for _ in range(rnd.randint(3, 8)))]
+        lines = [" ".join(x.split()) for x in lines]
+        heading, paragraphs = f"<h1>{lines[0]}</h1>", [f"<p>{x}</p>" for x in lines[1:]]
+        inner = "".join(paragraphs)
+        if k % 2:  # the heading stands outside the block that holds the paragraphs
+            inner = f"<div>{inner}</div>"
+        pages.append((f"<body>{menu}<div>{heading}{inner}</div><div>&copy; Site, all rights</div></body>", "\n".join(lines)))
+    assert [main_text(page) for page, _ in pages] == [text for _, text in pages]
+    monkeypatch.setattr(html_text, "_measure", lambda nodes: None)
+    assert all(main_text(page) != text for page, text in pages)
