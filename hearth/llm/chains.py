@@ -25,6 +25,12 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
+def _log_product(x: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The log of exp(x) times ``factors``, as matrices."""
+    top = x.max(axis=1, keepdims=True)
+    return np.log(np.exp(x - top) @ factors) + top
+
+
 class ChainModel:
     """Weights of features for each label, and of each label after another.
 
@@ -44,8 +50,22 @@ class ChainModel:
         return total
 
     def best_labels(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The likeliest labels of chains whose words follow each other in ``features``, by the Viterbi algorithm."""
-        best = self.scores(features)
+        """The likeliest labels of chains whose words follow each other in ``features``."""
+        return self.best_path(self.scores(features), lengths)
+
+    def undecided(self, scores: np.ndarray) -> np.ndarray:
+        """Whether a word's label depends on the words around it.
+
+        At the others label 0 leads by more than any neighbours could add to another label, so the
+        best path takes 0 there. It can be cut at such a word, if each part keeps the word itself.
+        """
+        into = np.maximum((self.follows - self.follows[:, :1]).max(axis=0), 0)
+        onward = np.maximum((self.follows - self.follows[:1]).max(axis=1), 0)
+        return (scores[:, 1:] + (into + onward)[1:] >= scores[:, :1]).any(axis=1)
+
+    def best_path(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The labels that add up to most, with ``follows`` between neighbours of a chain, by the Viterbi algorithm."""
+        best = scores.copy()
         back = np.zeros(best.shape, np.int8)
         steps = list(_steps(lengths))
         for now in steps[1:]:
@@ -61,15 +81,15 @@ class ChainModel:
 def marginals(scores: np.ndarray, follows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """How likely each label is at each word, the expected number of each pair of labels, and the log of all paths' sum."""
     steps, ahead, behind = list(_steps(lengths)), scores.copy(), np.zeros_like(scores)
+    factors = np.exp(follows)
     for now in steps[1:]:
-        ahead[now] += _log_sum(ahead[now - 1][:, :, None] + follows, axis=1)
-    pairs = np.zeros_like(follows)
+        ahead[now] += _log_product(ahead[now - 1], factors)
     for now in reversed(steps[1:]):
-        behind[now - 1] = _log_sum(follows + (scores[now] + behind[now])[:, None, :], axis=2)
+        behind[now - 1] = _log_product(scores[now] + behind[now], factors.T)
     whole = _log_sum(ahead + behind, axis=1)
-    for now in steps[1:]:
-        joint = ahead[now - 1][:, :, None] + follows + (scores[now] + behind[now])[:, None, :]
-        pairs += np.exp(joint - whole[now][:, None, None]).sum(axis=0)
+    later = np.concatenate([np.zeros(0, np.int64), *steps[1:]])
+    top = ahead[later - 1].max(axis=1, keepdims=True)
+    pairs = factors * (np.exp(ahead[later - 1] - top).T @ np.exp(scores[later] + behind[later] + top - whole[later, None]))
     return np.exp(ahead + behind - whole[:, None]), pairs, float(whole[steps[0]].sum()) if steps else 0.0
 
 

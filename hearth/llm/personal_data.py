@@ -26,8 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 LINES_PER_KIND = 400
 # Characters around a find that a labelled line holds.
 _AROUND = 60
-# Words on either side of one with a digit or an at sign that the model looks at.
-_REACH = 2
+# Characters that are made into words at a time.
+_PART = 1 << 20
 
 _AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _USER = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -37,6 +37,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _DIGITS = re.compile(r"[0-9]+")
+_NUMBER = re.compile(r"(?<=[A-Za-z])[._+-]?[0-9]+(?![A-Za-z0-9])")
+_SPACE = re.compile(r"[\t-\r ]")
 
 # Letters and digits by their kind, white space as one, other ASCII characters as they are.
 _SHAPE = np.arange(129, dtype=np.uint8)
@@ -81,36 +83,50 @@ def pattern_matches(text: str) -> Iterator[tuple[int, int, str]]:
         yield *m.span(), "phone"
 
 
-def _split(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and features of the words near a digit or an at sign, and the lengths of their runs."""
-    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 128)
+def _shapes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words of a text, and fingerprints of their shapes, in brief and letter by letter."""
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 128).astype(np.uint8)
     shape = _SHAPE[codes]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], shape == 32, [True])).view(np.int8)))
     starts, ends = edges[::2], edges[1::2].copy()
-    marked = np.unique(np.searchsorted(starts, np.flatnonzero((shape == ord("9")) | (codes == ord("@"))), "right") - 1)
-    around = lambda reach: np.unique(np.clip(marked[:, None] + np.arange(-reach, reach + 1), 0, len(starts) - 1))
-    wide, chosen = around(_REACH + 1), around(_REACH)
-    starts, ends = starts[wide], ends[wide]
+    plain = (ends - starts != 4) | (codes[starts] != ord("[")) | (codes[ends - 1] != ord("]"))  # not "[at]"
     for _ in range(3):  # quotes, brackets and full stops around a word
-        starts += _BEFORE[codes[starts]] & (ends - starts > 1)
-        ends -= _AFTER[codes[ends - 1]] & (ends - starts > 1)
-
-    lengths = ends - starts
-    offsets = np.concatenate(([0], np.cumsum(lengths)))
-    letters = shape[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
-    new = np.ones(len(letters), bool)
-    new[1:] = letters[1:] != letters[:-1]
-    new[offsets[:-1]] = True
-    short = np.concatenate(([0], np.cumsum(new)))[offsets]
-    whole = span_hashes(letters, offsets[:-1], offsets[1:])
-    brief = np.concatenate(([0], span_hashes(letters[new], short[:-1], short[1:]), [0])).astype(np.uint64)
-
-    at = np.searchsorted(wide, chosen)
-    own, before, after = brief[at + 1], brief[at], brief[at + 2]
-    looks = [np.zeros_like(own), own, whole[at], before, after, mix(before) + own, mix(after) ^ own]
-    features = np.stack([mix(x + np.uint64(1000003 * k)) for k, x in enumerate(looks)], axis=1)
-    breaks = np.flatnonzero(np.concatenate(([True], np.diff(chosen) > 1, [True])))
-    return starts[at], ends[at], features, np.diff(breaks)
+        starts += _BEFORE[codes[starts]] & (ends - starts > 1) & plain
+        ends -= _AFTER[codes[ends - 1]] & (ends - starts > 1) & plain
+    new = np.ones(len(shape), bool)
+    new[1:] = shape[1:] != shape[:-1]
+    new[starts] = True
+    short = np.concatenate(([0], np.cumsum(new)))
+    return starts, ends, span_hashes(shape[new], short[starts], short[ends]), span_hashes(shape, starts, ends)
+
+
+def _words(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Text number, start, end and features of every word of ``texts``, in order and some at a time."""
+    sizes = np.array([len(text) + 1 for text in texts])
+    group = np.cumsum(sizes) // _PART
+    for own in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+        joined, offsets = "\n".join(texts[i] for i in own), np.cumsum(sizes[own]) - sizes[own]
+        parts, at = [], 0
+        while at < len(joined):
+            gap = _SPACE.search(joined, at + _PART)
+            end = gap.start() if gap else len(joined)
+            starts, ends, *shapes = _shapes(joined[at:end])
+            parts.append((starts + at, ends + at, *shapes))
+            at = end
+        if not parts:
+            continue
+        starts, ends, brief, whole = map(np.concatenate, zip(*parts))
+        text_of = np.searchsorted(offsets, starts, "right") - 1
+        follows = np.concatenate(([False], text_of[1:] == text_of[:-1], [False]))
+        for first in range(0, len(starts), _PART // 8):
+            now = slice(first, min(first + _PART // 8, len(starts)))
+            places = np.arange(now.start, now.stop)
+            before = np.where(follows[places], brief[places - 1], 0)
+            after = np.where(follows[places + 1], brief[np.minimum(places + 1, len(brief) - 1)], 0)
+            looks = [np.zeros_like(before), brief[now], whole[now], before, after, mix(before) + brief[now], mix(after) ^ brief[now]]
+            features = np.stack([mix(x + np.uint64(1000003 * k)) for k, x in enumerate(looks)], axis=1)
+            shift = offsets[text_of[now]]
+            yield own[text_of[now]], starts[now] - shift, ends[now] - shift, features
 
 
 def _label(starts: np.ndarray, ends: np.ndarray, spans: list) -> np.ndarray:
@@ -127,6 +143,8 @@ def _respelt(kind: str, found: str, turn: int) -> str:
     """The same data in a form that the patterns do not know."""
     parts = _DIGITS.findall(found)
     if kind == "email":
+        if turn // 3 % 2:  # many addresses hold no number
+            found = _NUMBER.sub("", found)
         return found.replace("@", (" [at] ", "(at)", " @ ")[turn % 3])
     if kind == "ip":
         return ("-", "[.]", " . ")[turn % 3].join(parts)
@@ -141,7 +159,7 @@ def learn_personal_data(labelled: pd.DataFrame) -> ChainModel:
 
     Each line is also learned with its data respelt. No lines give a model that finds nothing.
     """
-    parts = [(np.zeros((0, 7), np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    lines, found = [], []
     for turn, (text, spans) in enumerate(zip(labelled["text"], labelled["spans"])):
         spans = sorted((s["start"], s["end"], s["kind"]) for s in spans)
         other, moved, last = "", [], 0
@@ -150,11 +168,14 @@ def learn_personal_data(labelled: pd.DataFrame) -> ChainModel:
             new = _respelt(kind, text[start:end], turn)
             moved.append((len(other), len(other) + len(new), kind))
             other, last = other + new, end
-        for line, found in ((text, spans), (other + text[last:], moved))[: 1 + bool(spans)]:
-            if _MARK.search(line):
-                starts, ends, features, lengths = _split(line)
-                parts.append((features, _label(starts, ends, found), lengths))
-    return fit_chains(*map(np.concatenate, zip(*parts)), 1 + 2 * len(KINDS))
+        lines += [text, other + text[last:]][: 1 + bool(spans)]
+        found += [spans, moved][: 1 + bool(spans)]
+    none = np.zeros(0, np.int64)
+    line_of, starts, ends, features = map(np.concatenate, zip((none, none, none, np.zeros((0, 7), np.uint64)), *_words(lines)))
+    edges = np.searchsorted(line_of, np.arange(len(lines) + 1))
+    labels = [_label(starts[a:b], ends[a:b], spans) for a, b, spans in zip(edges, edges[1:], found)]
+    lengths = np.diff(edges)
+    return fit_chains(features, np.concatenate([none, *labels]), lengths[lengths > 0], 1 + 2 * len(KINDS))
 
 
 def labelled_lines(docs: DataFrame, per_kind: int = LINES_PER_KIND, text_col: str = "text") -> DataFrame:
@@ -199,14 +220,21 @@ def labelled_lines(docs: DataFrame, per_kind: int = LINES_PER_KIND, text_col: st
 
 def _learned_spans(texts: list[str], model: ChainModel) -> Iterator[tuple[int, int, int, str]]:
     """``(text, start, end, kind)`` of what the model finds and the checks pass."""
-    marked = [i for i, text in enumerate(texts) if _MARK.search(text)]
-    if not marked:
+    kept, count = [], 0
+    for text_of, starts, ends, features in _words(texts if len(model.names) else []):
+        scores = model.scores(features)
+        # The words that no neighbours can make part of a find need no path, but the nearest to others end it.
+        near = np.concatenate(([True], model.undecided(scores), [True]))
+        near = np.flatnonzero(near[:-2] | near[1:-1] | near[2:])
+        kept.append((text_of[near], starts[near], ends[near], near + count, scores[near]))
+        count += len(scores)
+    if not kept:
         return
-    parts = [_split(texts[i]) for i in marked]
-    starts, ends, features, lengths = map(np.concatenate, zip(*parts))
-    text_of = np.repeat(marked, [len(p[0]) for p in parts])
+    text_of, starts, ends, places, scores = map(np.concatenate, zip(*kept))
+    breaks = np.flatnonzero(np.concatenate(([True], (np.diff(places) > 1) | (np.diff(text_of) > 0), [True])))
+    lengths = np.diff(breaks)
     chain = np.repeat(np.arange(len(lengths)), lengths)
-    labels = model.best_labels(features, lengths)
+    labels = model.best_path(scores, lengths)
     inside = np.flatnonzero(labels)
     new = np.ones(len(inside), bool)
     if len(inside):

@@ -7,6 +7,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
 from hearth.llm import personal_data as pii
 from tests.llm.corpus import odd_texts, prose
 
@@ -106,5 +108,19 @@ def test_model_finds_other_spellings(spark):
     assert sum(len(rows[i]) for i, *_ in plain) <= 2
 
 
+def test_every_word_is_looked_at(spark, monkeypatch):
+    rnd = random.Random(5)
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts(rnd, 300))], SCHEMA)
+    model = pii.learn_personal_data(pii.labelled_lines(docs, per_kind=100).toPandas())
+    address = "b.lee [at] mail.example.com"
+    held_out = [f"{prose(rnd, 30)} {address} {prose(rnd, 30)}" for _ in range(40)] + ["", " \n"] + texts(rnd, 40)
+    found = list(pii._learned_spans(held_out, model))
+    assert sum(held_out[i][start:end] == address for i, start, end, _ in found) >= 36
+    monkeypatch.setattr(pii, "_PART", 100)  # the same finds wherever texts are parted
+    assert list(pii._learned_spans(held_out, model)) == found
+    monkeypatch.setattr(pii.ChainModel, "undecided", lambda self, scores: np.ones(len(scores), bool))
+    assert list(pii._learned_spans(held_out, model)) == found
+
+
 def test_empty_table(spark):
     assert pii.personal_data_report(spark.createDataFrame([], SCHEMA)).collect() == []
