@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth import schemas
@@ -52,29 +52,44 @@ def _documents(messages: DataFrame) -> DataFrame:
         "document", F.try_variant_get("__parsed", "$[0]", "variant")).drop("__parsed")
 
 
+def _typed(v: Column) -> Column:
+    """A value's field with its number and text, from the pair of field and variant."""
+    kind, held = F.schema_of_variant(v["value"]), F.try_variant_get(v["value"], "$", "string")
+    trimmed = F.trim(held)
+    number = F.when(kind == "STRING", F.when(trimmed.rlike(_JSON_NUMBER), trimmed.try_cast("double"))).when(
+        kind != "BOOLEAN", F.try_variant_get(v["value"], "$", "double"))
+    return F.struct(v["field"].alias("field"), number.alias("number"), F.when(kind.isin("STRING", "BOOLEAN"), held).alias("text"))
+
+
+def message_values(raw: DataFrame) -> DataFrame:
+    """One row per message that holds an object, with every text, number and boolean in it as the array ``found``."""
+    valid = _documents(unwrap_envelopes(raw).filter("key_valid AND value_valid"))
+    plain = F.filter(F.expr(_FLAT), lambda v: (F.schema_of_variant(v["value"]) != "VOID") & ~F.schema_of_variant(v["value"]).like("ARRAY<%"))
+    return valid.select(*schemas.MESSAGE_ID, "device_topic", F.col("timestamp").alias("observed_at"),
+                        F.transform(plain, _typed).alias("found"))
+
+
+def _opened(messages: DataFrame) -> DataFrame:
+    others = [c for c in messages.columns if c != "found"]
+    return messages.select(*others, F.posexplode("found").alias("place", "v")).select(*others, "place", "v.*")
+
+
 def measurements(raw: DataFrame) -> DataFrame:
     """One row per text, number or boolean in a message's object, at any depth of nested objects.
 
     Beside the table's columns, ``topic`` and ``place`` (the value's number within its message)
     identify a row. Copies of a message give copies of its rows.
     """
-    valid = _documents(unwrap_envelopes(raw).filter("key_valid AND value_valid"))
-    values = valid.select(*schemas.MESSAGE_ID, "device_topic", F.col("timestamp").alias("observed_at"),
-                          F.posexplode(F.expr(_FLAT)).alias("place", "v"))
-    kind, text = F.schema_of_variant("v.value"), F.try_variant_get("v.value", "$", "string")
-    typed = values.select("*", F.col("v.field").alias("field"), kind.alias("kind"), text.alias("held"))
-    plain = typed.filter("kind != 'VOID' AND kind NOT LIKE 'ARRAY<%'")
-    is_text, trimmed = F.col("kind") == "STRING", F.trim("held")
-    number = F.when(is_text, F.when(trimmed.rlike(_JSON_NUMBER), trimmed.try_cast("double"))).when(
-        F.col("kind") != "BOOLEAN", F.try_variant_get("v.value", "$", "double"))
-    return plain.withColumn("number", number).withColumn(
-        "text", F.when(F.col("kind").isin("STRING", "BOOLEAN"), F.col("held"))).select("topic", "place", *MEASUREMENT)
+    return _opened(message_values(raw)).select("topic", "place", *MEASUREMENT)
 
 
 def append_measurements(raw: DataFrame, path: str) -> None:
-    """Add the feed's values to the measurements table; those of messages already there are left out."""
-    rows = measurements(raw).withColumn("day", utc_day(F.col("observed_at")))
-    append_new(rows, path, [*schemas.MESSAGE_ID, "place"], "day")
+    """Add the feed's values to the measurements table; those of messages already there are left out.
+
+    Messages are compared and moved whole, and opened into one row per value where these are written.
+    """
+    rows = message_values(raw).withColumn("day", utc_day(F.col("observed_at")))
+    append_new(rows, path, schemas.MESSAGE_ID, "day", _opened)
 
 
 def device_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

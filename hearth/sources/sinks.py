@@ -7,6 +7,8 @@ folder or topic sees the same event time as the producer did.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,19 +66,24 @@ def write_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
     rows.write.jdbc(url, table, mode="append", properties=props)
 
 
-def append_new(rows: DataFrame, path: str, key_cols: list[str], partition_col: str | None = None) -> None:
+def append_new(rows: DataFrame, path: str, key_cols: list[str], partition_col: str | None = None,
+               opened: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Append rows whose key is not yet in the table at ``path``; a rerun adds nothing twice.
 
     The rows are made unique on ``key_cols`` and written to the checkpoint folder once.
     Of the existing table only what can hold the same keys is read: the partitions of
     ``partition_col`` (a day that the key determines) that occur in the rows, or, without
     one, the row groups within the rows' span of ``timestamp``.
+
+    ``opened`` makes the table's rows from the new ones just before they are written, where one
+    of these stands for many; it keeps ``key_cols`` and ``partition_col``.
     """
     spark = rows.sparkSession
     fresh = checkpointed(rows.dropDuplicates(key_cols))
     columns = fresh.columns
     if path_exists(spark, path):
-        existing = spark.read.schema(fresh.schema).parquet(path)
+        held = fresh.select(*dict.fromkeys([*key_cols, partition_col or "timestamp"]))
+        existing = spark.read.schema(held.schema).parquet(path)
         if partition_col:
             # One entry per calendar day of the rows, as literals that prune partitions.
             days = [r[0] for r in fresh.select(partition_col).distinct().toLocalIterator()]
@@ -85,7 +92,8 @@ def append_new(rows: DataFrame, path: str, key_cols: list[str], partition_col: s
             first, last = fresh.agg(F.min("timestamp"), F.max("timestamp")).first()
             existing = existing.filter(F.col("timestamp").between(F.lit(first), F.lit(last)))
         fresh = fresh.join(existing.select(*key_cols), key_cols, "left_anti")
-    writer = fresh.select(*columns).write.mode("append")
+    fresh = fresh.select(*columns)
+    writer = (opened(fresh) if opened else fresh).write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)

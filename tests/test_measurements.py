@@ -169,3 +169,13 @@ def test_load_curve_holds_all_energy(spark):
         assert sum(e for e, _ in curve.values()) == pytest.approx(sum(max(0, b[1] - a[1]) for a, b in zip(own, own[1:])))
         assert sum(n for _, n in curve.values()) == len(own)
         assert len(curve) == (max(curve) - min(curve)) / dt.timedelta(minutes=10) + 1
+
+
+def test_messages_are_moved_whole(spark, tmp_path, monkeypatch):
+    moved, append_new = [], measurements.append_new
+    monkeypatch.setattr(measurements, "append_new", lambda rows, *rest: moved.append(rows.count()) or append_new(rows, *rest))
+    rows = [message("zigbee2mqtt/plug", json.dumps({"a": 1, "b": {"c": "x", "d": [1]}, "e": True}), i % 5) for i in range(10)]
+    for _ in range(2):
+        measurements.append_measurements(feed(spark, rows), str(tmp_path / "values"))
+    assert moved == [10, 10]
+    assert spark.read.parquet(str(tmp_path / "values")).count() == 5 * 3
