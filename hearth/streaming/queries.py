@@ -14,10 +14,10 @@ from __future__ import annotations
 import os
 import threading
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -30,6 +30,9 @@ from hearth.sources.feed import METER_TOPIC, read_topic_stream
 from hearth.sources.sinks import append_new
 
 IDENTITY = schemas.MESSAGE_ID
+# Fields of decoded readings that the temperatures table and the power windows are made of.
+ROOM_FIELDS = ("battery", "humidity", "temperature", "linkquality", "voltage")
+POWER_FIELDS = ("meter_serial_number", "current_summ_delivered", "apparent_power")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -41,13 +44,24 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # ---------------------------------------------------------------- stateless streams
 
 
-def classified_batch(batch: DataFrame) -> DataFrame:
+def classified_batch(batch: DataFrame, temperature_fields: Iterable[str] = (), meter_fields: Iterable[str] = ()) -> DataFrame:
     """Every message of one micro-batch classified once (route, reason, decoded readings), kept in memory.
 
     Both the table rows and the quarantine rows of the batch are taken from it,
-    so each payload of the batch is decoded once.
+    so each payload of the batch is decoded once. Only what these rows hold is kept:
+    the named fields of valid readings, and the topic and raw bytes of rejected messages.
     """
-    return classify(batch).persist()
+    rejected = F.col("reason").isNotNull()
+
+    def reading(route: str, fields: Iterable[str]) -> list[Column]:
+        name = f"{route}_reading"
+        held = F.struct(*[F.col(name)[f].alias(f) for f in fields])
+        return [F.when(~rejected & (F.col("route") == route), held).alias(name)] if fields else []
+
+    return classify(batch).select(
+        *IDENTITY, "timestamp", "route", "reason", "room",
+        *reading("temperature", temperature_fields), *reading("meter", meter_fields),
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("device_topic", "key", "value")]).persist()
 
 
 def temperature_batch_rows(classified: DataFrame) -> DataFrame:
@@ -73,7 +87,7 @@ def start_temperature_ingest(spark: SparkSession, feed_path: str, table_path: st
     """Stream the raw feed into the temperatures table, rejected messages into quarantine."""
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        classified = classified_batch(batch)
+        classified = classify(batch).persist()
         append_new(temperature_batch_rows(classified), table_path, IDENTITY, "day")
         append_new(rejected_batch_rows(classified), quarantine_path, IDENTITY, "day")
         classified.unpersist()
@@ -101,7 +115,7 @@ def start_meter_normalise(spark: SparkSession, feed_path: str, topic_path: str,
     """Stream decoded meter readings of the raw feed into the meter topic folder, keeping event time."""
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        classified = classified_batch(batch)
+        classified = classified_batch(batch, meter_fields=METER_FIELDS)
         append_new(meter_batch_records(classified), topic_path, IDENTITY, "day")
         append_new(rejected_batch_rows(classified), quarantine_path, IDENTITY, "day")
         classified.unpersist()
@@ -136,7 +150,7 @@ def start_feed_stage(spark: SparkSession, feed_path: str, temperatures_path: str
     """
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        classified = classified_batch(batch)
+        classified = classify(batch).persist()
         append_new(temperature_batch_rows(classified), temperatures_path, IDENTITY, "day")
         append_new(meter_batch_readings(classified), readings_path, IDENTITY, "day")
         append_new(rejected_batch_rows(classified), quarantine_path, IDENTITY, "day")

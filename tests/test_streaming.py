@@ -201,3 +201,13 @@ def test_registered_streams_equal_batch(spark, data_root):
     as_json = lambda df: _bag(df.selectExpr("key", "timestamp", "value"), ["key", "timestamp", "value"])
     norm = lambda bag: {(k, t, _json.dumps(_json.loads(v), sort_keys=True)): n for (k, t, v), n in bag.items()}
     assert norm(as_json(streamed)) == norm(as_json(ingest.meter_normalise(spark, d)))
+
+
+def test_batches_keep_raw_bytes_of_rejected_messages_only(spark):
+    rows = [message(LINKY, meter(100, 7), 0), message(LINKY, "no reading", 1), message("zigbee2mqtt/plug", {"state": "ON"}, 2)]
+    kept = q.classified_batch(feed(spark, rows), meter_fields=q.POWER_FIELDS)
+    got = {r.offset: r for r in kept.collect()}
+    kept.unpersist()
+    assert {k: r.value for k, r in got.items()} == {0: None, 1: rows[1][1], 2: None}
+    assert got[0].meter_reading.asDict() == {"meter_serial_number": "M1", "current_summ_delivered": 100, "apparent_power": 7}
+    assert got[1].meter_reading is None and got[2].meter_reading is None
