@@ -87,7 +87,7 @@ def start_temperature_ingest(spark: SparkSession, feed_path: str, table_path: st
     """Stream the raw feed into the temperatures table, rejected messages into quarantine."""
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        classified = classify(batch).persist()
+        classified = classified_batch(batch, temperature_fields=ROOM_FIELDS)
         append_new(temperature_batch_rows(classified), table_path, IDENTITY, "day")
         append_new(rejected_batch_rows(classified), quarantine_path, IDENTITY, "day")
         classified.unpersist()
