@@ -150,7 +150,7 @@ def start_feed_stage(spark: SparkSession, feed_path: str, temperatures_path: str
     """
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        classified = classify(batch).persist()
+        classified = classified_batch(batch, ROOM_FIELDS, POWER_FIELDS)
         append_new(temperature_batch_rows(classified), temperatures_path, IDENTITY, "day")
         append_new(meter_batch_readings(classified), readings_path, IDENTITY, "day")
         append_new(rejected_batch_rows(classified), quarantine_path, IDENTITY, "day")
