@@ -163,7 +163,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
     schema = "id long, item long, start long, end long, edits long"
-    out = docs.sparkSession.createDataFrame([], schema)
+    # No rows yet. A local list would become an RDD with Python workers of its own.
+    out = docs.sparkSession.range(0).select("id", *[F.col("id").alias(c) for c in ("item", "start", "end", "edits")])
     for block in _blocks(items, block_chars):
         shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(block, error_rate))
 

@@ -188,7 +188,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pd.DataFrame(out, columns=["text", "removed"])
 
     changed = join_ids(docs, hit, "__id", "left_semi").join(spans, "__id")
-    changed = changed.withColumn("__cut", cut(F.col(text_col), "__runs.first_word", "__runs.end_word"))
+    # Else a filter on the result would cut every text a second time, in a second worker process for each task.
+    once = cut.asNondeterministic()
+    changed = changed.withColumn("__cut", once(F.col(text_col), "__runs.first_word", "__runs.end_word"))
     changed = changed.withColumns({text_col: F.col("__cut.text"), "removed_lines": F.col("__cut.removed")})
     rest = join_ids(docs, hit, "__id", "left_anti").withColumn("removed_lines", F.lit(0).cast("long"))
     columns = [c for c in rest.columns if c != "__id"]

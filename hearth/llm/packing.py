@@ -10,10 +10,12 @@ are exchanged between groups and packed again.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,19 +34,26 @@ def encoder(vocabulary: str) -> Callable[[str], list[int]]:
 
     ``vocabulary`` is the path of two files without their endings: ``.json`` defines the
     encoding, and ``.tiktoken`` holds the same merges for a faster encoder. Texts that name a
-    special token, or with white space too long for the faster one, take the first.
+    special token, or with white space too long for the faster one, take the first, which is
+    only loaded for them: each worker process would hold it.
     """
     if vocabulary not in _encoders:
         import tiktoken
-        from tokenizers import Tokenizer
 
+        with open(f"{vocabulary}.json", encoding="utf-8") as file:
+            special = [re.escape(token["content"]) for token in json.load(file)["added_tokens"]]
+        exact = re.compile("|".join([*special, r"\s{1000}"]))
         with open(f"{vocabulary}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         fast = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        whole = Tokenizer.from_file(f"{vocabulary}.json")
-        special = [re.escape(token.content) for token in whole.get_added_tokens_decoder().values()]
-        exact = re.compile("|".join([*special, r"\s{1000}"]))
-        _encoders[vocabulary] = lambda text: whole.encode(text, add_special_tokens=False).ids if exact.search(text) else fast(text)
+
+        @cache
+        def whole():
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_file(f"{vocabulary}.json")
+
+        _encoders[vocabulary] = lambda text: whole().encode(text, add_special_tokens=False).ids if exact.search(text) else fast(text)
     return _encoders[vocabulary]
 
 

@@ -60,3 +60,10 @@ def test_no_rows(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert leaked_items(docs, items).collect() == []
     assert leaked_items(spark.createDataFrame([(1, "text", 1, "x")], DOCS), items).collect() == []
+
+
+def test_only_the_scans_use_python_workers(spark):
+    docs, items = spark.range(3).selectExpr("id doc_id", "'some text' text"), spark.range(1).selectExpr("id item_id", "'a benchmark item' text")
+    plan = leaked_items(docs, items)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("MapInPandas") == 1 and "RDD" not in plan
+    assert leaked_items(docs, items.where("false")).collect() == []

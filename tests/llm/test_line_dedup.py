@@ -72,3 +72,11 @@ def test_lines_cover_the_text():
     assert b"".join(cut_lines(text)).decode() == text
     assert [x.decode() for x in cut_lines(text)] == [" One two. ", "Three ", "Four\n\n", "five? ", "six  ", "Ünd so WORDS!! IN!! capitals"]
     assert cut_lines(" \n ") == [b" \n "]
+
+
+def test_a_filter_on_the_result_does_not_cut_texts_again(spark):
+    passage = prose(random.Random(8), 60)
+    docs = spark.createDataFrame([(1, passage), (2, f"{passage} and more"), (3, passage)], "doc_id long, text string")
+    left = drop_repeated_passages(docs).where("removed_lines = 0 or text != ''")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in left.collect()} == {1: passage, 2: "and more"}

@@ -90,3 +90,23 @@ def test_bound_holds_and_best_fit_fits():
     assert least_bins(np.bincount([11, 11, 11, 9], minlength=21), 20) == 3
     assert least_bins(np.bincount([7] * 9, minlength=21), 20) == 5
     assert least_bins(np.bincount([6] * 9 + [16], minlength=24), 23) == 4
+
+
+def test_plain_texts_do_not_load_the_slower_encoder(tokenizer, monkeypatch):
+    import tokenizers
+
+    loaded = []
+
+    class Watched:
+        @staticmethod
+        def from_file(path):
+            loaded.append(path)
+            return tokenizer
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Watched)
+    monkeypatch.setattr(packing, "_encoders", {})
+    encode = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
+    texts = ["Plain words, 12 of them.", "", "a<|endoftext|>b", "x" + " " * 1000, "<|endoftext|>"]
+    for k, text in enumerate(texts):
+        assert list(encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(loaded) == (k > 1)
